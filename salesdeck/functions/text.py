@@ -6,6 +6,7 @@ import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.functions import pandas_udf
+from pyspark.sql.types import StringType
 
 # Characters trimmed from both ends before tokenising: space, tab, CR, LF.
 EDGE_SPACE = " \t\r\n"
@@ -43,7 +44,7 @@ def squeeze_space(text: str | Column) -> Column:
     return F.regexp_replace(squeezed, r"(?U)^\s+|\s+$", "")
 
 
-@pandas_udf("string")
+@pandas_udf(StringType())
 def nfkd(text: pd.Series) -> pd.Series:
     """Unicode NFKD normalisation (full-width letters to ASCII, accents split off).
 
