@@ -8,10 +8,10 @@ from pyspark.sql import functions as F
 from salesdeck.functions.calendar import with_calendar
 from salesdeck.functions.columns import conform
 from salesdeck.operators import forecast as fc
-from salesdeck.operators.decode import explode_feed
 from salesdeck.operators.orders import totals
 from salesdeck.plans import inputs
 from salesdeck.sources.sinks import write_serving
+from salesdeck.streaming.feed import order_lines_of
 
 CALENDAR = ["year", "quarter", "month", "day"]
 _CAL = "year int, quarter int, month int, day int"
@@ -150,16 +150,6 @@ TIMELY_COLUMNS = ["order_id", "product", "category", "sub_category", *CALENDAR,
                   "profit", "quantity", "sales"]
 
 
-def feed_order_lines(feed: DataFrame, products: DataFrame) -> DataFrame:
-    """Feed messages as serving rows: one per line whose product id is a known
-    integer product row id, with product name, category and calendar."""
-    lines = explode_feed(feed)
-    prods = products.select(F.col("row_id").alias("_pid"), F.col("product_name").alias("product"),
-                            "category", "sub_category")
-    joined = lines.join(prods, F.col("product_id").try_cast("bigint") == F.col("_pid"), "inner")
-    return with_calendar(joined)
-
-
 def timely_orders_table(spark: SparkSession, root: str) -> DataFrame:
     """Distinct union of order history and a full replay of the order feed."""
     prods = inputs.products(spark, root)
@@ -168,7 +158,7 @@ def timely_orders_table(spark: SparkSession, root: str) -> DataFrame:
                                   F.col("product_name").alias("product"),
                                   "category", "sub_category"), "product_bought", "inner"))
     history = with_calendar(history).select(*TIMELY_COLUMNS)
-    feed = feed_order_lines(inputs.table(spark, root, "order_feed"), prods).select(*TIMELY_COLUMNS)
+    feed = order_lines_of(inputs.table(spark, root, "order_feed"), prods).select(*TIMELY_COLUMNS)
     return conform(history.unionByName(feed).distinct(), TIMELY_ORDERS)
 
 
@@ -176,8 +166,8 @@ def timely_orders(spark: SparkSession, root: str) -> DataFrame:
     """Replace the batch ``timely_orders`` serving table and return it.
 
     The batch table lives apart from the streaming table (see
-    :mod:`salesdeck.streaming.feed`); readers merge the two by key with the
-    batch rows winning.
+    :mod:`salesdeck.streaming.jobs`); :func:`salesdeck.streaming.jobs.merged_orders`
+    merges the two by key with the batch rows winning.
     """
     return write_serving(timely_orders_table(spark, root), "timely_orders")
 
