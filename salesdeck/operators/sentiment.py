@@ -39,7 +39,8 @@ def score_texts(docs: DataFrame, id_col: str, text_col: str, lexicon: DataFrame,
                 score_col: str) -> DataFrame:
     """Add ``score_col`` = 0.7 x the summed lexicon scores of the text's tokens.
 
-    Repeated tokens count each time; tokens that are no lexicon term add 0,
+    The score is an exact decimal, so means and roundings of scores are exact;
+    jobs cast it to double when they publish it. Repeated tokens count each time; tokens that are no lexicon term add 0,
     and a text with no match scores 0. ``lexicon`` is the output of
     :func:`parse_lexicon`. The token stream is joined to the lexicon (a
     fixed-size table that the planner broadcasts), summed per document and
@@ -51,5 +52,5 @@ def score_texts(docs: DataFrame, id_col: str, text_col: str, lexicon: DataFrame,
             .groupBy(id_col).agg(F.sum("score").alias("_s")))
     weighted = (F.coalesce(F.col("_s"), F.lit(0)) * F.lit(TOKEN_WEIGHT).cast("decimal(2,1)"))
     return (docs.join(sums, id_col, "left")
-            .withColumn(score_col, weighted.cast("double"))
+            .withColumn(score_col, weighted)
             .drop("_s"))

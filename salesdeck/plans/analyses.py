@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from salesdeck.functions.columns import conform
-from salesdeck.plans import marts
+from salesdeck.plans import inputs, marts
 
 TOP = 10
 
@@ -29,7 +29,7 @@ def _top(df: DataFrame, order, k: int = TOP) -> DataFrame:
 
 def top_rated_products(spark: SparkSession, root: str) -> DataFrame:
     """The ten best review-rated sold products with their sales and profit."""
-    rs = marts.review_sentiments(spark, root)
+    rs = marts.review_sentiment_rows(inputs.scored_reviews(spark, root))
     pi = marts.product_info(spark, root)
     joined = rs.join(pi, rs["a_product_name"] == pi["product_name"], "inner").select(
         "product_name", "p_row_id", F.round("amazon_rating_avg", 2).alias("rating"),
@@ -41,10 +41,11 @@ def top_rated_products(spark: SparkSession, root: str) -> DataFrame:
 def sentiment_vs_rating(spark: SparkSession, root: str) -> DataFrame:
     """Per name with tweets and relevant reviews: tweet sentiment against review
     rating and sentiment; the ten with the highest tweet sentiment."""
-    tweets = (marts.tweet_sentiments(spark, root)
+    tweets = (marts.tweet_sentiment_rows(inputs.scored_tweets(spark, root))
               .groupBy(F.col("t_product_name").alias("product_name"))
               .agg(F.avg("tweet_sentiment_score").alias("t")))
-    rs = marts.review_sentiments(spark, root).withColumnRenamed("a_product_name", "product_name")
+    rs = (marts.review_sentiment_rows(inputs.scored_reviews(spark, root))
+          .withColumnRenamed("a_product_name", "product_name"))
     joined = tweets.join(rs, "product_name", "inner").select(
         "product_name", F.round("t", 3).alias("tweet_score"),
         F.round("amazon_rating_avg", 2).alias("amazon_rating"),
@@ -55,14 +56,15 @@ def sentiment_vs_rating(spark: SparkSession, root: str) -> DataFrame:
 
 def yearly_popularity(spark: SparkSession, root: str) -> DataFrame:
     """Mean tweet sentiment per tweet year, latest ten years."""
-    per_year = (marts.tweet_sentiments(spark, root).groupBy("year")
+    per_year = (marts.tweet_sentiment_rows(inputs.scored_tweets(spark, root)).groupBy("year")
                 .agg(F.avg("tweet_sentiment_score").alias("avg_sentiment")))
     return conform(_top(per_year, [F.desc("year")]), YEARLY_POPULARITY)
 
 
 def yearly_ratings(spark: SparkSession, root: str) -> DataFrame:
     """Mean reviewer score and review sentiment per review year, latest ten years."""
-    per_year = (marts.review_history(spark, root).where(F.col("review_date").isNotNull())
+    per_year = (marts.review_history_rows(inputs.scored_reviews(spark, root))
+                .where(F.col("review_date").isNotNull())
                 .groupBy(F.year("review_date").cast("int").alias("year"))
                 .agg(F.round(F.avg("rating"), 2).alias("avg_rating"),
                      F.round(F.avg("sentiment_score"), 2).alias("avg_sentiment")))

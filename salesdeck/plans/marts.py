@@ -62,14 +62,19 @@ REVIEW_COLUMNS = ["doc_id", "product_id_AMA", "product", "product_similarity", "
                   "review_score", "review_text", "review_sentiment_score"]
 
 
-def review_sentiments_of(reviews: DataFrame) -> DataFrame:
+def review_sentiment_rows(reviews: DataFrame) -> DataFrame:
+    """Review sentiments with exact decimal means (see :func:`review_sentiments`)."""
     relevant = complete_rows(reviews.select(*REVIEW_COLUMNS)
                              .where(F.col("product_similarity") > RELEVANT_SIMILARITY))
     out = (relevant.groupBy(F.col("product").alias("a_product_name"))
            .agg(F.max("review_count").alias("number_of_amazon_reviews"),
                 F.avg("review_score").alias("amazon_rating_avg"),
                 F.avg("review_sentiment_score").alias("amazon_sentiment_score")))
-    return conform(out, REVIEW_SENTIMENTS)
+    return out
+
+
+def review_sentiments_of(reviews: DataFrame) -> DataFrame:
+    return conform(review_sentiment_rows(reviews), REVIEW_SENTIMENTS)
 
 
 def review_sentiments(spark: SparkSession, root: str) -> DataFrame:
@@ -78,7 +83,8 @@ def review_sentiments(spark: SparkSession, root: str) -> DataFrame:
     return review_sentiments_of(inputs.scored_reviews(spark, root))
 
 
-def tweet_sentiments_of(tweets: DataFrame) -> DataFrame:
+def tweet_sentiment_rows(tweets: DataFrame) -> DataFrame:
+    """Complete tweets with their exact decimal scores (see :func:`tweet_sentiments`)."""
     rows = tweets.select(
         F.col("tweet_id").cast("string").alias("tweet_id"),
         F.col("product").alias("t_product_name"), "tweet_poster", "tweet_text",
@@ -86,7 +92,11 @@ def tweet_sentiments_of(tweets: DataFrame) -> DataFrame:
         "tweet_date",
         F.year("tweet_date").cast("int").alias("year"),
         F.month("tweet_date").cast("int").alias("month"))
-    return conform(complete_rows(rows), TWEET_SENTIMENTS)
+    return complete_rows(rows)
+
+
+def tweet_sentiments_of(tweets: DataFrame) -> DataFrame:
+    return conform(tweet_sentiment_rows(tweets), TWEET_SENTIMENTS)
 
 
 def tweet_sentiments(spark: SparkSession, root: str) -> DataFrame:
@@ -127,12 +137,17 @@ def product_aggregates(spark: SparkSession, root: str) -> DataFrame:
     return conform(out, PRODUCT_AGGREGATES)
 
 
-def review_history_of(reviews: DataFrame) -> DataFrame:
-    return conform(reviews.select(
+def review_history_rows(reviews: DataFrame) -> DataFrame:
+    """Review history rows with exact decimal sentiment (see :func:`review_history`)."""
+    return reviews.select(
         F.col("product_id_AMA").alias("review_id"), F.col("product").alias("product_name"),
         "amazon_product_name", "review_text", F.col("review_score").alias("rating"),
         "review_date", F.col("price").alias("amazon_product_price"),
-        F.col("review_sentiment_score").alias("sentiment_score")), REVIEW_HISTORY)
+        F.col("review_sentiment_score").alias("sentiment_score"))
+
+
+def review_history_of(reviews: DataFrame) -> DataFrame:
+    return conform(review_history_rows(reviews), REVIEW_HISTORY)
 
 
 def review_history(spark: SparkSession, root: str) -> DataFrame:

@@ -39,7 +39,7 @@ def test_sentiment_scores(spark):
     docs = spark.createDataFrame(
         [("a", "Good good bad"), ("b", "not good"), ("c", "good!"), ("d", ""),
          ("e", "  good  good \n"), ("f", "#good")], "id string, text string")
-    got = {r.id: r.s for r in score_texts(docs, "id", "text", lex, "s").collect()}
+    got = {r.id: float(r.s) for r in score_texts(docs, "id", "text", lex, "s").collect()}
     assert got["a"] == pytest.approx(0.7)
     assert got["b"] == pytest.approx(0.56)
     assert got["c"] == 0 and got["d"] == 0 and got["f"] == 0
@@ -117,7 +117,7 @@ def test_review_similarity_threshold(spark):
     root = _retail(spark, reviews=2)
     row = marts.review_sentiments(spark, root).collect()[0]
     assert row.number_of_amazon_reviews == 10  # only the 0.36 review is relevant
-    assert row.amazon_sentiment_score == pytest.approx(-0.42)
+    assert float(row.amazon_sentiment_score) == pytest.approx(-0.42)
 
 
 def test_null_ship_date_leaves_order_fact_only(spark):
