@@ -108,23 +108,22 @@ def product_aggregates(spark: SparkSession, root: str) -> DataFrame:
     """Per sold product over the complete five-table join: mean price, totals,
     distinct orders and distinct customers.
 
-    Complete lines and headers join on their shared order_id partitioning;
-    branches and products (catalogue-sized) filter by semi join; lines are
-    pre-summed per (product, order, customer) within those partitions before
-    the customer filter and the final distinct counts.
+    Complete lines and headers join on their shared order_id partitioning and
+    are summed per (order, customer, product, branch) inside those partitions
+    (no shuffle). Only those reduced rows meet the branch, product and
+    customer filters (semi joins) and the final per-product aggregate.
     """
     lines = inputs.sold_lines(spark, root, "customer", complete=True)
+    per_order = (lines.groupBy("order_id", "customer", "product_bought", "location_bought")
+                 .agg(*totals()))
     branches = complete_rows(inputs.locations(spark, root)).select(
         F.col("row_id").alias("location_bought"))
     prods = complete_rows(inputs.products(spark, root))
     known = complete_rows(inputs.customers(spark, root)).select(
         F.col("customer_id").alias("customer"))
-    per_order = (lines.join(branches, "location_bought", "left_semi")
-                 .join(prods.select(F.col("row_id").alias("product_bought")),
-                       "product_bought", "left_semi")
-                 .groupBy("product_bought", "order_id", "customer").agg(*totals()))
-    per_product = (per_order.join(known, "customer", "left_semi")
-                   .groupBy("product_bought")
+    kept = (per_order.join(branches, "location_bought", "left_semi")
+            .join(known, "customer", "left_semi"))
+    per_product = (kept.groupBy("product_bought")
                    .agg(F.sum("overall_sales").alias("overall_sales"),
                         F.sum("quantity_total").alias("quantity_total"),
                         F.sum("overall_profit").alias("overall_profit"),
@@ -180,14 +179,16 @@ def order_fact(spark: SparkSession, root: str) -> DataFrame:
     complete rows of lines, headers and products.
 
     The grouping includes order_id, so the aggregate runs inside the order_id
-    partitioning the line-header join already produced.
+    partitioning the line-header join already produced; the catalogue then
+    joins the reduced rows (the mean of a product's own price over its lines
+    is that price), so a best-selling product never concentrates raw lines.
     """
     lines = inputs.sold_lines(spark, root, "order_date", "customer", complete=True)
     prods = complete_rows(inputs.products(spark, root)).select(
-        F.col("row_id").alias("product_bought"), "product_price")
-    out = (lines.join(prods, "product_bought", "inner")
-           .groupBy("order_id", "order_date", "customer", "product_bought", "location_bought")
-           .agg(F.avg(F.col("product_price").cast("double")).alias("product_price"), *totals())
+        F.col("row_id").alias("product_bought"), _price())
+    out = (lines.groupBy("order_id", "order_date", "customer", "product_bought", "location_bought")
+           .agg(*totals())
+           .join(prods, "product_bought", "inner")
            .withColumns({"year": F.year("order_date").cast("int"),
                          "month": F.month("order_date").cast("int")}))
     return conform(out, ORDER_FACT)
