@@ -128,7 +128,9 @@ def price_lines(lines: DataFrame, products: DataFrame) -> DataFrame:
     return (j.withColumn("_expected", expected)
             .select("row_id",
                     F.col("_expected").cast("decimal(28,4)").alias("expected_sales"),
-                    F.bround(F.lit(1) - F.least(ratio, F.lit(1)), 2).cast("double").alias("discount"),
+                    # least() skips nulls, so a missing ratio must stay null explicitly.
+                    F.when(ratio.isNotNull(), F.bround(F.lit(1) - F.least(ratio, F.lit(1)), 2))
+                    .cast("double").alias("discount"),
                     (F.col("sales") - F.col("_expected")).cast("decimal(28,4)").alias("profit")))
 
 
