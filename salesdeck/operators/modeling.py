@@ -74,15 +74,16 @@ def derive_prices(products: DataFrame, lines: DataFrame) -> DataFrame:
 def value_weights(df: DataFrame, source: str, col: str, slots: int) -> DataFrame:
     """Each non-null value's share of rows times ``slots``, rounded half to even.
 
-    Computed in exact decimals; the column total joins back on ``source``.
+    Computed in exact decimals. The column total is a sum over the per-value
+    counts of this source (one row per distinct value, a sampling pool's
+    small domain), so no row of ``df`` is handled more than once.
     """
     per_value = (df.where(F.col(col).isNotNull())
                  .groupBy(F.col(col).cast("string").alias("value")).agg(F.count("*").alias("rows"))
                  .withColumn("source", F.lit(source)))
-    total = per_value.groupBy("source").agg(F.sum("rows").alias("_total"))
-    share = (F.col("rows").cast("decimal(38,0)") * F.lit(slots)) / F.col("_total").cast("decimal(38,0)")
-    return (per_value.join(total, "source", "inner")
-            .select("source", "value", "rows", F.bround(share, 0).cast("bigint").alias("slots")))
+    total = F.sum("rows").over(Window.partitionBy("source"))
+    share = (F.col("rows").cast("decimal(38,0)") * F.lit(slots)) / total.cast("decimal(38,0)")
+    return per_value.select("source", "value", "rows", F.bround(share, 0).cast("bigint").alias("slots"))
 
 
 ADDRESS_KEY = ["country", "state", "postal_code", "city"]

@@ -66,3 +66,21 @@ def land_text(df: DataFrame, path: str, partition_by: list[str]) -> None:
     (df.repartitionByRange(*partition_by)
      .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy(*partition_by).text(path))
+
+
+def read_lake(spark: SparkSession, root: str, topic: str, schema, fmt: str = "json",
+              first_day=None, last_day=None) -> DataFrame:
+    """Landed records of one topic, ``<root>/<topic>/ingest_date=<day>/``, with
+    a declared schema; an optional day range prunes partitions at listing time."""
+    df = spark.read.schema(schema).format(fmt).load(f"{root.rstrip('/')}/{topic}")
+    if first_day is not None:
+        df = df.where(F.col("ingest_date") >= F.lit(first_day))
+    if last_day is not None:
+        df = df.where(F.col("ingest_date") <= F.lit(last_day))
+    return df
+
+
+def read_change_log(spark: SparkSession, root: str, topic: str) -> DataFrame:
+    """Landed change-event text lines of one topic as ``topic, ingest_date, line``."""
+    lines = spark.read.text(f"{root.rstrip('/')}/topic={topic}")
+    return lines.select(F.lit(topic).alias("topic"), "ingest_date", F.col("value").alias("line"))

@@ -57,3 +57,8 @@ def row_counts(spark: SparkSession, database: str, tables: Sequence[str]) -> Dat
     for p in parts[1:]:
         out = out.unionByName(p)
     return out
+
+
+def read_serving(spark: SparkSession, name: str, path: str | None = None) -> DataFrame:
+    """A whole serving table as the dashboards read it."""
+    return spark.read.parquet(path or f"{output_dir(spark, 'serving')}/{name}")
