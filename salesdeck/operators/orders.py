@@ -8,20 +8,16 @@ from pyspark.sql import functions as F
 from salesdeck.functions.calendar import epoch_days
 
 
-def once_per_row(df: DataFrame, key: str = "row_id", cluster_by: str | None = None,
-                 keep_ingest: bool = False) -> DataFrame:
+def once_per_row(df: DataFrame, key: str = "row_id", keep_ingest: bool = False) -> DataFrame:
     """Drop landed copies: one row per ``key``.
 
     Copies of a row id are the same row landed again, so any copy serves.
-    ``cluster_by`` names a column that ``key`` determines (an order line's
-    ``order_id``): the table is hash-partitioned on it first and de-duplicated
-    inside those partitions, so a following join on that column reuses the
-    partitioning instead of shuffling the largest table a second time.
+    The de-duplication is a hash aggregate with a map-side partial step, so
+    even a row landed a very large number of times collapses before the
+    shuffle instead of concentrating in one task.
     """
     out = df if keep_ingest else df.drop("ingest_ts")
-    if cluster_by is None:
-        return out.dropDuplicates([key])
-    return out.repartition(cluster_by).dropDuplicates([cluster_by, key])
+    return out.dropDuplicates([key])
 
 
 def decode_orders(headers: DataFrame) -> DataFrame:

@@ -14,35 +14,33 @@ def table(spark: SparkSession, root: str, name: str) -> DataFrame:
     return read_table(spark, root, name)
 
 
-def _landed(spark: SparkSession, root: str, name: str, by_order: bool, complete: bool) -> DataFrame:
+def _landed(spark: SparkSession, root: str, name: str, complete: bool) -> DataFrame:
     df = table(spark, root, name)
     if complete:
         # Null and NaN are the same in every copy, so filtering before the
         # de-duplication is equivalent and lets the filter reach the scan.
         df = complete_rows(df)
-    return once_per_row(df, cluster_by="order_id" if by_order else None)
+    return once_per_row(df)
 
 
-def order_lines(spark: SparkSession, root: str, by_order: bool = False,
-                complete: bool = False) -> DataFrame:
-    """Order lines once per row id.
-
-    ``by_order``: hash-partitioned on order_id, ready for the header join.
-    ``complete``: only lines with no null or NaN column.
-    """
-    return _landed(spark, root, "order_lines", by_order, complete)
+def order_lines(spark: SparkSession, root: str, complete: bool = False) -> DataFrame:
+    """Order lines once per row id (``complete``: only lines with no null or NaN column)."""
+    return _landed(spark, root, "order_lines", complete)
 
 
-def orders(spark: SparkSession, root: str, by_order: bool = False,
-           complete: bool = False) -> DataFrame:
+def orders(spark: SparkSession, root: str, complete: bool = False) -> DataFrame:
     """Order headers once per row id, with dates decoded."""
-    return decode_orders(_landed(spark, root, "order_headers", by_order, complete))
+    return decode_orders(_landed(spark, root, "order_headers", complete))
 
 
 def sold_lines(spark: SparkSession, root: str, *order_cols: str, complete: bool = False) -> DataFrame:
-    """Order lines joined to their headers; both sides share one partitioning."""
-    lines = order_lines(spark, root, by_order=True, complete=complete)
-    heads = orders(spark, root, by_order=True, complete=complete)
+    """Order lines joined to their headers on order_id.
+
+    A sort-merge join on large inputs, which adaptive execution splits when
+    one order id is hot; a broadcast join when the headers are measured small.
+    """
+    lines = order_lines(spark, root, complete=complete)
+    heads = orders(spark, root, complete=complete)
     cols = order_cols or ("order_date", "customer")
     return lines.join(heads.select("order_id", *cols), "order_id", "inner")
 

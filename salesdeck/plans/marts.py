@@ -108,9 +108,9 @@ def product_aggregates(spark: SparkSession, root: str) -> DataFrame:
     """Per sold product over the complete five-table join: mean price, totals,
     distinct orders and distinct customers.
 
-    Complete lines and headers join on their shared order_id partitioning and
-    are summed per (order, customer, product, branch) inside those partitions
-    (no shuffle). Only those reduced rows meet the branch, product and
+    Complete lines and headers join on order_id and are summed per (order,
+    customer, product, branch) within the join's order_id partitioning (no
+    further shuffle). Only those reduced rows meet the branch, product and
     customer filters (semi joins) and the final per-product aggregate.
     """
     lines = inputs.sold_lines(spark, root, "customer", complete=True)
@@ -179,7 +179,7 @@ def order_fact(spark: SparkSession, root: str) -> DataFrame:
     complete rows of lines, headers and products.
 
     The grouping includes order_id, so the aggregate runs inside the order_id
-    partitioning the line-header join already produced; the catalogue then
+    partitioning of the line-header join; the catalogue then
     joins the reduced rows (the mean of a product's own price over its lines
     is that price), so a best-selling product never concentrates raw lines.
     """

@@ -67,8 +67,8 @@ def price_order_lines(spark: SparkSession, root: str) -> DataFrame:
 def order_line_validation(spark: SparkSession, root: str) -> DataFrame:
     """Check every landed line; write passing lines to the clean table and the
     rest, with the first failed rule, to quarantine."""
-    lines = inputs.order_lines(spark, root, by_order=True)
-    heads = inputs.orders(spark, root, by_order=True)
+    lines = inputs.order_lines(spark, root)
+    heads = inputs.orders(spark, root)
     checked = mdl.validate_lines(lines, heads.select("order_id"),
                                  inputs.products(spark, root).select("row_id"),
                                  inputs.locations(spark, root).select("row_id"))

@@ -39,7 +39,7 @@ TREND_MODELS = "target string, slope double, intercept double"
 def branch_sales_table(spark: SparkSession, root: str) -> DataFrame:
     """Daily quantity, sales and profit per branch with its address.
 
-    Lines join their headers (co-partitioned on order_id) and are summed per
+    Lines join their headers on order_id and are summed per
     branch id and order date before the branch table joins, so only the
     pre-aggregated rows meet the dimension.
     """
