@@ -9,7 +9,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from salesdeck.operators.positions import dense_ids
+from salesdeck.operators.positions import dense_ids, ordered_positions
 
 PRODUCT_COLUMNS = ["product_id", "product_name", "category", "sub_category"]
 LOCATION_COLUMNS = ["country", "city", "state", "postal_code", "region"]
@@ -95,9 +95,9 @@ def register_locations(candidates: DataFrame, locations: DataFrame,
     city; null equals null) as new branch rows.
 
     Region is the smallest region of branches in the same (non-null) state,
-    else ``unknown_region``. Ids continue after the greatest existing id, in
-    ascending (country, state, postal_code, city) order with nulls first.
-    The numbering runs over branch-table-sized data only.
+    else ``unknown_region``. Ids continue after the greatest existing id (a
+    single scalar), in ascending (country, state, postal_code, city) order
+    with nulls first, numbered by :func:`ordered_positions`.
     """
     cand = candidates.select(*ADDRESS_KEY).distinct()
     existing = locations.select(*[F.col(c).alias(f"_e_{c}") for c in ADDRESS_KEY])
@@ -107,16 +107,10 @@ def register_locations(candidates: DataFrame, locations: DataFrame,
                .groupBy("state").agg(F.min("region").alias("region")))
     new = new.join(regions, "state", "left").withColumn(
         "region", F.coalesce(F.col("region"), F.lit(unknown_region)))
-    both = (locations.select("row_id", *ADDRESS_KEY, "region", F.lit(0).alias("_new"))
-            .unionByName(new.select(F.lit(None).cast("bigint").alias("row_id"), *ADDRESS_KEY,
-                                    "region", F.lit(1).alias("_new"))))
-    rank = F.row_number().over(
-        Window.partitionBy("_new").orderBy(*[F.asc_nulls_first(c) for c in ADDRESS_KEY]))
-    top = F.max("row_id").over(Window.partitionBy())
-    return (both.withColumns({"_rank": rank, "_top": F.coalesce(top, F.lit(0))})
-            .where(F.col("_new") == 1)
-            .select((F.col("_top") + F.col("_rank")).cast("bigint").alias("row_id"),
-                    "country", "city", "state", "postal_code", "region"))
+    top = locations.agg(F.max("row_id").alias("m")).first()["m"] or 0
+    numbered = ordered_positions(new, ADDRESS_KEY, "_rank")
+    return numbered.select((F.lit(top) + F.col("_rank")).cast("bigint").alias("row_id"),
+                           "country", "city", "state", "postal_code", "region")
 
 
 def price_lines(lines: DataFrame, products: DataFrame) -> DataFrame:

@@ -46,3 +46,29 @@ def dense_ids(df: DataFrame, order_col: str, out_col: str = "id", start: int = 0
             .withColumn(out_col, (F.row_number().over(within) - 1 + F.col("_offset") + F.lit(start))
                         .cast("bigint"))
             .drop("_bucket", "_offset"))
+
+
+def ordered_positions(df: DataFrame, order_cols: Sequence[str], out_col: str = "position") -> DataFrame:
+    """1-based positions of all rows under one total order of ``order_cols``
+    (ascending, nulls first), without a single-task window.
+
+    Rows are range-partitioned on the order (equal keys share a partition)
+    and checkpointed to the session's checkpoint folder, which fixes the
+    partition boundaries; each partition is then counted, the counts are
+    turned into offsets (one row per partition), and rows are numbered inside
+    their partition plus its offset.
+    """
+    from salesdeck.session import checkpoint_dir
+
+    checkpoint_dir(df.sparkSession)
+    cols = [F.asc_nulls_first(c) for c in order_cols]
+    ranged = (df.repartitionByRange(*cols).sortWithinPartitions(*cols)
+              .withColumn("_part", F.spark_partition_id())
+              .checkpoint(eager=True))
+    counts = ranged.groupBy("_part").agg(F.count("*").alias("_n"))
+    before = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = counts.select("_part", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_offset"))
+    within = Window.partitionBy("_part").orderBy(*cols)
+    return (ranged.join(offsets, "_part", "inner")
+            .withColumn(out_col, (F.row_number().over(within) + F.col("_offset")).cast("bigint"))
+            .drop("_part", "_offset"))

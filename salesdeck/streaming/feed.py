@@ -8,6 +8,8 @@ loses nor repeats messages.
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -117,6 +119,12 @@ def start_period_totals(totals: DataFrame, path: str, checkpoint: str, available
     return writer.start()
 
 
-def stream_checkpoint(spark: SparkSession, job: str, source: str) -> str:
-    """Checkpoint folder of one streaming job over one source."""
-    return f"{checkpoint_dir(spark)}/streams/{job}/{source}"
+def stream_checkpoint(spark: SparkSession, job: str, sink: str) -> str:
+    """Checkpoint folder of one streaming job writing to ``sink``.
+
+    The folder is keyed by the sink's location, so a checkpoint is only ever
+    resumed against the output it was written with; a new output starts from
+    the beginning of the topic instead of skipping what an old output holds.
+    """
+    key = hashlib.sha1(sink.rstrip("/").encode()).hexdigest()[:16]
+    return f"{checkpoint_dir(spark)}/streams/{job}/{key}"

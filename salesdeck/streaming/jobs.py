@@ -31,7 +31,7 @@ def sales_feed_stream(spark: SparkSession, root: str) -> DataFrame:
     src = source_id(root)
     table = f"{output_dir(spark, 'serving')}/sales_feed_stream/{src}"
     lines = sf.order_lines_of(_feed_stream(spark, root), inputs.products(spark, root))
-    query = sf.start_keyed_upsert(lines, table, sf.stream_checkpoint(spark, "sales_feed_stream", src))
+    query = sf.start_keyed_upsert(lines, table, sf.stream_checkpoint(spark, "sales_feed_stream", table))
     query.awaitTermination()
     return conform(sf.read_keyed_table(spark, table), SALES_FEED)
 
@@ -41,7 +41,7 @@ def land_feed_stream(spark: SparkSession, root: str) -> DataFrame:
     src = source_id(root)
     lake = f"{output_dir(spark, 'lake')}/{src}/order_feed"
     query = sf.start_raw_landing(_feed_stream(spark, root), lake,
-                                 sf.stream_checkpoint(spark, "land_feed_stream", src))
+                                 sf.stream_checkpoint(spark, "land_feed_stream", lake))
     query.awaitTermination()
     landed = spark.read.schema("msg_offset bigint, value string, ingest_date date").json(lake)
     return conform(landed, "msg_offset bigint, value string, ingest_date date")
@@ -56,7 +56,7 @@ def stream_period_totals(spark: SparkSession, root: str, grain: str = "day",
     path = f"{output_dir(spark, 'serving')}/stream_period_totals/{grain}/{src}"
     lines = sf.order_lines_of(_feed_stream(spark, root), inputs.products(spark, root))
     query = sf.start_period_totals(sf.period_totals(lines, grain, delay), path,
-                                   sf.stream_checkpoint(spark, f"stream_period_totals_{grain}", src))
+                                   sf.stream_checkpoint(spark, f"stream_period_totals_{grain}", path))
     query.awaitTermination()
     return spark.read.parquet(path)
 
