@@ -69,3 +69,15 @@ def merged_orders(batch: DataFrame, stream: DataFrame) -> DataFrame:
     cond = reduce(lambda a, b: a & b, [stream[k].eqNullSafe(seen[f"_b_{k}"]) for k in keys])
     only_stream = stream.join(seen, cond, "left_anti")
     return batch.unionByName(only_stream.select(*batch.columns))
+
+
+def reconciled_orders(spark: SparkSession, root: str) -> DataFrame:
+    """The order table the dashboards read: the batch reconciliation of
+    history and feed, plus the streamed lines whose key it lacks.
+
+    Runs (or resumes) both producers, then merges on read with the batch
+    table winning, so a stream catching up between batch runs is visible at
+    once and a batch run corrects it later.
+    """
+    from salesdeck.plans.serving import timely_orders
+    return merged_orders(timely_orders(spark, root), sales_feed_stream(spark, root))

@@ -84,3 +84,16 @@ def test_raw_landing_is_exactly_once(spark):
     landed = spark.read.schema("msg_offset bigint, value string, ingest_date date").json(lake)
     assert landed.count() == 2
     assert landed.where(F.col("msg_offset") == 0).first().value == odd_value
+
+
+def test_merge_prefers_batch_rows(spark):
+    from salesdeck.streaming.jobs import merged_orders
+    cols = ("order_id string, product string, category string, sub_category string, year int, "
+            "quarter int, month int, day int, profit decimal(18,4), quantity int, sales decimal(18,4)")
+    batch = spark.createDataFrame(
+        [("O1", "Lamp", None, "Lamps", 2023, 1, 1, 10, money(1), 1, money(10))], cols)
+    stream = spark.createDataFrame(
+        [("O1", "Lamp", None, "Lamps", 2023, 1, 1, 10, money(9), 9, money(99)),
+         ("O2", "Lamp", "Furniture", "Lamps", 2023, 1, 1, 11, money(2), 2, money(20))], cols)
+    merged = sorted((r.order_id, r.sales) for r in merged_orders(batch, stream).collect())
+    assert merged == [("O1", money(10)), ("O2", money(20))]
