@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import uuid
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -41,17 +42,23 @@ def read_landed(spark: SparkSession, path: str, marks_path: str) -> DataFrame:
 def land_increment(increment: DataFrame, path: str, marks_path: str, key: str = "row_id",
                    partition_by: str = "ingest_date") -> int:
     """Append ``increment`` under ``path`` partitioned by ``partition_by``,
-    then record the run's mark (its greatest ``key``). Returns the new mark."""
+    then record the run's mark (its greatest ``key``). Returns the new mark.
+
+    The increment is persisted while it is written, so the mark is taken from
+    exactly the rows appended without rescanning the source or the lake.
+    """
     spark = increment.sparkSession
     run = uuid.uuid4().hex
-    # Range-partitioning on (day, id) gives each task a contiguous slice: a
-    # small day lands as one file, a large day splits across tasks, and no
-    # task opens a writer per day.
-    (increment.withColumn("capture_run", F.lit(run))
-     .repartitionByRange(partition_by, key)
-     .write.mode("append").partitionBy(partition_by).parquet(path))
-    written = (spark.read.parquet(path).where(F.col("capture_run") == run)
-               .agg(F.max(key).alias("m")).first()["m"])
+    rows = increment.withColumn("capture_run", F.lit(run)).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        # Range-partitioning on (day, id) gives each task a contiguous slice: a
+        # small day lands as one file, a large day splits across tasks, and no
+        # task opens a writer per day.
+        (rows.repartitionByRange(partition_by, key)
+         .write.mode("append").partitionBy(partition_by).parquet(path))
+        written = rows.agg(F.max(key).alias("m")).first()["m"]
+    finally:
+        rows.unpersist()
     if written is None:
         return committed_mark(spark, marks_path)
     (spark.createDataFrame([(run, int(written))], "capture_run string, mark bigint")
