@@ -8,16 +8,20 @@ from pyspark.sql import functions as F
 from salesdeck.functions.calendar import epoch_days
 
 
-def once_per_row(df: DataFrame, key: str = "row_id", keep_ingest: bool = False) -> DataFrame:
+def once_per_row(df: DataFrame, key: str = "row_id", keep_ingest: bool = False,
+                 determined: tuple[str, ...] = ()) -> DataFrame:
     """Drop landed copies: one row per ``key``.
 
     Copies of a row id are the same row landed again, so any copy serves.
     The de-duplication is a hash aggregate with a map-side partial step, so
     even a row landed a very large number of times collapses before the
-    shuffle instead of concentrating in one task.
+    shuffle instead of concentrating in one task. ``determined`` names text
+    columns fixed by the key (an order line's order_id): grouping on them as
+    well keeps the aggregate buffers fixed-width, so Spark can hash instead of
+    sort.
     """
     out = df if keep_ingest else df.drop("ingest_ts")
-    return out.dropDuplicates([key])
+    return out.dropDuplicates([key, *determined])
 
 
 def decode_orders(headers: DataFrame) -> DataFrame:
