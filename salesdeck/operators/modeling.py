@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from salesdeck.operators.positions import dense_ids, ordered_positions
+from salesdeck.session import checkpoint_dir
 
 PRODUCT_COLUMNS = ["product_id", "product_name", "category", "sub_category"]
 LOCATION_COLUMNS = ["country", "city", "state", "postal_code", "region"]
@@ -32,9 +33,15 @@ def attach_key(fact: DataFrame, dim: DataFrame, cols: Sequence[str], key_col: st
 
 
 def normalize(flat: DataFrame) -> dict[str, DataFrame]:
-    """Customers, orders, products, locations and lines with foreign keys."""
-    products = dimension(flat, PRODUCT_COLUMNS, "product_key")
-    locations = dimension(flat, LOCATION_COLUMNS, "location_key")
+    """Customers, orders, products, locations and lines with foreign keys.
+
+    The product and location dimensions are checkpointed to the shared
+    checkpoint folder once built: the lines, the exported tables and any
+    later lookups read them without recomputing the ids.
+    """
+    checkpoint_dir(flat.sparkSession)
+    products = dimension(flat, PRODUCT_COLUMNS, "product_key").checkpoint(eager=True)
+    locations = dimension(flat, LOCATION_COLUMNS, "location_key").checkpoint(eager=True)
     keyed = attach_key(attach_key(flat, products, PRODUCT_COLUMNS, "product_key"),
                        locations, LOCATION_COLUMNS, "location_key")
     lines = keyed.select("row_id", "order_id", "product_key", "location_key",

@@ -10,6 +10,7 @@ from salesdeck.functions.columns import conform
 from salesdeck.operators import forecast as fc
 from salesdeck.operators.orders import totals
 from salesdeck.plans import inputs
+from salesdeck.session import checkpoint_dir
 from salesdeck.sources.sinks import write_serving
 from salesdeck.streaming.feed import order_lines_of
 
@@ -190,8 +191,15 @@ def daily_metrics(spark: SparkSession, root: str) -> DataFrame:
 
 
 def filled_daily_metrics(spark: SparkSession, root: str) -> DataFrame:
-    """The daily metrics with every day present and missing days as 0."""
-    return conform(fc.fill_date_gaps(daily_metrics(spark, root)), FILLED_DAILY_METRICS)
+    """The daily metrics with every day present and missing days as 0.
+
+    The daily series (one row per order day) is read twice, for its date
+    range and for the values, so it is checkpointed to the shared checkpoint
+    folder first: the order tables are scanned and shuffled once.
+    """
+    checkpoint_dir(spark)
+    daily = daily_metrics(spark, root).checkpoint(eager=True)
+    return conform(fc.fill_date_gaps(daily), FILLED_DAILY_METRICS)
 
 
 def trend_models(spark: SparkSession, root: str) -> DataFrame:

@@ -7,13 +7,16 @@ from pyspark.sql import SparkSession
 # Settings every job relies on: UTC calendar arithmetic, adaptive execution
 # (runtime broadcast conversion from measured sizes, partition coalescing and
 # skew-join splitting for hot keys such as a walk-in customer or a best-selling
-# product), and no web UI.
+# product; a sort-merge join becomes a shuffled hash join when every measured
+# build-side partition fits a 64 MB hash map, which skips sorting both sides),
+# and no web UI.
 DEFAULT_CONF = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.localShuffleReader.enabled": "true",
+    "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64MB",
     "spark.ui.enabled": "false",
 }
 
