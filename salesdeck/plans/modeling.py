@@ -10,6 +10,7 @@ from salesdeck.functions.columns import conform
 from salesdeck.operators import modeling as mdl
 from salesdeck.plans import inputs
 from salesdeck.session import output_dir
+from salesdeck.sources.feed import source_id
 from salesdeck.sources.files import write_csv
 
 LINES = ("row_id bigint, order_id string, product_key bigint, location_key bigint, "
@@ -23,7 +24,7 @@ def normalize_extract(spark: SparkSession, root: str) -> DataFrame:
     """Split the extract into five related tables, export each as headed CSV,
     and return the lines table."""
     tables = mdl.normalize(inputs.table(spark, root, "sales_extract"))
-    base = f"{output_dir(spark, 'exports')}/normalized"
+    base = f"{output_dir(spark, 'exports')}/{source_id(root)}/normalized"
     for name, df in tables.items():
         write_csv(df, f"{base}/{name}")
     return conform(tables["lines"], LINES)
@@ -72,7 +73,7 @@ def order_line_validation(spark: SparkSession, root: str) -> DataFrame:
     checked = mdl.validate_lines(lines, heads.select("order_id"),
                                  inputs.products(spark, root).select("row_id"),
                                  inputs.locations(spark, root).select("row_id"))
-    base = output_dir(spark, "lake")
+    base = f"{output_dir(spark, 'lake')}/{source_id(root)}"
     # Checked once, then split into the two tables.
     checked = checked.persist()
     checked.where(F.col("status") == "ok").drop("status") \

@@ -10,6 +10,7 @@ from salesdeck.operators import profiling as prof
 from salesdeck.plans import inputs
 from salesdeck.schemas import SALES_EXTRACT
 from salesdeck.session import output_dir
+from salesdeck.sources.feed import source_id
 from salesdeck.sources.files import write_csv
 
 LINE_KEY = ["order_id", "product_id"]
@@ -97,5 +98,5 @@ def category_sales_rollup(spark: SparkSession, root: str) -> DataFrame:
 def export_clean_extract(spark: SparkSession, root: str) -> DataFrame:
     """Drop repeated order lines and export the extract as a headed CSV folder."""
     kept = keep_first_rows(spark, root)
-    write_csv(kept, f"{output_dir(spark, 'exports')}/clean_extract")
+    write_csv(kept, f"{output_dir(spark, 'exports')}/{source_id(root)}/clean_extract")
     return kept

@@ -11,6 +11,7 @@ from salesdeck.operators import forecast as fc
 from salesdeck.operators.orders import totals
 from salesdeck.plans import inputs
 from salesdeck.session import checkpoint_dir
+from salesdeck.sources.feed import source_id
 from salesdeck.sources.sinks import write_serving
 from salesdeck.streaming.feed import order_lines_of
 
@@ -61,7 +62,8 @@ def branch_sales_table(spark: SparkSession, root: str) -> DataFrame:
 
 def branch_sales(spark: SparkSession, root: str) -> DataFrame:
     """Replace the ``branch_sales`` serving table and return it."""
-    return write_serving(branch_sales_table(spark, root), "branch_sales")
+    return write_serving(branch_sales_table(spark, root), "branch_sales",
+                         source=source_id(root))
 
 
 def customer_preference_sales_table(spark: SparkSession, root: str) -> DataFrame:
@@ -92,7 +94,8 @@ def customer_preference_sales_table(spark: SparkSession, root: str) -> DataFrame
 
 def customer_preference_sales(spark: SparkSession, root: str) -> DataFrame:
     """Replace the ``customer_preference_sales`` serving table and return it."""
-    return write_serving(customer_preference_sales_table(spark, root), "customer_preference_sales")
+    return write_serving(customer_preference_sales_table(spark, root), "customer_preference_sales",
+                         source=source_id(root))
 
 
 def _name_measures(spark: SparkSession, root: str) -> tuple[DataFrame, DataFrame]:
@@ -139,7 +142,8 @@ def product_performance_table(spark: SparkSession, root: str, fanout: bool = Fal
 
 def product_performance(spark: SparkSession, root: str) -> DataFrame:
     """Replace the ``product_performance`` serving table and return it."""
-    return write_serving(product_performance_table(spark, root), "product_performance")
+    return write_serving(product_performance_table(spark, root), "product_performance",
+                         source=source_id(root))
 
 
 def product_performance_fanout(spark: SparkSession, root: str) -> DataFrame:
@@ -170,7 +174,8 @@ def timely_orders(spark: SparkSession, root: str) -> DataFrame:
     :mod:`salesdeck.streaming.jobs`); :func:`salesdeck.streaming.jobs.merged_orders`
     merges the two by key with the batch rows winning.
     """
-    return write_serving(timely_orders_table(spark, root), "timely_orders")
+    return write_serving(timely_orders_table(spark, root), "timely_orders",
+                         source=source_id(root))
 
 
 def daily_metrics(spark: SparkSession, root: str) -> DataFrame:
@@ -217,4 +222,5 @@ def future_sales_table(spark: SparkSession, root: str, days: int = 365) -> DataF
 
 def future_sales(spark: SparkSession, root: str) -> DataFrame:
     """Replace the ``future_sales`` serving table and return it."""
-    return write_serving(future_sales_table(spark, root), "future_sales")
+    return write_serving(future_sales_table(spark, root), "future_sales",
+                         source=source_id(root))

@@ -9,16 +9,24 @@ from pyspark.sql import DataFrame, SparkSession
 from salesdeck.session import output_dir
 
 
-def write_serving(df: DataFrame, name: str, path: str | None = None) -> DataFrame:
+def serving_path(spark: SparkSession, name: str, source: str | None = None) -> str:
+    """Location of a serving table: ``<serving>/<source>/<name>``, the source
+    naming the input the table was built from (see
+    :func:`salesdeck.sources.feed.source_id`)."""
+    base = output_dir(spark, "serving")
+    return f"{base}/{source}/{name}" if source else f"{base}/{name}"
+
+
+def write_serving(df: DataFrame, name: str, path: str | None = None,
+                  source: str | None = None) -> DataFrame:
     """Replace a serving table with ``df`` and return the table as written.
 
     The table is rewritten whole on each run (truncate and reload), as Parquet
-    under the session's ``serving`` output folder unless ``path`` is given.
-    Reading the written files back cuts the lineage, so later reports over the
-    table do not recompute the job.
+    at ``path`` or :func:`serving_path`. Reading the written files back cuts
+    the lineage, so later reports over the table do not recompute the job.
     """
     spark = df.sparkSession
-    target = path or f"{output_dir(spark, 'serving')}/{name}"
+    target = path or serving_path(spark, name, source)
     df.write.mode("overwrite").parquet(target)
     return spark.read.parquet(target)
 
@@ -47,18 +55,16 @@ def write_mart(df: DataFrame, database: str, table: str,
 
 
 def row_counts(spark: SparkSession, database: str, tables: Sequence[str]) -> DataFrame:
-    """One row per written table: database, table_name, row_count."""
-    parts = [
-        spark.table(f"{database}.{t}").groupBy().count()
-        .selectExpr(f"'{database}' AS database", f"'{t}' AS table_name", "count AS row_count")
-        for t in tables
-    ]
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
-
-
-def read_serving(spark: SparkSession, name: str, path: str | None = None) -> DataFrame:
+    """One row per written table: database, table_name, row_count.
+
+    The counts are taken now, right after the tables were written, so the
+    report describes this run even if the tables are replaced later.
+    """
+    counts = [(database, t, spark.table(f"{database}.{t}").count()) for t in tables]
+    return spark.createDataFrame(counts, "database string, table_name string, row_count bigint")
+
+
+def read_serving(spark: SparkSession, name: str, path: str | None = None,
+                 source: str | None = None) -> DataFrame:
     """A whole serving table as the dashboards read it."""
-    return spark.read.parquet(path or f"{output_dir(spark, 'serving')}/{name}")
+    return spark.read.parquet(path or serving_path(spark, name, source))

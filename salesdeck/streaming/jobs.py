@@ -14,6 +14,7 @@ from salesdeck.functions.columns import conform
 from salesdeck.plans import inputs
 from salesdeck.session import output_dir
 from salesdeck.sources.feed import read_feed_stream, source_id, table_files
+from salesdeck.sources.sinks import serving_path
 from salesdeck.streaming import feed as sf
 
 SALES_FEED = ("order_id string, product string, category string, sub_category string, year int, "
@@ -29,7 +30,7 @@ def _feed_stream(spark: SparkSession, root: str) -> DataFrame:
 def sales_feed_stream(spark: SparkSession, root: str) -> DataFrame:
     """Stream order messages into the keyed serving table and return the table."""
     src = source_id(root)
-    table = f"{output_dir(spark, 'serving')}/sales_feed_stream/{src}"
+    table = serving_path(spark, "sales_feed_stream", src)
     lines = sf.order_lines_of(_feed_stream(spark, root), inputs.products(spark, root))
     query = sf.start_keyed_upsert(lines, table, sf.stream_checkpoint(spark, "sales_feed_stream", table))
     query.awaitTermination()
@@ -53,7 +54,7 @@ def stream_period_totals(spark: SparkSession, root: str, grain: str = "day",
     returns the totals emitted so far (groups still inside the watermark
     delay stay in state until later data arrives)."""
     src = source_id(root)
-    path = f"{output_dir(spark, 'serving')}/stream_period_totals/{grain}/{src}"
+    path = serving_path(spark, f"stream_period_totals_{grain}", src)
     lines = sf.order_lines_of(_feed_stream(spark, root), inputs.products(spark, root))
     query = sf.start_period_totals(sf.period_totals(lines, grain, delay), path,
                                    sf.stream_checkpoint(spark, f"stream_period_totals_{grain}", path))
