@@ -44,7 +44,8 @@ def score_texts(docs: DataFrame, id_col: str, text_col: str, lexicon: DataFrame,
     """Add ``score_col`` = 0.7 x the summed lexicon scores of the text's tokens.
 
     The score is an exact decimal, so means and roundings of scores are exact;
-    jobs cast it to double when they publish it. Repeated tokens count each time; tokens that are no lexicon term add 0,
+    jobs cast it to double when they publish it. Repeated tokens count each
+    time; tokens that are no lexicon term add 0,
     and a text with no match scores 0. ``lexicon`` is the output of
     :func:`parse_lexicon`. The token stream is joined to the lexicon, which
     is broadcast once its term count is checked against ``BROADCAST_TERMS``

@@ -67,7 +67,8 @@ def start_keyed_upsert(lines: DataFrame, table_path: str, checkpoint: str, avail
 
     writer = (lines.writeStream.foreachBatch(upsert)
               .option("checkpointLocation", checkpoint))
-    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="30 seconds")
+    writer = (writer.trigger(availableNow=True) if available_now
+              else writer.trigger(processingTime="30 seconds"))
     return writer.start()
 
 
