@@ -44,6 +44,7 @@ def test_keyed_upsert_survives_restart_and_replay(spark):
     folder, out = tempfile.mkdtemp(prefix="feed-"), tempfile.mkdtemp(prefix="serving-")
     table, ckpt = os.path.join(out, "table"), os.path.join(out, "ckpt")
     products = _products(spark)
+    # Offset 1 is a made-up truncated message for the test.
     _append_file(spark, folder, [(0, "orders", "O1", _message("O1", "2023-01-10"), TS),
                                  (1, "orders", "O2", "{truncated", TS)])
     _append_file(spark, folder, [(2, "orders", "O1", _message("O1", "2023-01-10", sales="12.5"), TS)])

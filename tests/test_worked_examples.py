@@ -16,6 +16,7 @@ from salesdeck.operators.sentiment import parse_lexicon, read_lexicon, score_tex
 from salesdeck.plans import marts, reports, serving
 from tests.tables import TS, change_line, epoch_day, money, review_doc, tweet_doc, write_tables
 
+# A made-up lexicon for the tests, including two malformed lines.
 LEXICON = ["0.8\t#good\r", "0.5\tgood\r", "-0.4\tnot good\r", "-0.6\tbad\r", "no tab here",
            "x\tbroken"]
 
@@ -51,6 +52,7 @@ def test_tweet_line_decodes(spark):
                                                     "product": "Desk Lamp",
                                                     "tweet_date": {"$date": 1680307200000},
                                                     "tweet_text": "say \"hi\"\\ \n ok"}}))
+    # The second line is made up and deliberately not JSON.
     log = spark.createDataFrame([("tweets", TS, line), ("tweets", TS, "not json")],
                                 "topic string, ingest_ts timestamp_ntz, line string")
     rows = decode_tweets(log).collect()
@@ -65,6 +67,7 @@ def test_feed_without_lines_gives_nothing(spark):
                 {"order_detail_id": "9", "order_id": "O1", "product_id": "1", "location_id": "3",
                  "sales": "10.50005", "quantity": "2", "discount": "nan", "profit": "nan"}]}
     empty = dict(good, order_details=[])
+    # Made-up messages: one good, one without lines, one truncated, one with no line list.
     feed = spark.createDataFrame(
         [(1, json.dumps(good)), (2, json.dumps(empty)), (3, '{"order_id": "O2", "order_det'),
          (4, json.dumps({k: v for k, v in good.items() if k != "order_details"}))],
@@ -87,6 +90,7 @@ def _retail(spark, *, tweets=3, reviews=2, ship_date=True):
     return write_tables(spark, {
         "products": [(1, "Desk Lamp", "P-1", "Furniture", "Lamps", money(20))],
         "locations": [(3, "Ardania", "Town", "State", "00123", "West")],
+        # A made-up customer; the login fields are placeholders.
         "customers": [(1, "C-1", "Ann", "Consumer", "a@x", "pw", "ann")],
         "order_headers": [(1, "O-1", day, day + 2 if ship_date else None, "First", "C-1", TS),
                           (1, "O-1", day, day + 2 if ship_date else None, "First", "C-1", TS)],
@@ -225,6 +229,7 @@ def test_catalog_code(spark):
     body = json.dumps({"categoryName": "clothing / Shirts", "products": [
         {"name": "Tee", "productCode": "1234567890", "price": {"current": {"value": 9.5}}},
         {"name": "Cap", "productCode": "42"}]})
+    # Page 2 is a made-up broken response.
     pages = spark.createDataFrame([(1, body), (2, "{broken")], "page_id bigint, body string")
     rows = extraction.flatten_catalog(pages).orderBy("position").collect()
     assert [r.product_code for r in rows] == ["CLO-SH-12345678", "CLO-SH-42"]
