@@ -111,3 +111,27 @@ def test_capture_job_lands_each_row_once(spark):
     again = ingest.capture_order_increment(spark, root)
     assert first.count() == 2 and again.count() == 2
     assert first.where("row_id = 1").first().ingest_date == TS.date()
+
+
+def test_document_landing_snapshot_then_changes(spark):
+    import json as _json
+    from tests.tables import change_line, review_doc
+    early, late = dt.datetime(2021, 5, 1), dt.datetime(2022, 3, 2, 8, 0)
+    old = review_doc("r1", "Lamp", "fine")
+    newer = dict(old, review_text="better")
+    log = spark.createDataFrame(
+        [("reviews", early, change_line(old)), ("reviews", early + dt.timedelta(days=1), change_line(newer, "replace")),
+         ("reviews", late, change_line(review_doc("r2", "Desk", "ok"))),
+         ("reviews", late, change_line({"_id": {"$oid": "r1"}}, "delete"))],
+        "topic string, ingest_ts timestamp_ntz, line string")
+    landed = ingest.document_landing(log, dt.date(2022, 1, 1)).collect()
+    snapshot = [r for r in landed if r.ingest_date == dt.date(2022, 1, 1)]
+    assert len(snapshot) == 1 and _json.loads(snapshot[0].line)["review_text"] == "better"
+    changes = [r for r in landed if r.ingest_date == late.date()]
+    assert len(changes) == 2 and len(landed) == 3
+
+
+def test_document_landing_job_is_rerunnable(spark):
+    root = tables_dir("sf0.001")
+    first = ingest.land_document_changes(spark, root).count()
+    assert ingest.land_document_changes(spark, root).count() == first > 0
