@@ -6,7 +6,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from salesdeck.operators.positions import dense_ids, ordered_positions
@@ -81,16 +81,16 @@ def derive_prices(products: DataFrame, lines: DataFrame) -> DataFrame:
 def value_weights(df: DataFrame, source: str, col: str, slots: int) -> DataFrame:
     """Each non-null value's share of rows times ``slots``, rounded half to even.
 
-    Computed in exact decimals. The column total is a sum over the per-value
-    counts of this source (one row per distinct value, a sampling pool's
-    small domain), so no row of ``df`` is handled more than once.
+    Computed in exact decimals. The column's non-null row count is a single
+    aggregate (one number back to the driver), so the per-value rows stay
+    distributed however many distinct values the column has.
     """
-    per_value = (df.where(F.col(col).isNotNull())
-                 .groupBy(F.col(col).cast("string").alias("value")).agg(F.count("*").alias("rows"))
-                 .withColumn("source", F.lit(source)))
-    total = F.sum("rows").over(Window.partitionBy("source"))
-    share = (F.col("rows").cast("decimal(38,0)") * F.lit(slots)) / total.cast("decimal(38,0)")
-    return per_value.select("source", "value", "rows", F.bround(share, 0).cast("bigint").alias("slots"))
+    values = df.where(F.col(col).isNotNull())
+    total = values.agg(F.count("*").alias("n")).first()["n"]
+    per_value = values.groupBy(F.col(col).cast("string").alias("value")).agg(F.count("*").alias("rows"))
+    share = (F.col("rows").cast("decimal(38,0)") * F.lit(slots)) / F.lit(total).cast("decimal(38,0)")
+    return per_value.select(F.lit(source).alias("source"), "value", "rows",
+                            F.bround(share, 0).cast("bigint").alias("slots"))
 
 
 ADDRESS_KEY = ["country", "state", "postal_code", "city"]

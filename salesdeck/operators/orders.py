@@ -8,20 +8,23 @@ from pyspark.sql import functions as F
 from salesdeck.functions.calendar import epoch_days
 
 
-def once_per_row(df: DataFrame, key: str = "row_id", keep_ingest: bool = False,
-                 determined: tuple[str, ...] = ()) -> DataFrame:
-    """Drop landed copies: one row per ``key``.
-
-    Copies of a row id are the same row landed again, so any copy serves.
-    The de-duplication is a hash aggregate with a map-side partial step, so
-    even a row landed a very large number of times collapses before the
-    shuffle instead of concentrating in one task. ``determined`` names text
-    columns fixed by the key (an order line's order_id): grouping on them as
-    well keeps the aggregate buffers fixed-width, so Spark can hash instead of
-    sort.
+def once_per_row(df: DataFrame, key: str = "row_id", order_col: str = "ingest_ts",
+                 keep_order_col: bool = False) -> DataFrame:
+    """One row per ``key``: the copy landed first (smallest ``order_col``).
+
+    Each column is taken with ``min_by`` from the earliest copy, so the pick
+    is deterministic even when a late copy differs, and columns a job never
+    reads are pruned from the scan. The group-by combines copies map-side
+    before the shuffle, so a row landed very many times never concentrates
+    in one task.
     """
-    out = df if keep_ingest else df.drop("ingest_ts")
-    return out.dropDuplicates([key, *determined])
+    if order_col not in df.columns:
+        return df.dropDuplicates([key])
+    cols = [c for c in df.columns if c not in (key, order_col)]
+    aggs = [F.min_by(c, order_col).alias(c) for c in cols]
+    if keep_order_col:
+        aggs.append(F.min(order_col).alias(order_col))
+    return df.groupBy(key).agg(*aggs)
 
 
 def decode_orders(headers: DataFrame) -> DataFrame:

@@ -14,19 +14,17 @@ def table(spark: SparkSession, root: str, name: str) -> DataFrame:
     return read_table(spark, root, name)
 
 
-def _landed(spark: SparkSession, root: str, name: str, complete: bool,
-            determined: tuple[str, ...] = ()) -> DataFrame:
-    df = table(spark, root, name)
-    if complete:
-        # Null and NaN are the same in every copy, so filtering before the
-        # de-duplication is equivalent and lets the filter reach the scan.
-        df = complete_rows(df)
-    return once_per_row(df, determined=determined)
+def _landed(spark: SparkSession, root: str, name: str, complete: bool) -> DataFrame:
+    # Pick each row's copy first, then judge completeness on that copy: a
+    # later copy may differ, so filtering before the pick could keep a row
+    # whose chosen copy is incomplete.
+    rows = once_per_row(table(spark, root, name))
+    return complete_rows(rows) if complete else rows
 
 
 def order_lines(spark: SparkSession, root: str, complete: bool = False) -> DataFrame:
     """Order lines once per row id (``complete``: only lines with no null or NaN column)."""
-    return _landed(spark, root, "order_lines", complete, determined=("order_id",))
+    return _landed(spark, root, "order_lines", complete)
 
 
 def orders(spark: SparkSession, root: str, complete: bool = False) -> DataFrame:

@@ -1,6 +1,6 @@
 -- Daily branch sales: deduplicated lines joined to headers and branches.
-WITH l AS (SELECT DISTINCT ON (row_id) * EXCLUDE (ingest_ts) FROM order_lines),
-h AS (SELECT DISTINCT ON (row_id) * EXCLUDE (ingest_ts) FROM order_headers),
+WITH l AS (SELECT * EXCLUDE (ingest_ts) FROM order_lines QUALIFY row_number() OVER (PARTITION BY row_id ORDER BY ingest_ts) = 1),
+h AS (SELECT * EXCLUDE (ingest_ts) FROM order_headers QUALIFY row_number() OVER (PARTITION BY row_id ORDER BY ingest_ts) = 1),
 j AS (
   SELECT loc.row_id AS l_row_id, loc.region, loc.country, loc.city,
          DATE '1970-01-01' + h.order_date AS d, l.quantity, l.sales, l.profit

@@ -1,6 +1,6 @@
 -- Page three of branch sales by profit.
-WITH l AS (SELECT DISTINCT ON (row_id) * EXCLUDE (ingest_ts) FROM order_lines),
-h AS (SELECT DISTINCT ON (row_id) * EXCLUDE (ingest_ts) FROM order_headers),
+WITH l AS (SELECT * EXCLUDE (ingest_ts) FROM order_lines QUALIFY row_number() OVER (PARTITION BY row_id ORDER BY ingest_ts) = 1),
+h AS (SELECT * EXCLUDE (ingest_ts) FROM order_headers QUALIFY row_number() OVER (PARTITION BY row_id ORDER BY ingest_ts) = 1),
 bs AS (
   SELECT loc.row_id AS l_row_id, loc.region, loc.country, loc.city, CAST(year(d) AS INT) AS year, CAST(quarter(d) AS INT) AS quarter,
        CAST(month(d) AS INT) AS month, CAST(dayofyear(d) AS INT) AS day,

@@ -1,6 +1,6 @@
 -- Daily totals per category of the reconciled order table.
-WITH l AS (SELECT DISTINCT ON (row_id) * EXCLUDE (ingest_ts) FROM order_lines),
-h AS (SELECT DISTINCT ON (row_id) * EXCLUDE (ingest_ts) FROM order_headers),
+WITH l AS (SELECT * EXCLUDE (ingest_ts) FROM order_lines QUALIFY row_number() OVER (PARTITION BY row_id ORDER BY ingest_ts) = 1),
+h AS (SELECT * EXCLUDE (ingest_ts) FROM order_headers QUALIFY row_number() OVER (PARTITION BY row_id ORDER BY ingest_ts) = 1),
 hist AS (
   SELECT h.order_id, p.product_name AS product, p.category, p.sub_category,
          DATE '1970-01-01' + h.order_date AS d, l.profit, l.quantity, l.sales

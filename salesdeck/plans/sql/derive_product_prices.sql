@@ -1,5 +1,5 @@
 -- Mean unit price of each product's lines.
-WITH l AS (SELECT DISTINCT ON (row_id) * EXCLUDE (ingest_ts) FROM order_lines)
+WITH l AS (SELECT * EXCLUDE (ingest_ts) FROM order_lines QUALIFY row_number() OVER (PARTITION BY row_id ORDER BY ingest_ts) = 1)
 SELECT p.row_id, p.product_name, p.product_price, CAST(d.v AS DOUBLE) AS derived_price
 FROM products p LEFT JOIN (
   SELECT product_bought, avg(sales / quantity) AS v FROM l

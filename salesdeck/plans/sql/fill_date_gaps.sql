@@ -1,6 +1,6 @@
 -- The daily metrics over every day from the first to the last order day.
-WITH l AS (SELECT DISTINCT ON (row_id) * EXCLUDE (ingest_ts) FROM order_lines),
-h AS (SELECT DISTINCT ON (row_id) * EXCLUDE (ingest_ts) FROM order_headers),
+WITH l AS (SELECT * EXCLUDE (ingest_ts) FROM order_lines QUALIFY row_number() OVER (PARTITION BY row_id ORDER BY ingest_ts) = 1),
+h AS (SELECT * EXCLUDE (ingest_ts) FROM order_headers QUALIFY row_number() OVER (PARTITION BY row_id ORDER BY ingest_ts) = 1),
 daily AS (
   SELECT DATE '1970-01-01' + h.order_date AS order_date, COUNT(DISTINCT c.customer_id) AS n,
          SUM(l.sales) AS s, SUM(l.profit) AS p

@@ -1,6 +1,6 @@
 -- Complete lines summed per order, date, customer, product and branch.
-WITH l AS (SELECT DISTINCT ON (row_id) * EXCLUDE (ingest_ts) FROM order_lines),
-h AS (SELECT DISTINCT ON (row_id) * EXCLUDE (ingest_ts) FROM order_headers),
+WITH l AS (SELECT * EXCLUDE (ingest_ts) FROM order_lines QUALIFY row_number() OVER (PARTITION BY row_id ORDER BY ingest_ts) = 1),
+h AS (SELECT * EXCLUDE (ingest_ts) FROM order_headers QUALIFY row_number() OVER (PARTITION BY row_id ORDER BY ingest_ts) = 1),
 order_fact AS (
   SELECT h.order_id, DATE '1970-01-01' + h.order_date AS order_date, h.customer, l.product_bought,
          l.location_bought, avg(CAST(p.product_price AS DOUBLE)) AS product_price,

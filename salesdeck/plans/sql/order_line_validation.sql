@@ -1,5 +1,5 @@
 -- First failed validation rule of each line, else ok.
-WITH l AS (SELECT DISTINCT ON (row_id) * EXCLUDE (ingest_ts) FROM order_lines)
+WITH l AS (SELECT * EXCLUDE (ingest_ts) FROM order_lines QUALIFY row_number() OVER (PARTITION BY row_id ORDER BY ingest_ts) = 1)
 SELECT l.row_id, l.order_id,
   CASE WHEN NOT EXISTS (SELECT 1 FROM order_headers h WHERE h.order_id = l.order_id) THEN 'orphan_order'
        WHEN NOT EXISTS (SELECT 1 FROM products p WHERE p.row_id = l.product_bought) THEN 'unknown_product'

@@ -1,5 +1,5 @@
 -- Lines repriced against the catalogue, the discount rounded half to even exactly.
-WITH l AS (SELECT DISTINCT ON (row_id) * EXCLUDE (ingest_ts) FROM order_lines),
+WITH l AS (SELECT * EXCLUDE (ingest_ts) FROM order_lines QUALIFY row_number() OVER (PARTITION BY row_id ORDER BY ingest_ts) = 1),
 pl AS (
   SELECT l.row_id, l.sales, p.product_price * l.quantity AS expected,
          CAST(l.sales * 10000 AS HUGEINT) AS s4, CAST(p.product_price * l.quantity * 10000 AS HUGEINT) AS e4

@@ -1,6 +1,6 @@
 -- Per sold product over the complete five-table join.
-WITH l AS (SELECT DISTINCT ON (row_id) * EXCLUDE (ingest_ts) FROM order_lines),
-h AS (SELECT DISTINCT ON (row_id) * EXCLUDE (ingest_ts) FROM order_headers),
+WITH l AS (SELECT * EXCLUDE (ingest_ts) FROM order_lines QUALIFY row_number() OVER (PARTITION BY row_id ORDER BY ingest_ts) = 1),
+h AS (SELECT * EXCLUDE (ingest_ts) FROM order_headers QUALIFY row_number() OVER (PARTITION BY row_id ORDER BY ingest_ts) = 1),
 pa AS (
   SELECT p.row_id AS p_row_id, p.product_name, p.category, p.sub_category,
          avg(CAST(p.product_price AS DOUBLE)) AS product_price, SUM(l.sales) AS overall_sales,

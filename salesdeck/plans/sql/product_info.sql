@@ -1,5 +1,5 @@
 -- Mean price and totals per sold product over complete lines and products.
-WITH l AS (SELECT DISTINCT ON (row_id) * EXCLUDE (ingest_ts) FROM order_lines),
+WITH l AS (SELECT * EXCLUDE (ingest_ts) FROM order_lines QUALIFY row_number() OVER (PARTITION BY row_id ORDER BY ingest_ts) = 1),
 product_info AS (
   SELECT p.row_id AS p_row_id, p.product_name, p.category, p.sub_category,
          avg(CAST(p.product_price AS DOUBLE)) AS product_price, SUM(l.sales) AS overall_sales,
