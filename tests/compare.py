@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime as dt
 import decimal
 import math
+import os
 
 import duckdb
 
@@ -14,11 +15,13 @@ TABLES = ["products", "locations", "customers", "order_headers", "order_lines",
           "doc_log", "lexicon_lines", "sales_extract", "scraped_reviews", "post_cards", "web_pages"]
 
 
-def duckdb_rows(sql: str, scale: str = "sf0.01") -> tuple[list[str], list[tuple]]:
+def duckdb_rows(sql: str, scale: str = "sf0.01", root: str | None = None) -> tuple[list[str], list[tuple]]:
     con = duckdb.connect()
-    root = tables_dir(scale)
+    root = root or tables_dir(scale)
     for t in TABLES:
-        con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{root}/{t}.parquet')")
+        con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{root}/{t}.parquet/*.parquet')"
+                    if os.path.isdir(f"{root}/{t}.parquet")
+                    else f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{root}/{t}.parquet')")
     rel = con.sql(sql)
     return rel.columns, rel.fetchall()
 
@@ -58,6 +61,6 @@ def assert_same_rows(actual_cols, actual_rows, expected_cols, expected_rows, rel
             assert _close(va, ve, rel=rel), f"row {i} column {actual_cols[j]}: {va!r} != {ve!r}\n{ra}\n{re_}"
 
 
-def assert_matches_sql(df, sql: str, scale: str = "sf0.01", rel=1e-6):
-    cols, rows = duckdb_rows(sql, scale)
+def assert_matches_sql(df, sql: str, scale: str = "sf0.01", rel=1e-6, root: str | None = None):
+    cols, rows = duckdb_rows(sql, scale, root)
     assert_same_rows(df.columns, [tuple(r) for r in df.collect()], cols, rows, rel=rel)
