@@ -52,10 +52,3 @@ def nfkd(text: pd.Series) -> pd.Series:
     only Python evaluated per value, and it is a single vectorised call.
     """
     return text.str.normalize("NFKD")
-
-
-def text_between(html: str | Column, open_pattern: str, close_tag: str) -> Column:
-    """Content of the first element matched by ``open_pattern`` up to ``close_tag``,
-    nested tags removed and trimmed; empty string when absent."""
-    raw = F.regexp_extract(_col(html), open_pattern + r"(.*?)" + close_tag, 1)
-    return F.btrim(F.regexp_replace(raw, r"<[^>]*>", ""))

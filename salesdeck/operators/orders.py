@@ -35,16 +35,6 @@ def decode_orders(headers: DataFrame) -> DataFrame:
     })
 
 
-def lines_with_orders(lines: DataFrame, orders: DataFrame, *order_cols: str) -> DataFrame:
-    """Inner join of order lines to their order header on ``order_id``.
-
-    Lines without a header are left out. ``order_cols`` are the header
-    columns to carry (``order_date`` and ``customer`` by default).
-    """
-    cols = order_cols or ("order_date", "customer")
-    return lines.join(orders.select("order_id", *cols), "order_id", "inner")
-
-
 def totals() -> list[Column]:
     """Sums of quantity, sales and profit under their serving-table names (nulls skipped)."""
     return [
