@@ -12,6 +12,7 @@ import hashlib
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StructField, StructType
 
 from salesdeck.functions.calendar import with_calendar
 from salesdeck.operators.decode import explode_feed
@@ -19,6 +20,8 @@ from salesdeck.session import checkpoint_dir
 
 SERVING_KEY = ["order_id", "product", "category", "sub_category", "year", "quarter", "month", "day"]
 MEASURES = ["sales", "quantity", "profit"]
+# Columns stored per micro-batch in the keyed table.
+KEYED_COLUMNS = [*SERVING_KEY, *MEASURES, "msg_offset"]
 
 
 def order_lines_of(messages: DataFrame, products: DataFrame) -> DataFrame:
@@ -47,10 +50,19 @@ def latest_per_key(lines: DataFrame) -> DataFrame:
             .select(*SERVING_KEY, "w.*", "msg_offset"))
 
 
-def read_keyed_table(spark: SparkSession, path: str) -> DataFrame:
+def read_keyed_table(spark: SparkSession, path: str, lines_schema=None) -> DataFrame:
     """The keyed serving table as readers see it: every micro-batch's rows
-    merged by key, the greatest offset (then measures) winning."""
-    rows = spark.read.parquet(path)
+    merged by key, the greatest offset (then measures) winning.
+
+    ``lines_schema`` (the schema of the streamed lines) lets a table that
+    no micro-batch has written yet read as empty.
+    """
+    reader = spark.read
+    if lines_schema is not None:
+        stored = StructType([f for f in lines_schema.fields if f.name in KEYED_COLUMNS]
+                            + [StructField("batch_id", LongType())])
+        reader = reader.schema(stored)
+    rows = reader.parquet(path)
     return latest_per_key(rows).select(*SERVING_KEY, "sales", "quantity", "profit")
 
 

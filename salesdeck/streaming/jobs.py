@@ -34,7 +34,7 @@ def sales_feed_stream(spark: SparkSession, root: str) -> DataFrame:
     lines = sf.order_lines_of(_feed_stream(spark, root), inputs.products(spark, root))
     query = sf.start_keyed_upsert(lines, table, sf.stream_checkpoint(spark, "sales_feed_stream", table))
     query.awaitTermination()
-    return conform(sf.read_keyed_table(spark, table), SALES_FEED)
+    return conform(sf.read_keyed_table(spark, table, lines.schema), SALES_FEED)
 
 
 def land_feed_stream(spark: SparkSession, root: str) -> DataFrame:
@@ -56,10 +56,12 @@ def stream_period_totals(spark: SparkSession, root: str, grain: str = "day",
     src = source_id(root)
     path = serving_path(spark, f"stream_period_totals_{grain}", src)
     lines = sf.order_lines_of(_feed_stream(spark, root), inputs.products(spark, root))
-    query = sf.start_period_totals(sf.period_totals(lines, grain, delay), path,
+    totals = sf.period_totals(lines, grain, delay)
+    query = sf.start_period_totals(totals, path,
                                    sf.stream_checkpoint(spark, f"stream_period_totals_{grain}", path))
     query.awaitTermination()
-    return spark.read.parquet(path)
+    # Declared schema: before any group is emitted the sink holds no data file.
+    return spark.read.schema(totals.schema).parquet(path)
 
 
 def merged_orders(batch: DataFrame, stream: DataFrame) -> DataFrame:
