@@ -48,11 +48,11 @@ def land_feed_stream(spark: SparkSession, root: str) -> DataFrame:
     return conform(landed, "msg_offset bigint, value string, ingest_date date")
 
 
-def stream_period_totals(spark: SparkSession, root: str, grain: str = "day",
-                         delay: str = "30 days") -> DataFrame:
-    """Watermarked streaming sums per order, product and calendar period;
-    returns the totals emitted so far (groups still inside the watermark
-    delay stay in state until later data arrives)."""
+def stream_period_totals_at(spark: SparkSession, root: str, grain: str = "day",
+                            delay: str = "30 days") -> DataFrame:
+    """Watermarked streaming sums per order, product and the calendar parts
+    down to ``grain``; returns the totals emitted so far (groups still inside
+    the watermark delay stay in state until later data arrives)."""
     src = source_id(root)
     path = serving_path(spark, f"stream_period_totals_{grain}", src)
     lines = sf.order_lines_of(_feed_stream(spark, root), inputs.products(spark, root))
@@ -64,6 +64,21 @@ def stream_period_totals(spark: SparkSession, root: str, grain: str = "day",
     return spark.read.schema(totals.schema).parquet(path)
 
 
+def stream_period_totals(spark: SparkSession, root: str, delay: str = "30 days") -> DataFrame:
+    """Daily, monthly, quarterly and yearly streaming period totals in one
+    table: ``grain`` names the variant and calendar parts below it are null."""
+    parts = []
+    for grain, cols in sf.GRAIN_COLUMNS.items():
+        emitted = stream_period_totals_at(spark, root, grain, delay)
+        missing = {c: F.lit(None).cast("int") for c in sf.GRAIN_COLUMNS["day"] if c not in cols}
+        parts.append(emitted.withColumns(missing).withColumn("grain", F.lit(grain)))
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out.select("grain", "order_id", "product", "category", "sub_category",
+                      *sf.GRAIN_COLUMNS["day"], "event_time", "sales", "quantity", "profit")
+
+
 def merged_orders(batch: DataFrame, stream: DataFrame) -> DataFrame:
     """The reconciled order table as readers see it: the batch table plus the
     stream's rows whose key the batch table lacks (batch wins)."""
