@@ -135,3 +135,11 @@ def test_document_landing_job_is_rerunnable(spark):
     root = tables_dir("sf0.001")
     first = ingest.land_document_changes(spark, root).count()
     assert ingest.land_document_changes(spark, root).count() == first > 0
+
+
+def test_streamed_lines_are_part_of_the_reconciled_table(spark):
+    from salesdeck.streaming import jobs as streams
+    root = tables_dir(ROOT)
+    batch = serving.timely_orders_table(spark, root)
+    stream = streams.sales_feed_stream(spark, root).select(*batch.columns)
+    assert stream.count() > 0 and stream.exceptAll(batch).count() == 0
