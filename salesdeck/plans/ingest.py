@@ -12,6 +12,7 @@ from pyspark.sql.types import StringType, StructField, StructType
 from salesdeck import schemas
 from salesdeck.functions.columns import conform
 from salesdeck.operators.decode import unwrap_json_string
+from salesdeck.operators.orders import once_per_row
 from salesdeck.plans import inputs
 from salesdeck.session import output_dir
 from salesdeck.sources import lake
@@ -26,12 +27,11 @@ LINE_COLUMNS = ["order_id", "product_bought", "location_bought", "sales", "quant
 
 
 def capture_increment(lines: DataFrame, after: int) -> DataFrame:
-    """Order lines with ``row_id`` above ``after``, once per row id, with the
-    UTC day of the earliest arrival of that row as ``ingest_date``."""
-    first = F.min_by(F.struct(*LINE_COLUMNS), F.col("ingest_ts")).alias("r")
-    return (lines.where(F.col("row_id") > F.lit(after))
-            .groupBy("row_id").agg(first, F.min("ingest_ts").alias("first_ts"))
-            .select("row_id", "r.*", F.to_date("first_ts").alias("ingest_date")))
+    """Order lines with ``row_id`` above ``after``, once per row id (the
+    first-landed copy), with the UTC day of that arrival as ``ingest_date``."""
+    fresh = lines.where(F.col("row_id") > F.lit(after)).select("row_id", *LINE_COLUMNS, "ingest_ts")
+    return (once_per_row(fresh, keep_order_col=True)
+            .select("row_id", *LINE_COLUMNS, F.to_date("ingest_ts").alias("ingest_date")))
 
 
 def capture_order_increment(spark: SparkSession, root: str, after: int = 0) -> DataFrame:
