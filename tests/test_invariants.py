@@ -143,3 +143,18 @@ def test_streamed_lines_are_part_of_the_reconciled_table(spark):
     batch = serving.timely_orders_table(spark, root)
     stream = streams.sales_feed_stream(spark, root).select(*batch.columns)
     assert stream.count() > 0 and stream.exceptAll(batch).count() == 0
+
+
+def test_ordered_positions_match_a_global_numbering(spark):
+    from pyspark.sql import Window
+    from salesdeck.operators.positions import dense_ids, ordered_positions
+    flat = inputs.table(spark, tables_dir(ROOT), "sales_extract")
+    keys = ["country", "state", "postal_code", "city"]
+    addresses = flat.select(*keys).distinct().repartition(7)
+    ours = ordered_positions(addresses, keys, "pos")
+    reference = addresses.withColumn(
+        "pos", F.row_number().over(Window.orderBy(*[F.asc_nulls_first(c) for c in keys])).cast("bigint"))
+    assert ours.count() == reference.count()
+    assert ours.exceptAll(reference).count() == 0
+    ids = dense_ids(flat.select("row_id"), "row_id", "id", bucket_width=97).orderBy("row_id").collect()
+    assert [r.id for r in ids] == list(range(len(ids)))
