@@ -29,7 +29,10 @@ def _top(df: DataFrame, order, k: int = TOP) -> DataFrame:
 
 def top_rated_products(spark: SparkSession, root: str) -> DataFrame:
     """The ten best review-rated sold products with their sales and profit."""
-    rs = marts.review_sentiment_rows(inputs.scored_reviews(spark, root))
+    # Only the mean reviewer score is needed, so reviews are not scored here.
+    rs = (marts.relevant_reviews(inputs.decoded_reviews(spark, root))
+          .groupBy(F.col("product").alias("a_product_name"))
+          .agg(F.avg("review_score").alias("amazon_rating_avg")))
     pi = marts.product_info(spark, root)
     joined = rs.join(pi, rs["a_product_name"] == pi["product_name"], "inner").select(
         "product_name", "p_row_id", F.round("amazon_rating_avg", 2).alias("rating"),

@@ -62,10 +62,18 @@ REVIEW_COLUMNS = ["doc_id", "product_id_AMA", "product", "product_similarity", "
                   "review_score", "review_text", "review_sentiment_score"]
 
 
+def relevant_reviews(reviews: DataFrame) -> DataFrame:
+    """Reviews about the product: similarity above the threshold and no null
+    or NaN in the review's columns (a sentiment score, when present, is never
+    null, so checking it changes nothing)."""
+    cols = [c for c in REVIEW_COLUMNS if c in reviews.columns]
+    return complete_rows(reviews.select(*cols)
+                         .where(F.col("product_similarity") > RELEVANT_SIMILARITY))
+
+
 def review_sentiment_rows(reviews: DataFrame) -> DataFrame:
     """Review sentiments with exact decimal means (see :func:`review_sentiments`)."""
-    relevant = complete_rows(reviews.select(*REVIEW_COLUMNS)
-                             .where(F.col("product_similarity") > RELEVANT_SIMILARITY))
+    relevant = relevant_reviews(reviews)
     out = (relevant.groupBy(F.col("product").alias("a_product_name"))
            .agg(F.max("review_count").alias("number_of_amazon_reviews"),
                 F.avg("review_score").alias("amazon_rating_avg"),
