@@ -28,6 +28,7 @@ from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
+import zstandard
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -35,30 +36,42 @@ from salesdeck.llm.stored import stored
 from salesdeck.llm.wordhash import slices, span_hashes
 
 LENGTH = 50
-GRAM = 20
+GRAM = 16
 BUCKET_BYTES = 8_000_000  # of text for each bucket
 
 RUN = {"hash": "u4", "text": "u8", "doc": "i8", "key": "i8", "start": "i4", "count": "i4"}
 FOUND = {"key": "i8", "start": "i4", "count": "i4", "open": "i4"}  # open: 1 + the bucket of an open run, else 0
 OPEN = {"doc": "i8", "key": "i8", "start": "i4", "count": "i4"}
+BY_BYTE = ("text", "doc", "start", "count", "open")  # stored as all first bytes, then all second ones, and so on
 BLOCK = pa.schema([("bucket", pa.int32()), ("data", pa.binary())])
 BLOCK_DDL = "bucket int, data binary"
 Columns = dict[str, np.ndarray]
 
 
-def _packed(columns: Columns, kinds: dict[str, str]) -> bytes:
-    return b"".join(columns[name].astype(kind).tobytes() for name, kind in kinds.items())
+def _packed(columns: Columns, kinds: dict[str, str], body: bytes = b"") -> bytes:
+    """The columns and ``body``, compressed: most of their bytes are zeros or repeats."""
+    parts = [columns[name].astype(kind) for name, kind in kinds.items()]
+    planes = [part.view(np.uint8).reshape(len(part), -1).T.tobytes() if name in BY_BYTE else part.tobytes()
+              for name, part in zip(kinds, parts)]
+    return zstandard.compress(len(parts[0]).to_bytes(8, "little") + b"".join(planes) + body, 1)
 
 
-def _unpacked(blocks: Iterable[bytes], kinds: dict[str, str]) -> Columns:
-    width = sum(int(kind[1:]) for kind in kinds.values())
+def _unpacked(blocks: Iterable[bytes], kinds: dict[str, str]) -> tuple[Columns, bytes]:
+    """The rows of all blocks, and their bodies one after the other."""
     parts: dict[str, list[np.ndarray]] = {name: [np.empty(0, kind)] for name, kind in kinds.items()}
-    for block in blocks:
-        n, at = len(block) // width, 0
+    bodies = []
+    for packed in blocks:
+        block = zstandard.decompress(packed)
+        n, at = int.from_bytes(block[:8], "little"), 8
         for name, kind in kinds.items():
-            parts[name].append(np.frombuffer(block, kind, n, at))
-            at += n * int(kind[1:])
-    return {name: np.concatenate(part) for name, part in parts.items()}
+            size = n * int(kind[1:])
+            column = np.frombuffer(block, np.uint8, size, at)
+            at += size
+            if name in BY_BYTE:
+                column = np.ascontiguousarray(column.reshape(-1, n).T) if n else column
+            parts[name].append(column.reshape(-1).view(kind))
+        bodies.append(block[at:])
+    return {name: np.concatenate(part) for name, part in parts.items()}, b"".join(bodies)
 
 
 def _dealt(bucket: np.ndarray, columns: Columns, kinds: dict[str, str]) -> pa.Table:
@@ -77,14 +90,12 @@ def _joined(a: np.ndarray, b: np.ndarray) -> np.ndarray:
 def _least_hashes(data: np.ndarray) -> np.ndarray:
     """For each start of a string of ``LENGTH`` bytes, its smallest piece hash."""
     code = data.astype(np.uint64) + np.uint64(1)
-    for step in (1, 2, 4, 8):
+    for step in (1, 2, 4, 8):  # hashes of GRAM bytes
         code = _joined(code[:-step], code[step:])
-        if step == 2:
-            four = code
-    code = _joined(code[:-4], four[16:len(code) + 12])  # 16 and 4 bytes make GRAM
-    for step in (1, 2, 4, 8):
+    for step in (1, 2, 4, 8, 16):
         code = np.minimum(code[:-step], code[step:])
-    return np.minimum(code[:-15], code[15:])  # 31 pieces fit into LENGTH
+    rest = LENGTH - GRAM + 1 - 32  # of the pieces in LENGTH bytes
+    return np.minimum(code[:-rest], code[rest:])
 
 
 def text_runs(texts: list[bytes]) -> Columns:
@@ -102,7 +113,8 @@ def text_runs(texts: list[bytes]) -> Columns:
     first = np.flatnonzero(np.r_[True, (least[1:] != least[:-1]) | (text_no[1:] != text_no[:-1])])
     count = np.diff(np.r_[first, len(least)])
     return {"text_no": text_no[first], "start": start[first], "count": count, "hash": least[first],
-            "text": span_hashes(data, at[first], at[first] + count + LENGTH - 1)}
+            # 48 bits are plenty beside 32 of the other hash and shrink the records.
+            "text": span_hashes(data, at[first], at[first] + count + LENGTH - 1) >> np.uint64(16)}
 
 
 def repeats_and_open(run: Columns) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -197,7 +209,7 @@ def repeated_passages(docs: DataFrame, doc_id: str = "doc_id", text: str = "text
                 yield from _dealt((run["hash"] >> np.uint64(32)) % np.uint64(buckets), run, RUN).to_batches()
 
     def compare(block: pa.Table) -> pa.Table:
-        run = _unpacked((b.as_py() for b in block["data"]), RUN)
+        run, _ = _unpacked((b.as_py() for b in block["data"]), RUN)
         order, whole, unclear = repeats_and_open(run)
         bucket = block["bucket"][0].as_py()
         told = whole | unclear
@@ -210,8 +222,8 @@ def repeated_passages(docs: DataFrame, doc_id: str = "doc_id", text: str = "text
         return keys[order], order
 
     def open_texts(texts: pa.Table, block: pa.Table) -> pa.Table:
-        """The text of open runs, after their number and records."""
-        found = _unpacked((b.as_py() for b in block["data"]), FOUND)
+        """The text of open runs, after their records."""
+        found, _ = _unpacked((b.as_py() for b in block["data"]), FOUND)
         own = np.flatnonzero(found["open"])
         if not len(own) or not len(texts):
             return BLOCK.empty_table()
@@ -229,21 +241,16 @@ def repeated_passages(docs: DataFrame, doc_id: str = "doc_id", text: str = "text
             records = {"doc": doc[part], **{k: found[k][at] for k in ("key", "start", "count")}}
             pieces = [data[r][s:s + c + LENGTH - 1] for r, s, c in zip(
                 row[part].tolist(), records["start"].tolist(), records["count"].tolist())]
-            made.append(len(at).to_bytes(8, "little") + _packed(records, OPEN) + b"".join(pieces))
+            made.append(_packed(records, OPEN, b"".join(pieces)))
         return pa.table([pa.array(numbers - 1, pa.int32()), pa.array(made, pa.binary())], schema=BLOCK)
 
     def settle(block: pa.Table) -> pa.Table:
-        heads, bodies, width = [], [], sum(int(k[1:]) for k in OPEN.values())
-        for b in block["data"]:
-            data = b.as_py()
-            end = 8 + int.from_bytes(data[:8], "little") * width
-            heads.append(data[8:end])
-            bodies.append(data[end:])
-        found = repeated_starts(_unpacked(heads, OPEN), np.frombuffer(b"".join(bodies), np.uint8))
+        runs, data = _unpacked((b.as_py() for b in block["data"]), OPEN)
+        found = repeated_starts(runs, np.frombuffer(data, np.uint8))
         return _dealt(found["key"] % buckets, found, FOUND)
 
     def cut(texts: pa.Table, block: pa.Table) -> pa.Table:
-        found = _unpacked((b.as_py() for b in block["data"]), FOUND)
+        found, _ = _unpacked((b.as_py() for b in block["data"]), FOUND)
         own = np.flatnonzero(found["open"] == 0)
         own = own[np.lexsort((found["start"][own], found["key"][own]))]
         keys = found["key"][own]
