@@ -110,7 +110,7 @@ def scan(docs: DataFrame, bitmap: np.ndarray, sizes: list[int], width: int) -> D
             pieces, hits, end = [], [], -1
             for place, h in zip(at[cuts[k]:cuts[k + 1]].tolist(), hashes[cuts[k]:cuts[k + 1]].tolist()):
                 # A window around this shingle lies within these words.
-                if place - width > end:
+                if not pieces or place - width > end:
                     pieces.append([max(int(a), place - width), 0])
                 end = pieces[-1][1] = min(int(b), place + width)
                 hits.append({"piece": len(pieces) - 1, "place": place - int(a), "hash": h})
