@@ -7,17 +7,19 @@ from pyspark.sql import functions as F
 
 from salesdeck import schemas
 from salesdeck.functions.calendar import epoch_millis_date
+from salesdeck.functions.json import parse_json
+
+NUMBER = r"^[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?$"
 
 
 def unwrap_json_string(line: str | Column) -> Column:
     """Decode a line holding one JSON string literal into the string it encodes.
 
-    Wrapping the line in brackets makes it a one-element JSON array, which the
-    JSON reader unescapes exactly (quotes, backslashes, newlines, non-ASCII);
-    a line that is not a JSON string gives null.
+    The JSON reader unescapes it exactly (quotes, backslashes, newlines,
+    non-ASCII); a line that is not one JSON string gives null.
     """
     c = F.col(line) if isinstance(line, str) else line
-    return F.get(F.from_json(F.concat(F.lit("["), c, F.lit("]")), "array<string>"), 0)
+    return F.when(F.ltrim(c).startswith('"'), parse_json(c, "string"))
 
 
 def change_documents(doc_log: DataFrame, topic: str, document) -> DataFrame:
@@ -27,7 +29,7 @@ def change_documents(doc_log: DataFrame, topic: str, document) -> DataFrame:
     give nothing. Keeps ``ingest_ts`` and ``line`` for picking the latest
     version of each document.
     """
-    event = F.from_json(unwrap_json_string("line"), schemas.change_event(document))
+    event = parse_json(unwrap_json_string("line"), schemas.change_event(document))
     return (doc_log.where(F.col("topic") == topic)
             .select("ingest_ts", "line", event["fullDocument"].alias("doc"))
             .where(F.col("doc").isNotNull()))
@@ -78,11 +80,14 @@ def decode_tweets(doc_log: DataFrame) -> DataFrame:
 
 
 def _number(text: Column, dtype: str) -> Column:
-    """Parse map text as a number; text that is not a number (nan, empty) is null."""
-    value = F.btrim(text).try_cast(dtype)
-    if dtype in ("double", "float"):
-        value = F.when(~F.isnan(value), value)
-    return value
+    """Parse map text as a number; other text (nan, empty, ``10d``) is null."""
+    plain = F.btrim(text)
+    return F.when(plain.rlike(NUMBER), plain.try_cast(dtype))
+
+
+def _day(text: Column) -> Column:
+    """Parse an ISO date, with or without a time; a year alone is null."""
+    return F.when(text.rlike(r"^\s*\d{4}-\d{2}-\d{2}"), text.try_cast("date"))
 
 
 def explode_feed(feed: DataFrame, value_col: str = "value") -> DataFrame:
@@ -92,7 +97,7 @@ def explode_feed(feed: DataFrame, value_col: str = "value") -> DataFrame:
     parses to decimal(18,4) rounded half up, quantity to int, discount to
     double; unparseable text is null.
     """
-    msg = F.from_json(F.col(value_col), schemas.ORDER_MESSAGE)
+    msg = parse_json(value_col, schemas.ORDER_MESSAGE)
     keep = [c for c in ("msg_offset",) if c in feed.columns]
     parsed = feed.select(*keep, msg.alias("m"))
     lines = parsed.select(*keep, "m.*").select(
@@ -102,8 +107,8 @@ def explode_feed(feed: DataFrame, value_col: str = "value") -> DataFrame:
     return lines.select(
         *keep,
         "order_id",
-        F.col("order_date").try_cast("date").alias("order_date"),
-        F.col("ship_date").try_cast("date").alias("ship_date"),
+        _day(F.col("order_date")).alias("order_date"),
+        _day(F.col("ship_date")).alias("ship_date"),
         "ship_mode", "customer_id",
         d["order_detail_id"].alias("order_detail_id"),
         d["product_id"].alias("product_id"),

@@ -81,16 +81,20 @@ def derive_prices(products: DataFrame, lines: DataFrame) -> DataFrame:
 def value_weights(df: DataFrame, source: str, col: str, slots: int) -> DataFrame:
     """Each non-null value's share of rows times ``slots``, rounded half to even.
 
-    Computed in exact decimals. The column's non-null row count is a single
+    Computed in whole numbers. The column's non-null row count is a single
     aggregate (one number back to the driver), so the per-value rows stay
     distributed however many distinct values the column has.
     """
     values = df.where(F.col(col).isNotNull())
     total = values.agg(F.count("*").alias("n")).first()["n"]
     per_value = values.groupBy(F.col(col).cast("string").alias("value")).agg(F.count("*").alias("rows"))
-    share = (F.col("rows").cast("decimal(38,0)") * F.lit(slots)) / F.lit(total).cast("decimal(38,0)")
+    # Twice the remainder against the total tells where the half lies.
+    product = F.col("rows") * F.lit(slots)
+    left = F.try_mod(product, F.lit(total))
+    whole = F.try_divide((product - left).cast("decimal(20,0)"), F.lit(total).cast("decimal(20,0)")).cast("bigint")
+    up = (2 * left > total) | ((2 * left == total) & (whole % 2 == 1))
     return per_value.select(F.lit(source).alias("source"), "value", "rows",
-                            F.bround(share, 0).cast("bigint").alias("slots"))
+                            (whole + up.cast("int")).alias("slots"))
 
 
 ADDRESS_KEY = ["country", "state", "postal_code", "city"]

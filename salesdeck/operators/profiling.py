@@ -28,8 +28,12 @@ def cardinalities(df: DataFrame, cols: Sequence[str] | None = None) -> DataFrame
     """
     cols = list(cols or df.columns)
     per_value = _as_text_pairs(df, cols).groupBy("column_name", "value").agg(F.count("*").alias("n"))
-    return per_value.groupBy("column_name").agg(
+    counted = per_value.groupBy("column_name").agg(
         F.sum("n").alias("row_count"), F.count("value").alias("distinct_values"))
+    # Columns of an empty table have no values to group, but still a row each.
+    names = df.sparkSession.range(1).select(F.explode(F.array(*[F.lit(c) for c in cols])).alias("column_name"))
+    return names.join(counted, "column_name", "left").select("column_name", *[
+        F.coalesce(c, F.lit(0)).alias(c) for c in ("row_count", "distinct_values")])
 
 
 def value_counts(df: DataFrame, cols: Sequence[str]) -> DataFrame:

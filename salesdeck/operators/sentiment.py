@@ -4,7 +4,6 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.functions import broadcast
 
 from salesdeck.functions.text import tokens
 
@@ -12,9 +11,6 @@ from salesdeck.functions.text import tokens
 SCORE_TYPE = "decimal(20,10)"
 # Weight of the summed token scores in a text's sentiment.
 TOKEN_WEIGHT = "0.7"
-# A lexicon up to this many terms is shipped whole to every task (a broadcast
-# hash join); a larger one is joined by shuffling tokens on the term.
-BROADCAST_TERMS = 2_000_000
 
 
 def parse_lexicon(lines: DataFrame, line_col: str = "line") -> DataFrame:
@@ -48,16 +44,13 @@ def score_texts(docs: DataFrame, id_col: str, text_col: str, lexicon: DataFrame,
     time; tokens that are no lexicon term add 0,
     and a text with no match scores 0. ``lexicon`` is the output of
     :func:`parse_lexicon`. The token stream is joined to the lexicon, which
-    is broadcast once its term count is checked against ``BROADCAST_TERMS``
-    (common words would make a shuffle on the term badly skewed), summed per
+    Spark broadcasts while its size allows and otherwise joins by term, with
+    common words split over tasks, summed per
     document and joined back on the document id; the documents are already
     partitioned by that id, so neither step reshuffles them.
     """
     toks = docs.select(id_col, F.explode(tokens(text_col)).alias("term"))
-    terms = lexicon.select("term", "score")
-    if terms.count() <= BROADCAST_TERMS:
-        terms = broadcast(terms)
-    sums = (toks.join(terms, "term", "inner")
+    sums = (toks.join(lexicon.select("term", "score"), "term", "inner")
             .groupBy(id_col).agg(F.sum("score").alias("_s")))
     weighted = (F.coalesce(F.col("_s"), F.lit(0)) * F.lit(TOKEN_WEIGHT).cast("decimal(2,1)"))
     return (docs.join(sums, id_col, "left")

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from salesdeck import schemas
+from salesdeck.functions.json import parse_json
 from salesdeck.functions.columns import conform
 from salesdeck.operators.decode import unwrap_json_string
 from salesdeck.operators.orders import once_per_row
@@ -48,23 +49,24 @@ def capture_order_increment(spark: SparkSession, root: str, after: int = 0) -> D
 
 # Arrival day given to a collection's existing documents when it is first landed.
 SNAPSHOT_AS_OF = _dt.date(2022, 1, 1)
-_RAW_EVENT = StructType([StructField("fullDocument", StringType())])
-_DOC_ID = StructType([StructField("_id", StructType([StructField("$oid", StringType())]))])
+_ID = StructType([StructField("_id", StructType([StructField("$oid", StringType())]))])
+_RAW_EVENT = StructType([StructField("fullDocument", _ID), StructField("documentKey", _ID)])
 
 
 def document_landing(doc_log: DataFrame, as_of: _dt.date = SNAPSHOT_AS_OF) -> DataFrame:
     """Lines to land for each topic: the documents existing before ``as_of``
-    (latest version, as document JSON, arriving on ``as_of``), then every
-    change event from ``as_of`` on, unchanged, on its own arrival day."""
+    (the event with their latest version, arriving on ``as_of``), then every
+    change event from ``as_of`` on, on its own arrival day. Lines stay as they
+    are; documents deleted before ``as_of`` are left out."""
     start = F.lit(as_of).cast("timestamp_ntz")
     events = doc_log.select("topic", "ingest_ts", "line",
-                            F.from_json(unwrap_json_string("line"), _RAW_EVENT)["fullDocument"]
-                            .alias("doc"))
-    before = events.where((F.col("ingest_ts") < start) & F.col("doc").isNotNull())
-    snapshot = (before.withColumn("doc_id", F.from_json("doc", _DOC_ID)["_id"]["$oid"])
-                .groupBy("topic", "doc_id")
-                .agg(F.max_by("doc", F.struct("ingest_ts", "line")).alias("line"))
-                .select("topic", F.lit(as_of).alias("ingest_date"), "line"))
+                            parse_json(unwrap_json_string("line"), _RAW_EVENT).alias("event"))
+    doc_id = F.coalesce("event.documentKey._id.$oid", "event.fullDocument._id.$oid")
+    latest = F.max_by(F.struct("line", F.col("event.fullDocument").isNotNull().alias("exists")),
+                      F.struct("ingest_ts", "line"))
+    snapshot = (events.where((F.col("ingest_ts") < start) & doc_id.isNotNull())
+                .groupBy("topic", doc_id.alias("doc_id")).agg(latest.alias("last")).where("last.exists")
+                .select("topic", F.lit(as_of).alias("ingest_date"), "last.line"))
     changes = (events.where(F.col("ingest_ts") >= start)
                .select("topic", F.to_date("ingest_ts").alias("ingest_date"), "line"))
     return snapshot.unionByName(changes)

@@ -15,6 +15,9 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from salesdeck.functions.json import ANY_LENGTH
+
+
 
 def _exists(spark: SparkSession, path: str) -> bool:
     jvm = spark.sparkContext._jvm
@@ -70,7 +73,8 @@ def land_increment(increment: DataFrame, path: str, marks_path: str, key: str =
 def land_text(df: DataFrame, path: str, partition_by: list[str]) -> None:
     """Write ``line`` text files under ``partition_by`` folders, replacing only
     the partitions present in ``df`` (a re-run lands the same files)."""
-    (df.repartitionByRange(*partition_by)
+    # The line's hash splits a folder that would be too much for one task.
+    (df.repartitionByRange(*partition_by, F.xxhash64("line"))
      .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy(*partition_by).text(path))
 
@@ -79,7 +83,7 @@ def read_lake(spark: SparkSession, root: str, topic: str, schema, fmt: str = "js
               first_day=None, last_day=None) -> DataFrame:
     """Landed records of one topic, ``<root>/<topic>/ingest_date=<day>/``, with
     a declared schema; an optional day range prunes partitions at listing time."""
-    df = spark.read.schema(schema).format(fmt).load(f"{root.rstrip('/')}/{topic}")
+    df = spark.read.schema(schema).format(fmt).options(**(ANY_LENGTH if fmt == "json" else {})).load(f"{root.rstrip('/')}/{topic}")
     if first_day is not None:
         df = df.where(F.col("ingest_date") >= F.lit(first_day))
     if last_day is not None:

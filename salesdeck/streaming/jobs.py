@@ -10,6 +10,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from salesdeck.functions.json import ANY_LENGTH
 from salesdeck.functions.columns import conform
 from salesdeck.plans import inputs
 from salesdeck.session import output_dir
@@ -44,7 +45,7 @@ def land_feed_stream(spark: SparkSession, root: str) -> DataFrame:
     query = sf.start_raw_landing(_feed_stream(spark, root), lake,
                                  sf.stream_checkpoint(spark, "land_feed_stream", lake))
     query.awaitTermination()
-    landed = spark.read.schema("msg_offset bigint, value string, ingest_date date").json(lake)
+    landed = spark.read.schema("msg_offset bigint, value string, ingest_date date").options(**ANY_LENGTH).json(lake)
     return conform(landed, "msg_offset bigint, value string, ingest_date date")
 
 
