@@ -76,10 +76,12 @@ def _unpacked(blocks: Iterable[bytes], kinds: dict[str, str]) -> tuple[Columns,
 
 def _dealt(bucket: np.ndarray, columns: Columns, kinds: dict[str, str]) -> pa.Table:
     """One block for each bucket."""
+    if not len(bucket):
+        return BLOCK.empty_table()
     order = np.argsort(bucket, kind="stable")
     numbers, cuts = np.unique(bucket[order], return_index=True)
     blocks = [_packed({k: v[own] for k, v in columns.items()}, kinds) for own in np.split(order, cuts[1:])]
-    return pa.table([pa.array(numbers, pa.int32()), pa.array(blocks if len(numbers) else [], pa.binary())], schema=BLOCK)
+    return pa.table([pa.array(numbers, pa.int32()), pa.array(blocks, pa.binary())], schema=BLOCK)
 
 
 def _joined(a: np.ndarray, b: np.ndarray) -> np.ndarray:
