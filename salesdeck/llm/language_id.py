@@ -5,7 +5,7 @@ language has several centroids, clustered from labelled texts, and a text gets
 the language of the centroid with the largest cosine. A text farther from that
 centroid than nearly all of its own training texts counts as not recognised.
 
-Fitting takes at most ``per_language`` labelled texts of each language, chosen
+Fitting takes at most ``per_language`` distinct texts of each language, chosen
 by a hash of the text; only their vectors, of fixed size, reach the driver.
 
 Defined results: a null text or one without a letter is ``und`` with score 0;
@@ -20,9 +20,11 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from salesdeck.llm.sampling import distinct_texts
+
 GRAM_BITS = 13
 GRAM_LENGTHS = (1, 2, 3)
 CHUNK = 1_000_000  # characters counted at once; longer texts add up their chunks
@@ -88,10 +90,9 @@ def fit_languages(labelled: DataFrame, text: str = "text", lang: str = "lang", p
                   centroids: int = 4, rejected: float = 0.01) -> LanguageModel:
     """Learn from ``labelled``. ``rejected`` is the share of training texts that
     may lie out of their centroid's reach."""
-    pick = Window.partitionBy("lang").orderBy(F.xxhash64("text"), "text")
-    rows = (labelled.select(F.col(f"`{text}`").alias("text"), F.col(f"`{lang}`").alias("lang"))
-            .where(F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}"))
-            .withColumn("no", F.row_number().over(pick)).where(F.col("no") <= per_language))
+    known = (labelled.select(F.col(f"`{text}`").alias("text"), F.col(f"`{lang}`").alias("lang"))
+             .where(F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}")))
+    rows = distinct_texts(known, "lang", per_language)
 
     def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

@@ -10,7 +10,7 @@ windows that look worst and fitting the network to them. Word and n-gram
 weights for a training text come from the other half of the texts; otherwise
 the network would trust words that a single text made look toxic.
 
-Fitting takes at most ``per_class`` texts of each label, none longer than
+Fitting takes at most ``per_class`` distinct texts of each label, none longer than
 ``longest`` characters, chosen by a hash of the text.
 
 Defined results: a text without words, null included, scores 0. Rows without a
@@ -24,9 +24,10 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from salesdeck.llm.sampling import distinct_texts
 from salesdeck.llm.wordhash import Words, slices
 
 WORD_BYTES = np.array([b >= 128 or chr(b).isalnum() for b in range(256)])
@@ -258,11 +259,9 @@ def train(texts: list[str], toxic: np.ndarray, rounds: int = 3, epochs: int = 6)
 def fit_toxicity(labelled: DataFrame, text: str = "text", toxic: str = "toxic", per_class: int = 1500,
                  longest: int = 20_000) -> ToxicityModel:
     """Learn from the columns ``text`` and ``toxic`` (0 or 1) of ``labelled``."""
-    pick = Window.partitionBy("toxic").orderBy(F.xxhash64("text"), "text")
-    rows = (labelled.select(F.col(f"`{text}`").alias("text"), F.col(f"`{toxic}`").cast("int").alias("toxic"))
-            .where(F.col("toxic").isin(0, 1) & (F.length("text") <= longest))
-            .withColumn("no", F.row_number().over(pick)).where(F.col("no") <= per_class))
-    sample = sorted(rows.select("text", "toxic").collect())
+    known = (labelled.select(F.col(f"`{text}`").alias("text"), F.col(f"`{toxic}`").cast("int").alias("toxic"))
+             .where(F.col("toxic").isin(0, 1) & (F.length("text") <= longest)))
+    sample = sorted(distinct_texts(known, "toxic", per_class).collect())
     return train([r["text"] for r in sample], np.array([r["toxic"] for r in sample], np.int64))
 
 
