@@ -4,8 +4,9 @@ Each document gets an expected number of copies, its rate. Among all rates
 that give every source its target words, and as many documents in proportion,
 entropy balancing picks those closest to leaving the corpus as it is. They
 have the form exp(a + b * length) with two numbers for each source, which
-Newton's method finds on the convex dual. A step needs only sums over the
-documents, so Spark computes it for all sources at once.
+Newton's method finds on the convex dual. The dual has a part for each source,
+and a step needs only how many documents there are of each length: Spark counts
+them once and then takes the steps of all sources side by side.
 
 Rates become whole copies from the longest documents to the shortest, each
 length making up for what rounding the longer ones left over, so a source ends
@@ -17,7 +18,7 @@ words and stays once, as it costs nothing. Reruns give the same copies.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -59,31 +60,38 @@ def source_targets(sizes: DataFrame, weights: Sequence[int] = (1, 2, 3), ceiling
                            F.coalesce(F.least("cap", F.col("level") * F.col("weight")), "cap").alias("target"))
 
 
-def _balanced(lengths: DataFrame) -> DataFrame:
-    """``source_no``, ``a`` and ``b`` of each source's rates exp(a + b * x).
+def _with(value: Column, then: Callable[[Column], Column]) -> Column:
+    """``then`` of a value that is computed once."""
+    return F.transform(F.array(value), then)[0]
 
-    ``lengths`` has ``n`` documents for each source and centred length ``x``,
-    with ``ratio``, the share of its words and documents that a source gives.
+
+def _rates(classes: Column, documents: Column, ratio: Column) -> Column:
+    """``a`` and ``b`` of a source's rates exp(a + b * x), by Newton's method.
+
+    ``classes`` has the number ``n`` of documents of each centred length ``x``;
+    ``ratio`` is the share of its words and documents that the source gives.
     """
-    state = lengths.groupBy("source_no").agg(F.lit(0.0).alias("a"), F.lit(0.0).alias("b"))
-    w = F.col("n") * F.exp(F.col("a") + F.col("b") * F.col("x"))
-    for _ in range(MAX_STEPS):
-        sums = lengths.join(state, "source_no").groupBy("source_no", "a", "b").agg(
-            F.sum(w).alias("h0"), F.sum(w * F.col("x")).alias("h1"), F.sum(w * F.col("x") * F.col("x")).alias("h2"),
-            (F.sum(w) - F.sum(F.col("n") * F.col("ratio"))).alias("g0"),
-            (F.sum(w * F.col("x")) - F.sum(F.col("n") * F.col("x") * F.col("ratio"))).alias("g1"))
-        det = F.col("h0") * F.col("h2") - F.col("h1") * F.col("h1")
-        flat = det <= F.lit(1e-12) * F.col("h0") * F.col("h0")  # all documents are of one length
-        step_a = F.when(flat, F.col("g0") / F.col("h0")).otherwise(
-            (F.col("h2") * F.col("g0") - F.col("h1") * F.col("g1")) / det)
-        step_b = F.when(flat, F.lit(0.0)).otherwise((F.col("h0") * F.col("g1") - F.col("h1") * F.col("g0")) / det)
-        state = stored(sums.select("source_no", (F.col("a") - step_a).alias("a"), (F.col("b") - step_b).alias("b"),
-                                   (F.abs("g0") + F.abs("g1")).alias("off"), F.col("h0").alias("scale")))
-        worst = state.agg(F.max(F.col("off") / F.col("scale"))).first()[0]
-        state = state.select("source_no", "a", "b")
-        if worst is None or worst < TOLERANCE:
-            break
-    return state
+    def sums(at: Column) -> Column:
+        def add(total: Column, c: Column) -> Column:
+            return _with(c["n"] * F.exp(at["a"] + at["b"] * c["x"]), lambda w: F.struct(
+                (total["h0"] + w).alias("h0"), (total["h1"] + w * c["x"]).alias("h1"),
+                (total["h2"] + w * c["x"] * c["x"]).alias("h2")))
+
+        return F.aggregate(classes, F.struct(*[F.lit(0.0).alias(h) for h in ("h0", "h1", "h2")]), add)
+
+    def step(at: Column, s: Column) -> Column:
+        h0, h1, h2 = s["h0"], s["h1"], s["h2"]
+        off = h0 - documents * ratio  # centred lengths add up to 0, so h1 is off by itself
+        det = h0 * h2 - h1 * h1
+        flat = det <= F.lit(1e-12) * h0 * h0  # all documents are of one length
+        return F.struct(
+            (at["a"] - F.when(flat, off / h0).otherwise((h2 * off - h1 * h1) / det)).alias("a"),
+            (at["b"] - F.when(flat, F.lit(0.0)).otherwise((h0 * h1 - h1 * off) / det)).alias("b"),
+            ((F.abs(off) + F.abs(h1)) / h0).alias("off"))
+
+    start = F.struct(F.lit(0.0).alias("a"), F.lit(0.0).alias("b"), F.lit(1.0).alias("off"))
+    return F.aggregate(F.sequence(F.lit(1), F.lit(MAX_STEPS)), start, lambda at, _: F.when(
+        at["off"] < TOLERANCE, at).otherwise(_with(sums(at), lambda s: step(at, s))))
 
 
 def _whole_copies(classes: Column, most: int) -> Column:
@@ -116,14 +124,17 @@ def mix_sources(docs: DataFrame, weights: Sequence[int] = (1, 2, 3), most: int =
     parts = stored(numbered.groupBy("source_no", "size", "part").agg(F.count("*").alias("n")))
     per_source = targets.where("source_size > 0").select(
         "source_no", (F.col("target") / F.col("source_size")).alias("ratio"))
-    lengths = parts.where("size > 0").groupBy("source_no", "size").agg(F.sum("n").alias("n")).join(
-        per_source, "source_no")
-    means = lengths.groupBy("source_no").agg((F.sum(F.col("n") * F.col("size")) / F.sum("n")).alias("mean"))
-    lengths = stored(lengths.join(means, "source_no").withColumn("x", F.col("size") / F.col("mean") - 1).drop("mean"))
-    rate = F.least(F.lit(float(most)), F.exp(F.col("a") + F.col("b") * F.col("x")))
     # A source has one row for each distinct length, few beside its documents.
-    classes = lengths.join(_balanced(lengths), "source_no").groupBy("source_no").agg(
-        F.sort_array(F.collect_list(F.struct("size", "n", rate.alias("rate"))), asc=False).alias("classes"))
+    lengths = parts.where("size > 0").groupBy("source_no", "size").agg(F.sum("n").alias("n"))
+    sources = lengths.groupBy("source_no").agg(
+        F.sum("n").alias("documents"), (F.sum(F.col("n") * F.col("size")) / F.sum("n")).alias("mean"),
+        F.sort_array(F.collect_list(F.struct("size", "n")), asc=False).alias("classes")).join(per_source, "source_no")
+    centred = sources.withColumn("classes", F.transform(
+        "classes", lambda c: c.withField("x", c["size"] / F.col("mean") - 1)))
+    classes = centred.select("source_no", _with(
+        _rates(F.col("classes"), F.col("documents"), F.col("ratio")), lambda at: F.transform("classes", lambda c: F.struct(
+            c["size"].alias("size"), c["n"].alias("n"),
+            F.least(F.lit(float(most)), F.exp(at["a"] + at["b"] * c["x"])).alias("rate")))).alias("classes"))
     copies = classes.select("source_no", F.inline(_whole_copies(F.col("classes"), most)))
     # Documents of one length share its copies evenly; the first of them by a
     # fixed shuffle take the remainder, counted part by part.
