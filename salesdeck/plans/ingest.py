@@ -43,7 +43,7 @@ def capture_order_increment(spark: SparkSession, root: str, after: int = 0) -> D
     mark = lake.committed_mark(spark, marks)
     increment = capture_increment(inputs.table(spark, root, "order_lines"), mark)
     lake.land_increment(increment, path, marks)
-    landed = lake.read_landed(spark, path, marks).where(F.col("row_id") > F.lit(after))
+    landed = lake.read_landed(spark, path, marks, CAPTURED_LINES).where(F.col("row_id") > F.lit(after))
     return conform(landed, CAPTURED_LINES)
 
 

@@ -228,12 +228,13 @@ def ecommerce_review_marts(spark: SparkSession, root: str) -> DataFrame:
     """Rebuild database ``ecommerce_reviews`` and report the rows written.
 
     Review history is written sorted by product name within files rather
-    than one directory per name, which would explode the file count.
+    than one directory per name, which would explode the file count. Review ids
+    split a product with very many reviews over several files.
     """
     db = "ecommerce_reviews"
     write_mart(product_aggregates(spark, root), db, "product_aggregates",
                partition_by=["category", "sub_category"])
-    write_mart(review_history(spark, root).repartitionByRange("product_name"), db,
+    write_mart(review_history(spark, root).repartitionByRange("product_name", "review_id"), db,
                "review_history", sort_within=["product_name"])
     return row_counts(spark, db, ["product_aggregates", "review_history"])
 

@@ -66,22 +66,16 @@ def price_order_lines(spark: SparkSession, root: str) -> DataFrame:
 
 
 def order_line_validation(spark: SparkSession, root: str) -> DataFrame:
-    """Check every landed line; write passing lines to the clean table and the
-    rest, with the first failed rule, to quarantine."""
+    """Check every landed line and write all in one pass: passing lines under
+    ``outcome=clean``, the rest, with the first failed rule, under
+    ``outcome=quarantine``."""
     lines = inputs.order_lines(spark, root)
     heads = inputs.orders(spark, root)
     checked = mdl.validate_lines(lines, heads.select("order_id"),
                                  inputs.products(spark, root).select("row_id"),
                                  inputs.locations(spark, root).select("row_id"))
-    base = f"{output_dir(spark, 'lake')}/{source_id(root)}"
-    # Checked once, then split into the two tables.
-    checked = checked.persist()
-    checked.where(F.col("status") == "ok").drop("status") \
-        .write.mode("overwrite").parquet(f"{base}/order_lines_clean")
-    checked.where(F.col("status") != "ok") \
-        .write.mode("overwrite").parquet(f"{base}/order_lines_quarantine")
-    checked.unpersist()
-    clean = spark.read.parquet(f"{base}/order_lines_clean").select(
-        "row_id", "order_id", F.lit("ok").alias("status"))
-    held = spark.read.parquet(f"{base}/order_lines_quarantine").select("row_id", "order_id", "status")
-    return conform(clean.unionByName(held), "row_id bigint, order_id string, status string")
+    path = f"{output_dir(spark, 'lake')}/{source_id(root)}/order_lines_checked"
+    outcome = F.when(F.col("status") == "ok", "clean").otherwise("quarantine")
+    checked.withColumn("outcome", outcome).write.mode("overwrite").partitionBy("outcome").parquet(path)
+    written = spark.read.schema(checked.schema).parquet(path)
+    return conform(written, "row_id bigint, order_id string, status string")

@@ -11,8 +11,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark import StorageLevel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from salesdeck.functions.json import ANY_LENGTH
@@ -34,10 +33,10 @@ def committed_mark(spark: SparkSession, marks_path: str) -> int:
     return int(row["m"]) if row and row["m"] is not None else 0
 
 
-def read_landed(spark: SparkSession, path: str, marks_path: str) -> DataFrame:
-    """Rows of committed runs only (the run tag is dropped)."""
+def read_landed(spark: SparkSession, path: str, marks_path: str, schema: str) -> DataFrame:
+    """Rows of committed runs only (the run tag is dropped); none before the first."""
     if not _exists(spark, marks_path):
-        return spark.read.parquet(path).limit(0).drop("capture_run")
+        return spark.createDataFrame([], schema)
     runs = spark.read.parquet(marks_path).select("capture_run")
     return spark.read.parquet(path).join(runs, "capture_run", "left_semi").drop("capture_run")
 
@@ -47,21 +46,19 @@ def land_increment(increment: DataFrame, path: str, marks_path: str, key: str =
     """Append ``increment`` under ``path`` partitioned by ``partition_by``,
     then record the run's mark (its greatest ``key``). Returns the new mark.
 
-    The increment is persisted while it is written, so the mark is taken from
-    exactly the rows appended without rescanning the source or the lake.
+    The mark is observed on the rows as they are written, so it takes no second
+    scan of the source or the lake.
     """
     spark = increment.sparkSession
     run = uuid.uuid4().hex
-    rows = increment.withColumn("capture_run", F.lit(run)).persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        # Range-partitioning on (day, id) gives each task a contiguous slice: a
-        # small day lands as one file, a large day splits across tasks, and no
-        # task opens a writer per day.
-        (rows.repartitionByRange(partition_by, key)
-         .write.mode("append").partitionBy(partition_by).parquet(path))
-        written = rows.agg(F.max(key).alias("m")).first()["m"]
-    finally:
-        rows.unpersist()
+    seen = Observation()
+    # Range-partitioning on (day, id) gives each task a contiguous slice: a
+    # small day lands as one file, a large day splits across tasks, and no
+    # task opens a writer per day.
+    (increment.withColumn("capture_run", F.lit(run)).repartitionByRange(partition_by, key)
+     .observe(seen, F.max(key).alias("mark"))
+     .write.mode("append").partitionBy(partition_by).parquet(path))
+    written = seen.get.get("mark")
     if written is None:
         return committed_mark(spark, marks_path)
     (spark.createDataFrame([(run, int(written))], "capture_run string, mark bigint")

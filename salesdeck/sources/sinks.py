@@ -36,7 +36,9 @@ def write_mart(df: DataFrame, database: str, table: str,
                location: str | None = None) -> DataFrame:
     """Replace a warehouse table in ``database`` (created when absent).
 
-    Dynamic partitioning by ``partition_by``; ``sort_within`` orders rows
+    Dynamic partitioning by ``partition_by``: rows are first gathered by these
+    columns, so that not every task writes to every folder, and adaptive
+    execution splits the large ones. ``sort_within`` orders rows
     inside each written file (a cheap per-partition sort, no global sort).
     The table is external, at ``location`` or under the ``warehouse`` output
     folder, so a rerun in a fresh session replaces it in place.
@@ -44,7 +46,7 @@ def write_mart(df: DataFrame, database: str, table: str,
     spark = df.sparkSession
     spark.sql(f"CREATE DATABASE IF NOT EXISTS {database}")
     target = location or f"{output_dir(spark, 'warehouse')}/{database}.db/{table}"
-    out = df
+    out = df.hint("rebalance", *partition_by) if partition_by else df
     if sort_within:
         out = out.sortWithinPartitions(*sort_within)
     writer = out.write.mode("overwrite").format("parquet").option("path", target)
