@@ -59,6 +59,27 @@ def match_score(product: str | Column, listing: str | Column) -> Column:
     return F.when(p.isNull() | l_.isNull(), F.lit(None).cast("double")).otherwise(score)
 
 
+def bare_name(name: str | Column) -> Column:
+    """A product name without case, punctuation and extra white space."""
+    words = F.regexp_replace(F.lower(keep_ascii_words(name)), r"(?U)\s+", " ")
+    return F.btrim(words)
+
+
+def link_names(names: DataFrame, products: DataFrame) -> DataFrame:
+    """Each row of ``names`` (column ``product``) with the ``row_id`` of every
+    catalogue product that it names, and how they ``match``: ``exact``,
+    ``cleaned`` (equal :func:`bare_name`) or ``none``, with a null id."""
+    def key(name: str) -> Column:
+        # Names with no letter or digit can only match as they are; "=" keeps them apart.
+        return F.when(bare_name(name) != "", bare_name(name)).otherwise(F.concat(F.lit("="), F.col(name)))
+
+    catalogue = products.select(key("product_name").alias("key"), "row_id", "product_name")
+    joined = names.withColumn("key", key("product")).join(catalogue, "key", "left")
+    match = (F.when(F.col("row_id").isNull(), "none")
+             .when(F.col("product") == F.col("product_name"), "exact").otherwise("cleaned"))
+    return joined.withColumn("match", match).drop("key", "product_name")
+
+
 def clean_descriptions(pages: DataFrame, body_col: str = "body") -> DataFrame:
     """Plain text of description pages: tags become spaces, Unicode NFKD,
     runs of white space squeezed to one space, trimmed."""

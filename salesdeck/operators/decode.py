@@ -79,6 +79,23 @@ def decode_tweets(doc_log: DataFrame) -> DataFrame:
     return latest_version(flat, TWEET_FIELDS)
 
 
+def current_reviews(events: DataFrame) -> DataFrame:
+    """The review collection after all change events (``event_no``, ``line``).
+
+    The event with the greatest number decides for each document id: its full
+    document is the review, and without one the review is deleted. Lines that do
+    not parse or name no document are ignored.
+    """
+    event = parse_json(unwrap_json_string("line"), schemas.change_event(schemas.REVIEW_DOCUMENT))
+    latest = (events.select("event_no", event.alias("e"))
+              .where(F.col("e.documentKey._id.$oid").isNotNull())
+              .groupBy(F.col("e.documentKey._id.$oid").alias("doc_id"))
+              .agg(F.max_by("e.fullDocument", "event_no").alias("doc")))
+    return latest.where(F.col("doc").isNotNull()).select(
+        "doc_id", *[F.col(f"doc.{f}").alias(f) for f in REVIEW_FIELDS if f != "review_date"],
+        epoch_millis_date(F.col("doc.review_date.$date")).alias("review_date"))
+
+
 def _number(text: Column, dtype: str) -> Column:
     """Parse map text as a number; other text (nan, empty, ``10d``) is null."""
     plain = F.btrim(text)

@@ -70,6 +70,25 @@ def trend_models(series: DataFrame, targets=TARGETS) -> DataFrame:
     return coef.select(stacked.alias("m")).select("m.*")
 
 
+def backtest(series: DataFrame, days: int = 365, targets=TARGETS) -> DataFrame:
+    """Errors of each trend on the last ``days`` days, fitted on the days before.
+
+    Predictions are neither rounded nor truncated. A series of ``days`` days or
+    fewer gives no rows.
+    """
+    last_train = series.select(F.max("day_index")).scalar() - F.lit(days)
+    actual = F.array(*[F.struct(F.lit(t).alias("target"), F.col(t).cast("double").alias("actual"))
+                       for t in targets])
+    test = (series.where((F.col("day_index") > last_train) & (last_train >= 0))
+            .select("day_index", (last_train + 1).cast("bigint").alias("train_days"), F.inline(actual)))
+    models = trend_models(series.where(F.col("day_index") <= last_train), targets)
+    error = F.col("intercept") + F.col("slope") * F.col("day_index") - F.col("actual")
+    return (test.join(models, "target").withColumn("error", error).groupBy("target", "train_days")
+            .agg(F.count("*").alias("test_days"), F.avg("error").alias("mean_error"),
+                 F.avg(F.abs("error")).alias("mean_abs_error"),
+                 F.sqrt(F.avg(F.col("error") * F.col("error"))).alias("root_mean_sq_error")))
+
+
 def predict_horizon(series: DataFrame, days: int = 365, targets=TARGETS) -> DataFrame:
     """The ``days`` days after the last date with each trend's prediction.
 

@@ -6,6 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from salesdeck.functions.columns import conform
+from salesdeck.operators.baskets import bought_together
+from salesdeck.operators.correlation import correlations
 from salesdeck.plans import inputs, marts
 
 TOP = 10
@@ -21,6 +23,11 @@ _REPUTATION = ("total_profit decimal(28,4), total_sales decimal(28,4), avg_ratin
                "avg_sentiment double")
 SALES_VS_REPUTATION = f"p_row_id bigint, {_REPUTATION}"
 YEARLY_SALES_VS_REPUTATION = f"year int, {_REPUTATION}"
+REPUTATION_CORRELATION = ("hypothesis int, measure_a string, measure_b string, products bigint, "
+                          "correlation double")
+PRODUCTS_BOUGHT_TOGETHER = ("product_a bigint, product_b bigint, orders_together bigint, "
+                            "orders_a bigint, orders_b bigint, support double, "
+                            "confidence_a_b double, confidence_b_a double, lift double")
 
 
 def _top(df: DataFrame, order, k: int = TOP) -> DataFrame:
@@ -41,16 +48,21 @@ def top_rated_products(spark: SparkSession, root: str) -> DataFrame:
                    TOP_RATED_PRODUCTS)
 
 
-def sentiment_vs_rating(spark: SparkSession, root: str) -> DataFrame:
-    """Per name with tweets and relevant reviews: tweet sentiment against review
-    rating and sentiment; the ten with the highest tweet sentiment."""
+def _tweets_and_reviews(spark: SparkSession, root: str) -> DataFrame:
+    """Mean tweet and review measures of each name with tweets and relevant reviews."""
     tweets = (marts.tweet_sentiment_rows(inputs.scored_tweets(spark, root))
               .groupBy(F.col("t_product_name").alias("product_name"))
-              .agg(F.avg("tweet_sentiment_score").alias("t")))
+              .agg(F.avg("tweet_sentiment_score").alias("tweet_score")))
     rs = (marts.review_sentiment_rows(inputs.scored_reviews(spark, root))
           .withColumnRenamed("a_product_name", "product_name"))
-    joined = tweets.join(rs, "product_name", "inner").select(
-        "product_name", F.round("t", 3).alias("tweet_score"),
+    return tweets.join(rs, "product_name", "inner")
+
+
+def sentiment_vs_rating(spark: SparkSession, root: str) -> DataFrame:
+    """Per name with tweets and relevant reviews: tweet sentiment against review
+    rating and sentiment; the ten with the highest tweet sentiment."""
+    joined = _tweets_and_reviews(spark, root).select(
+        "product_name", F.round("tweet_score", 3).alias("tweet_score"),
         F.round("amazon_rating_avg", 2).alias("amazon_rating"),
         F.round("amazon_sentiment_score", 2).alias("review_sentiment"))
     return conform(_top(joined, [F.desc_nulls_last("tweet_score"), F.asc("product_name")]),
@@ -114,3 +126,19 @@ def yearly_sales_vs_reputation(spark: SparkSession, root: str) -> DataFrame:
                 _weighted_mean("tweet_sentiment_score").alias("avg_sentiment")))
     return conform(out, YEARLY_SALES_VS_REPUTATION)
 
+
+def reputation_correlation(spark: SparkSession, root: str) -> DataFrame:
+    """How reputation and sales go together over products: tweet sentiment with
+    review ratings (hypothesis 2), sales and profit with both (hypothesis 5)."""
+    opinions = correlations(_tweets_and_reviews(spark, root), [
+        ("tweet_score", "amazon_rating_avg"), ("tweet_score", "amazon_sentiment_score")])
+    sales = correlations(sales_vs_reputation(spark, root), [
+        (a, b) for a in ("total_sales", "total_profit") for b in ("avg_rating", "avg_sentiment")])
+    both = opinions.withColumn("hypothesis", F.lit(2)).unionByName(sales.withColumn("hypothesis", F.lit(5)))
+    return conform(both.withColumnRenamed("n", "products"), REPUTATION_CORRELATION)
+
+
+def products_bought_together(spark: SparkSession, root: str) -> DataFrame:
+    """Pairs of products bought in the same order, how often, and how much more
+    often than chance."""
+    return conform(bought_together(inputs.order_lines(spark, root)), PRODUCTS_BOUGHT_TOGETHER)

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from salesdeck.operators.orders import complete_rows, decode_orders, once_per_row
 from salesdeck.session import ensure_utc
+from salesdeck.sources.feed import read_feed
 from salesdeck.sources.tables import read_table
 
 
@@ -44,6 +45,12 @@ def sold_lines(spark: SparkSession, root: str, *order_cols: str, complete: bool
     return lines.join(heads.select("order_id", *cols), "order_id", "inner")
 
 
+def feed(spark: SparkSession, root: str) -> DataFrame:
+    """Every message of the order topic, from its first to its last offset."""
+    ensure_utc(spark)
+    return read_feed(spark, f"{root.rstrip('/')}/order_feed.parquet")
+
+
 def products(spark: SparkSession, root: str) -> DataFrame:
     return table(spark, root, "products")
 

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from salesdeck.functions.columns import conform
 from salesdeck.operators import modeling as mdl
+from salesdeck.operators.decode import explode_feed
 from salesdeck.plans import inputs
 from salesdeck.session import output_dir
 from salesdeck.sources.feed import source_id
@@ -79,3 +80,23 @@ def order_line_validation(spark: SparkSession, root: str) -> DataFrame:
     checked.withColumn("outcome", outcome).write.mode("overwrite").partitionBy("outcome").parquet(path)
     written = spark.read.schema(checked.schema).parquet(path)
     return conform(written, "row_id bigint, order_id string, status string")
+
+
+def audit_feed_orders(spark: SparkSession, root: str) -> DataFrame:
+    """Replay the order topic and tell for each order whether the history holds
+    the same lines (``equal``), others (``different``) or none (``missing``).
+    Messages of equal text are redeliveries and count once."""
+    def per_order(lines: DataFrame, side: str) -> DataFrame:
+        return lines.where(F.col("order_id").isNotNull()).groupBy("order_id").agg(
+            F.count("*").alias(f"{side}_lines"), F.sum("quantity").alias(f"{side}_quantity"),
+            F.sum("sales").alias(f"{side}_sales"))
+
+    fed = per_order(explode_feed(inputs.feed(spark, root).select("value").distinct()), "feed")
+    joined = fed.join(per_order(inputs.order_lines(spark, root), "history"), "order_id", "left")
+    agree = [F.col(f"feed_{c}").eqNullSafe(F.col(f"history_{c}")) for c in ("lines", "quantity", "sales")]
+    status = (F.when(F.col("history_lines").isNull(), "missing")
+              .when(agree[0] & agree[1] & agree[2], "equal").otherwise("different"))
+    out = joined.withColumn("status", status).fillna(0, ["history_lines"])
+    return conform(out, "order_id string, feed_lines bigint, feed_quantity bigint, "
+                        "feed_sales decimal(28,4), history_lines bigint, history_quantity bigint, "
+                        "history_sales decimal(28,4), status string")

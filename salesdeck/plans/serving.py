@@ -36,6 +36,8 @@ DAILY_METRICS = ("order_date date, num_customers bigint, overall_sales decimal(2
 FILLED_DAILY_METRICS = ("order_date date, day_index int, num_customers bigint, "
                         "overall_sales decimal(28,4), overall_profit decimal(28,4)")
 TREND_MODELS = "target string, slope double, intercept double"
+FORECAST_BACKTEST = ("target string, train_days bigint, test_days bigint, mean_error double, "
+                     "mean_abs_error double, root_mean_sq_error double")
 
 
 def branch_sales_table(spark: SparkSession, root: str) -> DataFrame:
@@ -163,7 +165,7 @@ def timely_orders_table(spark: SparkSession, root: str) -> DataFrame:
                                   F.col("product_name").alias("product"),
                                   "category", "sub_category"), "product_bought", "inner"))
     history = with_calendar(history).select(*TIMELY_COLUMNS)
-    feed = order_lines_of(inputs.table(spark, root, "order_feed"), prods).select(*TIMELY_COLUMNS)
+    feed = order_lines_of(inputs.feed(spark, root), prods).select(*TIMELY_COLUMNS)
     return conform(history.unionByName(feed).distinct(), TIMELY_ORDERS)
 
 
@@ -212,6 +214,12 @@ def trend_models(spark: SparkSession, root: str) -> DataFrame:
     return conform(fc.trend_models(filled_daily_metrics(spark, root)), TREND_MODELS)
 
 
+def forecast_backtest(spark: SparkSession, root: str, days: int = 365) -> DataFrame:
+    """How far each trend, fitted without the last ``days`` days, misses them.
+    A series of ``days`` days or fewer gives no rows."""
+    return conform(fc.backtest(filled_daily_metrics(spark, root), days), FORECAST_BACKTEST)
+
+
 def future_sales_table(spark: SparkSession, root: str, days: int = 365) -> DataFrame:
     """Daily predictions for the ``days`` days after the last order day."""
     preds = fc.predict_horizon(filled_daily_metrics(spark, root), days)

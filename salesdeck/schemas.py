@@ -41,6 +41,10 @@ ORDER_FEED = _struct(
 
 DOC_LOG = _struct(("topic", StringType()), ("ingest_ts", TimestampNTZType()), ("line", StringType()))
 
+DOC_CHANGES = _struct(
+    ("event_no", LongType()), ("topic", StringType()), ("ingest_ts", TimestampNTZType()),
+    ("line", StringType()))
+
 LEXICON_LINES = _struct(("line", StringType()))
 
 SALES_EXTRACT = _struct(
@@ -70,7 +74,7 @@ WEB_PAGES = _struct(
 TABLES = {
     "products": PRODUCTS, "locations": LOCATIONS, "customers": CUSTOMERS,
     "order_headers": ORDER_HEADERS, "order_lines": ORDER_LINES, "order_feed": ORDER_FEED,
-    "doc_log": DOC_LOG, "lexicon_lines": LEXICON_LINES, "sales_extract": SALES_EXTRACT,
+    "doc_log": DOC_LOG, "doc_changes": DOC_CHANGES, "lexicon_lines": LEXICON_LINES, "sales_extract": SALES_EXTRACT,
     "scraped_reviews": SCRAPED_REVIEWS, "post_cards": POST_CARDS, "web_pages": WEB_PAGES,
 }
 
@@ -99,4 +103,5 @@ TWEET_DOCUMENT = _struct(
 
 def change_event(document: StructType) -> StructType:
     """A change-stream event around one document; deletes carry no fullDocument."""
-    return _struct(("operationType", StringType()), ("fullDocument", document))
+    return _struct(("operationType", StringType()), ("documentKey", _struct(("_id", _OID))),
+                   ("fullDocument", document))

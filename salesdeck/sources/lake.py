@@ -17,7 +17,6 @@ from pyspark.sql import functions as F
 from salesdeck.functions.json import ANY_LENGTH
 
 
-
 def _exists(spark: SparkSession, path: str) -> bool:
     jvm = spark.sparkContext._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(path)
@@ -76,11 +75,20 @@ def land_text(df: DataFrame, path: str, partition_by: list[str]) -> None:
      .partitionBy(*partition_by).text(path))
 
 
+def land_records(df: DataFrame, root: str, topic: str, key: str) -> None:
+    """Append rows as JSON lines to ``<root>/<topic>/ingest_date=<day>/``.
+
+    Ranges of (day, key) give a small day one file and split a large day."""
+    (df.repartitionByRange("ingest_date", key)
+     .write.mode("append").partitionBy("ingest_date").json(f"{root.rstrip('/')}/{topic}"))
+
+
 def read_lake(spark: SparkSession, root: str, topic: str, schema, fmt: str = "json",
               first_day=None, last_day=None) -> DataFrame:
     """Landed records of one topic, ``<root>/<topic>/ingest_date=<day>/``, with
     a declared schema; an optional day range prunes partitions at listing time."""
-    df = spark.read.schema(schema).format(fmt).options(**(ANY_LENGTH if fmt == "json" else {})).load(f"{root.rstrip('/')}/{topic}")
+    options = ANY_LENGTH if fmt == "json" else {}
+    df = spark.read.schema(schema).format(fmt).options(**options).load(f"{root.rstrip('/')}/{topic}")
     if first_day is not None:
         df = df.where(F.col("ingest_date") >= F.lit(first_day))
     if last_day is not None:

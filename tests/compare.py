@@ -12,7 +12,7 @@ import duckdb
 from tests.conftest import tables_dir
 
 TABLES = ["products", "locations", "customers", "order_headers", "order_lines", "order_feed",
-          "doc_log", "lexicon_lines", "sales_extract", "scraped_reviews", "post_cards", "web_pages"]
+          "doc_log", "doc_changes", "lexicon_lines", "sales_extract", "scraped_reviews", "post_cards", "web_pages"]
 
 
 def duckdb_rows(sql: str, scale: str = "sf0.01", root: str | None = None) -> tuple[list[str], list[tuple]]:
