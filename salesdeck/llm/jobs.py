@@ -79,8 +79,7 @@ def document_lines(spark: SparkSession, root: str) -> DataFrame:
 
 def toxicity_model(docs: DataFrame, labels: DataFrame) -> ToxicityModel:
     """Learned from the labelled documents outside the fold kept for testing."""
-    known = labels.where(_fold("doc_id", 4) != 2).select(F.col("doc_id").alias("_id"), "toxic")
-    return fit_toxicity(docs.join(known, F.col("doc_id") == F.col("_id")).select("text", known["toxic"]))
+    return fit_toxicity(docs, labels.where(_fold("doc_id", 4) != 2))
 
 
 def document_toxicity(spark: SparkSession, root: str) -> DataFrame:

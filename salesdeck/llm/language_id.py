@@ -23,7 +23,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from salesdeck.llm.sampling import distinct_texts
+from salesdeck.llm.sampling import distinct_texts, text_hash
 
 GRAM_BITS = 13
 GRAM_LENGTHS = (1, 2, 3)
@@ -92,7 +92,7 @@ def fit_languages(labelled: DataFrame, text: str = "text", lang: str = "lang", p
     may lie out of their centroid's reach."""
     known = (labelled.select(F.col(f"`{text}`").alias("text"), F.col(f"`{lang}`").alias("lang"))
              .where(F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}")))
-    rows = distinct_texts(known, "lang", per_language)
+    rows = distinct_texts(known.select("lang", text_hash().alias("hash")), known, "lang", per_language)
 
     def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

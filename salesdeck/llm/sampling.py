@@ -2,21 +2,26 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
-def distinct_texts(labelled: DataFrame, label: str, most: int) -> DataFrame:
+def text_hash(text: str = "text") -> Column:
+    return F.xxhash64(F.col(f"`{text}`"))
+
+
+def distinct_texts(labels: DataFrame, texts: DataFrame, label: str, most: int) -> DataFrame:
     """``text`` and ``label`` of at most ``most`` distinct texts of each label,
     those with the smallest hashes.
 
-    A text counts once however often it is repeated, so copies cannot fill the
-    sample. Only hashes are compared; the texts of the chosen ones then follow.
+    ``labels`` holds ``label`` and ``hash`` (:func:`text_hash`), ``texts`` the
+    column ``text``. A text counts once however often it is repeated, so copies
+    cannot fill the sample. Only hashes are shuffled and compared; then a scan
+    picks the chosen texts.
     """
-    hashed = labelled.select("text", label, F.xxhash64("text").alias("hash"))
     smallest = Window.partitionBy(label).orderBy("hash")
-    chosen = (hashed.select(label, "hash").distinct().withColumn("place", F.row_number().over(smallest))
+    chosen = (labels.select(label, "hash").distinct().withColumn("place", F.row_number().over(smallest))
               .where(F.col("place") <= most).drop("place"))
     # At most ``most`` short rows for each label, whatever the size of the corpus.
-    return (hashed.join(F.broadcast(chosen), [label, "hash"], "left_semi")
+    return (texts.select("text", text_hash().alias("hash")).join(F.broadcast(chosen), "hash")
             .groupBy(label, "hash").agg(F.min("text").alias("text")).select("text", label))

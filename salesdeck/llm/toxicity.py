@@ -27,7 +27,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from salesdeck.llm.sampling import distinct_texts
+from salesdeck.llm.sampling import distinct_texts, text_hash
 from salesdeck.llm.wordhash import Words, slices
 
 WORD_BYTES = np.array([b >= 128 or chr(b).isalnum() for b in range(256)])
@@ -256,12 +256,18 @@ def train(texts: list[str], toxic: np.ndarray, rounds: int = 3, epochs: int = 6)
     return ToxicityModel(Weights.of(prepared, toxic), network)
 
 
-def fit_toxicity(labelled: DataFrame, text: str = "text", toxic: str = "toxic", per_class: int = 1500,
-                 longest: int = 20_000) -> ToxicityModel:
-    """Learn from the columns ``text`` and ``toxic`` (0 or 1) of ``labelled``."""
-    known = (labelled.select(F.col(f"`{text}`").alias("text"), F.col(f"`{toxic}`").cast("int").alias("toxic"))
-             .where(F.col("toxic").isin(0, 1) & (F.length("text") <= longest)))
-    sample = sorted(distinct_texts(known, "toxic", per_class).collect())
+def fit_toxicity(docs: DataFrame, labels: DataFrame | None = None, doc_id: str = "doc_id", text: str = "text",
+                 toxic: str = "toxic", per_class: int = 1500, longest: int = 20_000) -> ToxicityModel:
+    """Learn from the column ``toxic`` (0 or 1) of ``labels``, which names documents
+    by ``doc_id``; without ``labels``, ``docs`` has that column itself."""
+    texts = docs.where(F.length(F.col(f"`{text}`")) <= longest)
+    if labels is None:
+        known = texts.select(F.col(f"`{toxic}`").cast("int").alias("toxic"), text_hash(text).alias("hash"))
+    else:
+        marks = labels.select(F.col(f"`{doc_id}`").alias("id"), F.col(f"`{toxic}`").cast("int").alias("toxic"))
+        known = texts.select(F.col(f"`{doc_id}`").alias("id"), text_hash(text).alias("hash")).join(marks, "id")
+    sample = sorted(distinct_texts(known.where(F.col("toxic").isin(0, 1)), texts.select(F.col(f"`{text}`").alias("text")),
+                                   "toxic", per_class).collect())
     return train([r["text"] for r in sample], np.array([r["toxic"] for r in sample], np.int64))
 
 
