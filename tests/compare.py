@@ -3,9 +3,9 @@
 from __future__ import annotations
 
 import datetime as dt
-import decimal
 import math
 import os
+from decimal import Decimal
 
 import duckdb
 
@@ -27,8 +27,6 @@ def duckdb_rows(sql: str, scale: str = "sf0.01", root: str | None = None) -> tup
 
 
 def _norm(v):
-    if isinstance(v, decimal.Decimal):
-        return float(v)
     if isinstance(v, float) and math.isnan(v):
         return "NaN"
     if isinstance(v, dt.datetime):
@@ -37,11 +35,12 @@ def _norm(v):
 
 
 def _key(row):
-    return tuple((v is None, str(type(v).__name__) if v is not None else "", v if v is not None else 0)
-                 for v in row)
+    kind = {int: "number", float: "number", Decimal: "number"}
+    return tuple((v is None, kind.get(type(v), type(v).__name__), v if v is not None else 0) for v in row)
 
 
 def _close(a, b, rel=1e-6, abs_=1e-6):
+    """Equal, or nearly so where either side is a float; decimals must agree exactly."""
     if isinstance(a, float) or isinstance(b, float):
         if a is None or b is None:
             return a is b
