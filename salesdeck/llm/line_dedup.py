@@ -3,10 +3,10 @@
 Lines are equal enough when the sets of their character shingles have a
 Jaccard similarity of ``SIMILARITY``. Each distinct line gets a MinHash
 signature, cut into bands that meet with a probability of over 99 % at that
-similarity. In each band's bucket a line is compared with the first line and
-with the one before it, never with all. Pairs are then verified on their exact
-shingle sets, and of all lines that verified pairs connect, the first one in
-the order of document ids and line numbers stays.
+similarity. All lines of a band's bucket are compared on their exact shingle
+sets; a large bucket is cut into parts, and every two parts meet in a task of
+their own. Of all lines that similar pairs connect, the first one in the order
+of document ids and line numbers stays.
 
 Defined results: lines without a word stay, as they only space the text; a null
 text is one such line. Lines shorter than a shingle are one shingle.
@@ -14,7 +14,8 @@ text is one such line. Lines shorter than a shingle are one shingle.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
+from itertools import groupby
 
 import numpy as np
 import pyarrow as pa
@@ -29,6 +30,7 @@ SIMILARITY = 0.8
 SHINGLE = 8
 BANDS, ROWS = 8, 3
 CHUNK = 1_000_000  # characters hashed at once; a longer line is a chunk of its own
+PART = 250_000  # characters in a part of a bucket; two parts are compared at once
 
 _draw = np.random.default_rng(11)
 _FACTORS = _draw.integers(1, 2**31, BANDS * ROWS, np.uint32) * np.uint32(2) + np.uint32(1)
@@ -71,13 +73,31 @@ def shingles(line: str) -> set[str]:
     return {line[i:i + SHINGLE] for i in range(max(1, len(line) - SHINGLE + 1))}
 
 
-def similar(a: str, b: str) -> bool:
-    """Whether the exact Jaccard similarity reaches ``SIMILARITY``."""
-    x, y = shingles(a), shingles(b)
+def similar(x: set[str], y: set[str]) -> bool:
+    """Whether the Jaccard similarity of two shingle sets reaches ``SIMILARITY``."""
+    if min(len(x), len(y)) < SIMILARITY * max(len(x), len(y)):
+        return False
     both = len(x & y)
     return both >= SIMILARITY * (len(x) + len(y) - both)
 
 
+def spanning_links(lines: Iterable[tuple[int, str]]) -> list[tuple[int, int]]:
+    """Links that connect whatever similar pairs connect, at most one for each
+    line: a search that meets every line once."""
+    links, rest = [], [(line_id, shingles(line)) for line_id, line in lines]
+    while len(rest) > 1:
+        queue = [rest.pop()]
+        while queue and rest:
+            at, own = queue.pop()
+            near, far = [], []
+            for other in rest:
+                (near if similar(own, other[1]) else far).append(other)
+            links += [(at, line_id) for line_id, _ in near]
+            queue += near
+            rest = far
+    return links
+
+
 def _lines(docs: DataFrame, text: str, *columns: Column) -> DataFrame:
     split = F.split(F.coalesce(F.col(f"`{text}`"), F.lit("")), "\n", -1)
     whole = docs.select(*columns, split.alias("lines"))  # numbers rows before they become lines
@@ -86,8 +106,8 @@ def _lines(docs: DataFrame, text: str, *columns: Column) -> DataFrame:
 
 
 def similar_lines(lines: DataFrame) -> DataFrame:
-    """Verified links ``a``, ``b`` between the ids of distinct lines (``line_id``,
-    ``line``)."""
+    """Links ``a``, ``b`` between the ids of distinct lines (``line_id``, ``line``)
+    that connect what all similar pairs in the buckets connect."""
     def keyed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             done = 0
@@ -96,24 +116,38 @@ def similar_lines(lines: DataFrame) -> DataFrame:
                 ids = batch.column(0).slice(done, len(chunk)).to_numpy()
                 done += len(chunk)
                 yield pa.RecordBatch.from_arrays([
-                    pa.array(np.repeat(ids, BANDS)), pa.array(np.tile(np.arange(BANDS, dtype=np.int32), len(chunk))),
-                    pa.array(keys.ravel())], names=["line_id", "band", "key"])
-
-    buckets = lines.select("line_id", "line").mapInArrow(keyed, "line_id bigint, band int, key bigint")
-    in_bucket = Window.partitionBy("band", "key").orderBy("line_id")
-    met = buckets.select("line_id", F.array(F.lag("line_id").over(in_bucket),
-                                            F.first("line_id").over(in_bucket)).alias("others"))
-    pairs = met.select("line_id", F.explode("others").alias("other")).where("other < line_id").distinct()
-
-    def verified(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            keep = [similar(a, b) for a, b in zip(batch.column(2).to_pylist(), batch.column(3).to_pylist())]
-            yield batch.select(["a", "b"]).filter(pa.array(keep, pa.bool_()))
-
-    one, other = lines.select(F.col("line_id").alias("a"), F.col("line").alias("x")), lines.select(
-        F.col("line_id").alias("b"), F.col("line").alias("y"))
-    texts = pairs.toDF("a", "b").join(one, "a").join(other, "b").select("a", "b", "x", "y")
-    return texts.mapInArrow(verified, "a bigint, b bigint")
+                    pa.array(np.repeat(ids, BANDS)), pa.array(np.repeat([len(line) for line in chunk], BANDS), pa.int32()),
+                    pa.array(np.tile(np.arange(BANDS, dtype=np.int32), len(chunk))), pa.array(keys.ravel())],
+                    names=["line_id", "size", "band", "key"])
+
+    buckets = lines.select("line_id", "line").mapInArrow(keyed, "line_id bigint, size int, band int, key bigint")
+    in_bucket = Window.partitionBy("band", "key")
+    # Close lines meet in several bands: buckets of the same lines are compared once.
+    met = buckets.select(
+        "line_id", F.count("*").over(in_bucket).alias("n"),
+        F.bit_xor(F.xxhash64("line_id")).over(in_bucket).alias("bucket"),
+        F.floor(F.sum("size").over(in_bucket) / PART + 1).alias("parts"),
+    ).where("n > 1").select("line_id", "bucket", "parts").distinct()
+    own = F.pmod("line_id", "parts")
+    meetings = F.transform(F.sequence(F.lit(0), F.col("parts") - 1), lambda part: F.xxhash64(
+        "bucket", "parts", F.least(own, part), F.greatest(own, part)))
+    blocks = met.join(lines, "line_id").select(F.explode(meetings).alias("block"), "line_id", "line")
+
+    def linked(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        def batch_of(links: list[tuple[int, int]]) -> pa.RecordBatch:
+            ends = np.array(links, np.int64).reshape(-1, 2)
+            return pa.RecordBatch.from_arrays([pa.array(ends[:, 0]), pa.array(ends[:, 1])], names=["a", "b"])
+
+        rows = (row for batch in batches for row in zip(*(c.to_pylist() for c in batch.columns)))
+        links: list[tuple[int, int]] = []
+        for _, block in groupby(rows, lambda row: row[0]):
+            links += spanning_links(row[1:] for row in block)
+            if len(links) > 10_000:
+                yield batch_of(links)
+                links = []
+        yield batch_of(links)
+
+    return blocks.repartition("block").sortWithinPartitions("block").mapInArrow(linked, "a bigint, b bigint")
 
 
 def repeated_lines(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:

@@ -10,7 +10,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from salesdeck.llm import suffix_dedup
+from salesdeck.llm import line_dedup, suffix_dedup
 from salesdeck.llm.chat_format import PART, chat_digests, format_chats
 from salesdeck.llm.components import connected_components
 from salesdeck.llm.decontamination import contaminated, find_benchmark
@@ -175,6 +175,26 @@ def test_lines_keep_one_of_each_group(spark):
     assert {r.doc_id: r.t for r in cut.collect()}[1] == rows[0][1]
 
 
+@pytest.mark.parametrize("part", [line_dedup.PART, 1500])
+def test_lines_of_families_that_share_buckets(monkeypatch, spark, part):
+    monkeypatch.setattr(line_dedup, "PART", part)  # the small one cuts buckets into parts
+    draw = random.Random(4)
+    letters = lambda n: "".join(draw.choices("abcdefghijklmnopqrstuvwxyz", k=n))
+    head, tail = letters(100), letters(80)
+    families = [head + letters(18) + tail for _ in range(40)]
+    lines = [family + end for end in "xy" for family in families]  # families take turns
+    alike = lambda a, b: len(shingles(a) & shingles(b)) >= 0.8 * len(shingles(a) | shingles(b))
+    group = list(range(len(lines)))
+    for a in range(len(lines)):
+        for b in range(a):
+            if alike(lines[a], lines[b]):
+                group = [group[b] if g == group[a] else g for g in group]
+    assert len(set(group)) == len(families)
+    df = spark.createDataFrame(list(enumerate(lines)), "doc_id bigint, text string")
+    stay = {r.doc_id for r in repeated_lines(df).collect() if not r.n_removed}
+    assert stay == {group.index(g) for g in group}
+
+
 def test_languages_told_apart(spark):
     draw = random.Random(2)
     speak = lambda letters: " ".join("".join(draw.choices(letters, k=5)) for _ in range(30))
