@@ -12,7 +12,9 @@ reach, so three steps leave little to sort:
    them. Only hashes with different runs from several documents stay open;
 3. the text of open runs goes to shards by hash. Each shard sorts its suffixes by
    Larsson-Sadakane refinement down to ``LENGTH`` bytes, which tells the equal
-   strings and the smallest document of each.
+   strings and the smallest document of each. A bucket with more open text than
+   ``BUCKET_BYTES`` is dealt over several shards, and the strings of each, with
+   their smallest documents, are then merged by 64-bit hash.
 
 Records travel in binary blocks, one for each bucket and batch, and buckets grow
 in number with the corpus, not in size.
@@ -40,8 +42,9 @@ GRAM = 16
 BUCKET_BYTES = 8_000_000  # of text for each bucket
 
 RUN = {"hash": "u4", "text": "u8", "doc": "i8", "key": "i8", "start": "i4", "count": "i4"}
-FOUND = {"key": "i8", "start": "i4", "count": "i4", "open": "i4"}  # open: 1 + the bucket of an open run, else 0
+FOUND = {"key": "i8", "start": "i4", "count": "i4", "open": "i4"}  # open: 1 + the shard of an open run, else 0
 OPEN = {"doc": "i8", "key": "i8", "start": "i4", "count": "i4"}
+FIRST = {"string": "u8", "doc": "i8", "key": "i8", "start": "i4"}
 BY_BYTE = ("text", "doc", "start", "count", "open")  # stored as all first bytes, then all second ones, and so on
 BLOCK = pa.schema([("bucket", pa.int32()), ("data", pa.binary())])
 BLOCK_DDL = "bucket int, data binary"
@@ -166,21 +169,44 @@ def string_classes(data: np.ndarray) -> np.ndarray:
     return rank
 
 
-def repeated_starts(runs: Columns, data: np.ndarray) -> Columns:
-    """Stretches of starts in open runs whose string a smaller document has."""
+def repeated_starts(runs: Columns, data: np.ndarray, split: bool = False) -> tuple[Columns, Columns]:
+    """Stretches of starts in open runs whose string a smaller document has. If
+    the runs are ``split`` over shards, also the other starts, as other shards
+    may have their strings in smaller documents."""
     sizes = runs["count"].astype(np.int64) + LENGTH - 1
     run = np.repeat(np.arange(len(sizes)), runs["count"])
     within = np.arange(len(run)) - np.repeat(np.cumsum(runs["count"]) - runs["count"], runs["count"])
-    string = string_classes(data)[(np.cumsum(sizes) - sizes)[run] + within]
+    at = (np.cumsum(sizes) - sizes)[run] + within
+    string = string_classes(data)[at]
     doc = runs["doc"][run]
     order = np.lexsort((doc, string))
     new = np.r_[True, string[order][1:] != string[order][:-1]]
     later = np.empty(len(run), bool)
     later[order] = doc[order] > doc[order][new][np.cumsum(new) - 1]
+    rest = np.flatnonzero(~later & split)
+    first_starts = {"string": span_hashes(data, at[rest], at[rest] + LENGTH) if len(rest) else np.empty(0, np.uint64),
+                    "doc": doc[rest], "key": runs["key"][run[rest]], "start": runs["start"][run[rest]] + within[rest]}
     run, within = run[later], within[later]
     first = np.flatnonzero(np.r_[True, (run[1:] != run[:-1]) | (np.diff(within) != 1)]) if len(run) else run
     return {"key": runs["key"][run[first]], "start": runs["start"][run[first]] + within[first],
-            "count": np.diff(np.r_[first, len(run)]), "open": np.zeros(len(first), np.int32)}
+            "count": np.diff(np.r_[first, len(run)]), "open": np.zeros(len(first), np.int32)}, first_starts
+
+
+def shards(bucket: int, buckets: int, sizes: np.ndarray) -> np.ndarray:
+    """The shard of each open run of a bucket, by their bytes: the bucket itself,
+    or numbers from ``buckets`` on if its text is too much for one."""
+    part = np.cumsum(sizes) // BUCKET_BYTES
+    return bucket + buckets * (part + 1 if len(part) and part[-1] else part)
+
+
+def repeated_firsts(starts: Columns) -> Columns:
+    """The starts, of all shards, whose string a smaller document has."""
+    order = np.lexsort((starts["doc"], starts["string"]))
+    string, doc = starts["string"][order], starts["doc"][order]
+    new = np.r_[True, string[1:] != string[:-1]]
+    later = order[doc > doc[new][np.cumsum(new) - 1]]
+    return {"key": starts["key"][later], "start": starts["start"][later],
+            "count": np.ones(len(later), np.int32), "open": np.zeros(len(later), np.int32)}
 
 
 def _bytes(text: str | None) -> bytes:
@@ -216,7 +242,10 @@ def repeated_passages(docs: DataFrame, doc_id: str = "doc_id", text: str = "text
         bucket = block["bucket"][0].as_py()
         told = whole | unclear
         found = {k: run[k][order[told]] for k in ("key", "start", "count")}
-        return _dealt(found["key"] % buckets, found | {"open": unclear[told] * (bucket + 1)}, FOUND)
+        is_open = np.zeros(len(found["key"]), np.int64)
+        left = np.flatnonzero(unclear[told])
+        is_open[left] = 1 + shards(bucket, buckets, found["count"][left].astype(np.int64) + LENGTH - 1)
+        return _dealt(found["key"] % buckets, found | {"open": is_open}, FOUND)
 
     def by_key(table: pa.Table) -> tuple[np.ndarray, np.ndarray]:
         keys = table["key"].to_numpy()
@@ -248,7 +277,14 @@ def repeated_passages(docs: DataFrame, doc_id: str = "doc_id", text: str = "text
 
     def settle(block: pa.Table) -> pa.Table:
         runs, data = _unpacked((b.as_py() for b in block["data"]), OPEN)
-        found = repeated_starts(runs, np.frombuffer(data, np.uint8))
+        found, firsts = repeated_starts(runs, np.frombuffer(data, np.uint8), block["bucket"][0].as_py() >= buckets)
+        to_merge = -1 - (firsts["string"] % np.uint64(buckets)).astype(np.int64)  # below 0, apart from the others
+        return pa.concat_tables([_dealt(found["key"] % buckets, found, FOUND), _dealt(to_merge, firsts, FIRST)])
+
+    def merge(block: pa.Table) -> pa.Table:
+        if block["bucket"][0].as_py() >= 0:
+            return block
+        found = repeated_firsts(_unpacked((b.as_py() for b in block["data"]), FIRST)[0])
         return _dealt(found["key"] % buckets, found, FOUND)
 
     def cut(texts: pa.Table, block: pa.Table) -> pa.Table:
@@ -277,7 +313,7 @@ def repeated_passages(docs: DataFrame, doc_id: str = "doc_id", text: str = "text
     found = stored(runs.groupBy("bucket").applyInArrow(compare, BLOCK_DDL))
     homes = keyed.withColumn("bucket", F.pmod("key", F.lit(buckets)).cast("int")).groupBy("bucket")
     open_runs = homes.cogroup(found.groupBy("bucket")).applyInArrow(open_texts, BLOCK_DDL)
-    settled = open_runs.groupBy("bucket").applyInArrow(settle, BLOCK_DDL)
+    settled = open_runs.groupBy("bucket").applyInArrow(settle, BLOCK_DDL).groupBy("bucket").applyInArrow(merge, BLOCK_DDL)
     result = homes.cogroup(found.union(settled).groupBy("bucket")).applyInArrow(
         cut, "doc_id bigint, n_bytes bigint, n_removed bigint, n_spans bigint, kept binary")
     return result.withColumnRenamed("doc_id", doc_id)

@@ -163,6 +163,28 @@ def test_passages_by_brute_force(monkeypatch, docs, rows):
     assert sorted(str((r.doc_id, r.n_removed, r.n_spans, bytes(r.kept))) for r in found) == sorted(expected)
 
 
+def test_open_text_of_a_common_passage_is_split(monkeypatch, spark):
+    monkeypatch.setattr(suffix_dedup, "BUCKET_BYTES", 4000)
+    sizes = np.full(1000, 70)
+    own = suffix_dedup.shards(3, 10, sizes)
+    assert np.bincount(own, sizes).max() <= 4000 + 70 and set(own % 10) == {3} and own.min() >= 10
+    assert set(suffix_dedup.shards(3, 10, sizes[:50])) == {3}
+    draw = random.Random(6)
+    letters = lambda n: "".join(draw.choices("abcdefghijklmnopqrstuvwxyz", k=n))
+    passage, ends = letters(60), [letters(20) for _ in range(150)]
+    # Every end comes twice, far apart, so that its two runs meet in different shards.
+    rows = [(i, letters(30) + passage + ends[i % 150] + letters(30)) for i in range(300)]
+    first, expected = {}, {}
+    for i, text in rows:
+        gone = set()
+        for s in range(len(text) - 49):
+            if first.setdefault(text[s:s + 50], i) < i:
+                gone |= set(range(s, s + 50))
+        expected[i] = "".join(c for at, c in enumerate(text) if at not in gone)
+    found = suffix_dedup.repeated_passages(spark.createDataFrame(rows, "doc_id bigint, text string")).collect()
+    assert {r.doc_id: bytes(r.kept).decode() for r in found} == expected
+
+
 def test_lines_keep_one_of_each_group(spark):
     line = " ".join(f"word{i}" for i in range(60))
     rows = [(1, f"{line}\n\nshort"), (2, f"{line} end\nshort"), (3, line.replace("word30", "other")), (4, None),
