@@ -132,6 +132,26 @@ def start_period_totals(totals: DataFrame, path: str, checkpoint: str, available
     return writer.start()
 
 
+def start_current_totals(totals: DataFrame, path: str, checkpoint: str, available_now: bool = True):
+    """Write period totals as they stand after each micro-batch, those of open
+    periods included, for ``read_current_totals``. A batch that is replayed
+    replaces its own ``batch_id=<n>`` folder."""
+    def write(batch: DataFrame, batch_id: int) -> None:
+        batch.write.mode("overwrite").parquet(f"{path}/batch_id={batch_id}")
+
+    writer = totals.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint).outputMode("update")
+    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
+    return writer.start()
+
+
+def read_current_totals(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+    """The latest total of every group. ``schema`` is that of the totals, so a
+    table that no micro-batch has written yet reads as empty."""
+    rows = spark.read.schema(StructType([*schema.fields, StructField("batch_id", LongType())])).parquet(path)
+    group = [c for c in schema.names if c not in MEASURES]
+    return rows.groupBy(*group).agg(F.max_by(F.struct(*MEASURES), "batch_id").alias("latest")).select(*group, "latest.*")
+
+
 def stream_checkpoint(spark: SparkSession, job: str, sink: str) -> str:
     """Checkpoint folder of one streaming job writing to ``sink``.
 

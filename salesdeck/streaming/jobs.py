@@ -52,17 +52,16 @@ def land_feed_stream(spark: SparkSession, root: str) -> DataFrame:
 def stream_period_totals_at(spark: SparkSession, root: str, grain: str = "day",
                             delay: str = "30 days") -> DataFrame:
     """Watermarked streaming sums per order, product and the calendar parts
-    down to ``grain``; returns the totals emitted so far (groups still inside
-    the watermark delay stay in state until later data arrives)."""
+    down to ``grain``; returns the totals so far, also of groups that later
+    data may still change."""
     src = source_id(root)
-    path = serving_path(spark, f"stream_period_totals_{grain}", src)
+    path = serving_path(spark, f"stream_current_totals_{grain}", src)
     lines = sf.order_lines_of(_feed_stream(spark, root), inputs.products(spark, root))
     totals = sf.period_totals(lines, grain, delay)
-    query = sf.start_period_totals(totals, path,
-                                   sf.stream_checkpoint(spark, f"stream_period_totals_{grain}", path))
+    query = sf.start_current_totals(totals, path,
+                                    sf.stream_checkpoint(spark, f"stream_current_totals_{grain}", path))
     query.awaitTermination()
-    # Declared schema: before any group is emitted the sink holds no data file.
-    return spark.read.schema(totals.schema).parquet(path)
+    return sf.read_current_totals(spark, path, totals.schema)
 
 
 def stream_period_totals(spark: SparkSession, root: str, delay: str = "30 days") -> DataFrame:

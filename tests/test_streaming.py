@@ -75,6 +75,18 @@ def test_watermark_emits_and_drops(spark):
     assert emitted == ["O0", "O1"]
 
 
+def test_current_totals_include_open_periods(spark):
+    folder, out = tempfile.mkdtemp(prefix="feed-"), tempfile.mkdtemp(prefix="totals-")
+    sent = [("O0", "2023-01-10", "10"), ("O1", "2023-01-20", "5"), ("O1", "2023-01-20", "7.5"), ("O2", "2020-01-01", "1")]
+    for i, (order, day, sales) in enumerate(sent):  # made-up messages; the last one is too late
+        _append_file(spark, folder, [(i, "orders", order, _message(order, day, sales=sales), TS)])
+    stream = read_feed_stream(spark, folder, options={"maxFilesPerTrigger": "1"})
+    totals = sf.period_totals(sf.order_lines_of(stream, _products(spark)), "day", "30 days")
+    sf.start_current_totals(totals, os.path.join(out, "t"), os.path.join(out, "c")).awaitTermination()
+    found = sf.read_current_totals(spark, os.path.join(out, "t"), totals.schema).collect()
+    assert sorted((r.order_id, r.sales) for r in found) == [("O0", money(10)), ("O1", money(12.5))]
+
+
 def test_raw_landing_is_exactly_once(spark):
     folder, out = tempfile.mkdtemp(prefix="feed-"), tempfile.mkdtemp(prefix="lake-")
     odd_value = "café \"quoted\" \\ back\nslash {not json"  # made-up malformed message for the test
