@@ -4,7 +4,8 @@ Each document gets an expected number of copies, its rate. Among all rates
 that give every source its target words, and as many documents in proportion,
 entropy balancing picks those closest to leaving the corpus as it is. They
 have the form exp(a + b * length) with two numbers for each source, which
-Newton's method finds on the convex dual. The dual has a part for each source,
+Newton's method finds on the convex dual. As words and documents are to scale
+alike, b is 0 and a source has one rate, its target by its size. The dual has a part for each source,
 and a step needs only how many documents there are of each length: Spark counts
 them once and then takes the steps of all sources side by side.
 
