@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from salesdeck import schemas
 from salesdeck.functions.calendar import epoch_millis_date
-from salesdeck.functions.json import parse_json
+from salesdeck.functions.json import parse_json, with_json
 
 NUMBER = r"^[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?$"
 
@@ -29,9 +29,9 @@ def change_documents(doc_log: DataFrame, topic: str, document) -> DataFrame:
     give nothing. Keeps ``ingest_ts`` and ``line`` for picking the latest
     version of each document.
     """
-    event = parse_json(unwrap_json_string("line"), schemas.change_event(document))
-    return (doc_log.where(F.col("topic") == topic)
-            .select("ingest_ts", "line", event["fullDocument"].alias("doc"))
+    events = with_json(doc_log.where(F.col("topic") == topic), unwrap_json_string("line"),
+                       schemas.change_event(document), "event")
+    return (events.select("ingest_ts", "line", F.col("event.fullDocument").alias("doc"))
             .where(F.col("doc").isNotNull()))
 
 
@@ -86,8 +86,7 @@ def current_reviews(events: DataFrame) -> DataFrame:
     document is the review, and without one the review is deleted. Lines that do
     not parse or name no document are ignored.
     """
-    event = parse_json(unwrap_json_string("line"), schemas.change_event(schemas.REVIEW_DOCUMENT))
-    latest = (events.select("event_no", event.alias("e"))
+    latest = (with_json(events, unwrap_json_string("line"), schemas.change_event(schemas.REVIEW_DOCUMENT), "e")
               .where(F.col("e.documentKey._id.$oid").isNotNull())
               .groupBy(F.col("e.documentKey._id.$oid").alias("doc_id"))
               .agg(F.max_by("e.fullDocument", "event_no").alias("doc")))
@@ -114,12 +113,10 @@ def explode_feed(feed: DataFrame, value_col: str = "value") -> DataFrame:
     parses to decimal(18,4) rounded half up, quantity to int, discount to
     double; unparseable text is null.
     """
-    msg = parse_json(value_col, schemas.ORDER_MESSAGE)
     keep = [c for c in ("msg_offset",) if c in feed.columns]
-    parsed = feed.select(*keep, msg.alias("m"))
-    lines = parsed.select(*keep, "m.*").select(
-        *keep, "order_id", "order_date", "ship_date", "ship_mode", "customer_id",
-        F.explode("order_details").alias("d"))
+    fields = ["order_id", "order_date", "ship_date", "ship_mode", "customer_id"]
+    lines = with_json(feed, value_col, schemas.ORDER_MESSAGE, "m").select(
+        *keep, *[F.col(f"m.{f}").alias(f) for f in fields], F.explode("m.order_details").alias("d"))
     d = F.col("d")
     return lines.select(
         *keep,

@@ -1,10 +1,9 @@
 """Row positions and dense ids at scale.
 
-Both helpers number rows by an explicit order column without a window over
-one unbounded partition: rows are cut into buckets of ``bucket_width``
-consecutive order values, counted per bucket, and each bucket is numbered
-separately with its cumulative offset added. A hot key or a single global
-order therefore never lands whole in one task.
+Rows are numbered by an explicit order without a window over one unbounded
+partition: they are cut into ranges, counted per range, and each range is
+numbered separately with its cumulative offset added. A hot key or a single
+global order therefore never lands whole in one task.
 """
 
 from __future__ import annotations
@@ -14,6 +13,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from salesdeck.session import checkpoint_dir
+
 DEFAULT_BUCKET_WIDTH = 1_000_000
 
 
@@ -32,20 +33,10 @@ def position_in_group(df: DataFrame, keys: Sequence[str], order_col: str,
             .drop("_bucket", "_offset"))
 
 
-def dense_ids(df: DataFrame, order_col: str, out_col: str = "id", start: int = 0,
-              bucket_width: int = DEFAULT_BUCKET_WIDTH) -> DataFrame:
-    """Consecutive ids ``start, start + 1, ...`` in ascending ``order_col``
-    (distinct integer values), numbered bucket by bucket with cumulative offsets."""
-    bucketed = df.withColumn("_bucket", F.floor(F.col(order_col) / F.lit(bucket_width)))
-    counts = bucketed.groupBy("_bucket").agg(F.count("*").alias("_n"))
-    # One row per non-empty bucket: a small table, so an ordered running sum is cheap.
-    before = Window.orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = counts.withColumn("_offset", F.coalesce(F.sum("_n").over(before), F.lit(0)))
-    within = Window.partitionBy("_bucket").orderBy(order_col)
-    return (bucketed.join(offsets.drop("_n"), "_bucket", "inner")
-            .withColumn(out_col, (F.row_number().over(within) - 1 + F.col("_offset") + F.lit(start))
-                        .cast("bigint"))
-            .drop("_bucket", "_offset"))
+def dense_ids(df: DataFrame, order_col: str, out_col: str = "id", start: int = 0) -> DataFrame:
+    """Consecutive ids ``start, start + 1, ...`` in ascending ``order_col``,
+    however far apart its values lie."""
+    return ordered_positions(df, [order_col], out_col).withColumn(out_col, F.col(out_col) + F.lit(start - 1))
 
 
 def ordered_positions(df: DataFrame, order_cols: Sequence[str], out_col: str = "position") -> DataFrame:
@@ -58,8 +49,6 @@ def ordered_positions(df: DataFrame, order_cols: Sequence[str], out_col: str = "
     turned into offsets (one row per partition), and rows are numbered inside
     their partition plus its offset.
     """
-    from salesdeck.session import checkpoint_dir
-
     checkpoint_dir(df.sparkSession)
     cols = [F.asc_nulls_first(c) for c in order_cols]
     ranged = (df.repartitionByRange(*cols).sortWithinPartitions(*cols)

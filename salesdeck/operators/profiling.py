@@ -70,8 +70,10 @@ def keep_first(df: DataFrame, keys: Sequence[str], order_col: str) -> DataFrame:
 
 def repeated_rows(df: DataFrame, keys: Sequence[str], order_col: str,
                   out_col: str = "occurrence") -> DataFrame:
-    """Every row after its key's first, with its 1-based position in the key."""
-    return position_in_group(df, keys, order_col, out_col).where(F.col(out_col) > 1)
+    """Every row after its key's first, with its 1-based position in the key.
+    Only rows with a repeated key are numbered."""
+    rows = df.join(duplicate_keys(df, keys).select(*keys), list(keys), "left_semi")
+    return position_in_group(rows, keys, order_col, out_col).where(F.col(out_col) > 1)
 
 
 def dependency_violations(df: DataFrame, check: str, key: str, dependent: str,

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from salesdeck import schemas
-from salesdeck.functions.json import parse_json
+from salesdeck.functions.json import with_json
 from salesdeck.functions.columns import conform
 from salesdeck.operators.decode import current_reviews as latest_reviews
 from salesdeck.operators.decode import unwrap_json_string
@@ -62,8 +62,7 @@ def document_landing(doc_log: DataFrame, as_of: _dt.date = SNAPSHOT_AS_OF) -> Da
     change event from ``as_of`` on, on its own arrival day. Lines stay as they
     are; documents deleted before ``as_of`` are left out."""
     start = F.lit(as_of).cast("timestamp_ntz")
-    events = doc_log.select("topic", "ingest_ts", "line",
-                            parse_json(unwrap_json_string("line"), _RAW_EVENT).alias("event"))
+    events = with_json(doc_log.select("topic", "ingest_ts", "line"), unwrap_json_string("line"), _RAW_EVENT, "event")
     doc_id = F.coalesce("event.documentKey._id.$oid", "event.fullDocument._id.$oid")
     latest = F.max_by(F.struct("line", F.col("event.fullDocument").isNotNull().alias("exists")),
                       F.struct("ingest_ts", "line"))

@@ -126,7 +126,8 @@ def test_document_landing_snapshot_then_changes(spark):
         "topic string, ingest_ts timestamp_ntz, line string")
     landed = ingest.document_landing(log, dt.date(2022, 1, 1)).collect()
     snapshot = [r for r in landed if r.ingest_date == dt.date(2022, 1, 1)]
-    assert len(snapshot) == 1 and _json.loads(snapshot[0].line)["review_text"] == "better"
+    event = _json.loads(_json.loads(snapshot[0].line))
+    assert len(snapshot) == 1 and event["fullDocument"]["review_text"] == "better"
     changes = [r for r in landed if r.ingest_date == late.date()]
     assert len(changes) == 2 and len(landed) == 3
 
@@ -156,5 +157,8 @@ def test_ordered_positions_match_a_global_numbering(spark):
         "pos", F.row_number().over(Window.orderBy(*[F.asc_nulls_first(c) for c in keys])).cast("bigint"))
     assert ours.count() == reference.count()
     assert ours.exceptAll(reference).count() == 0
-    ids = dense_ids(flat.select("row_id"), "row_id", "id", bucket_width=97).orderBy("row_id").collect()
+    ids = dense_ids(flat.select("row_id"), "row_id", "id").orderBy("row_id").collect()
     assert [r.id for r in ids] == list(range(len(ids)))
+    far_apart = spark.range(500).select((F.col("id") * 9_000_000_000_000_000 - 2**61).alias("key"))
+    ids = dense_ids(far_apart, "key", "id", start=7).orderBy("key").collect()
+    assert [r.id for r in ids] == list(range(7, 507))

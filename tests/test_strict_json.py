@@ -33,6 +33,22 @@ def test_change_lines_must_be_one_string(spark):
     assert sorted(str(r[0]) for r in df.select(unwrap_json_string("line")).collect()) == ["None", "None", "a"]
 
 
+def test_text_cannot_close_the_list_it_is_read_in(spark):
+    # Made up for the test: none of these is one JSON value.
+    texts = ['{"a": "x"}] not json', '{"a": "x"}]', '{"a": "x"},{"_seal":1}]', '{"a": "x"},{"_seal":1}] {', '"abc"] junk',
+             '"abc","1"]', '"abc"],', "", " ", "]", "[]", "null", "5"]
+    df = spark.createDataFrame([(t,) for t in texts], "t string")
+    assert df.where(parse_json("t", "a string").isNotNull() | unwrap_json_string("t").isNotNull()).collect() == []
+    order = {"order_id": "o", "order_details": [{"sales": "1"}]}
+    feed = spark.createDataFrame([(json.dumps(order),), (json.dumps(order) + "] not json",)], "value string")
+    assert explode_feed(feed).count() == 1
+
+
+def test_messages_are_parsed_once(spark):
+    plan = explode_feed(spark.createDataFrame([("{}",)], "value string"))._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("from_json") == 1
+
+
 def test_feed_numbers_and_dates_need_their_form(spark):
     line = {"sales": "10d", "quantity": "2", "discount": "0.1f", "profit": "1e1"}
     value = json.dumps({"order_id": "o", "order_date": "2021", "ship_date": "2021-02-03", "order_details": [line]})
