@@ -6,10 +6,14 @@ its table whole and returns one row for each document.
 
 from __future__ import annotations
 
+import os
+import uuid
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from salesdeck.llm.decontamination import contaminated, find_benchmark
+from salesdeck.llm.divergence import source_divergence
 from salesdeck.llm.language_id import fit_languages, identify_language
 from salesdeck.llm.line_dedup import repeated_lines
 from salesdeck.llm.mixing import mix_sources
@@ -17,11 +21,14 @@ from salesdeck.llm.quality_rules import with_quality
 from salesdeck.llm.sharding import with_shard
 from salesdeck.llm.simhash import near_duplicates
 from salesdeck.llm.suffix_dedup import repeated_passages
+from salesdeck.llm.token_files import read_tokens, with_checksum, write_tokens
 from salesdeck.llm.toxicity import ToxicityModel, fit_toxicity, score_toxicity
+from salesdeck.session import output_dir
 
 SHARDS = 256
 SHINGLE_WORDS, BIT_DISTANCE = 4, 4
 TOXIC_FROM = 0.3
+TOKENIZER, END_ID = "word_bpe_49k.json", 2
 
 
 def landed(spark: SparkSession, root: str, table: str) -> DataFrame:
@@ -96,3 +103,16 @@ def document_quality(spark: SparkSession, root: str) -> DataFrame:
     return with_quality(landed(spark, root, "documents").select("doc_id", "text")).select(
         "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept",
         "n_stop_words", "n_lines")
+
+
+def document_tokens(spark: SparkSession, root: str) -> DataFrame:
+    """The place, number and checksum of every document's token ids, read back
+    from the token files that training jobs use."""
+    folder = f"{output_dir(spark, 'tokens')}/{uuid.uuid4().hex}"
+    write_tokens(landed(spark, root, "documents"), folder, f"{os.environ['TOKENIZER_DIR']}/{TOKENIZER}", END_ID)
+    return with_checksum(read_tokens(spark, folder))
+
+
+def source_vocabularies(spark: SparkSession, root: str) -> DataFrame:
+    """How far the vocabularies of sources lie apart, and the terms that set them apart."""
+    return source_divergence(landed(spark, root, "documents")).select("lang", "source", "part", "item", "value", "rank")
