@@ -5,8 +5,8 @@ counters are delta-encoded; row groups and pages are small, and their indexes ho
 the document ids they span. A reader that wants some documents, or only lengths
 and positions, therefore reads little else.
 
-A word's tokens do not depend on the words around it, so each task encodes every
-distinct word once. Defined results: a null text is empty, every document ends with
+A word's tokens do not depend on the words around it, so distinct words are encoded
+once and texts are put together from them. Defined results: a null text is empty, every document ends with
 the end id, and documents of one id follow each other by their texts.
 """
 
@@ -27,7 +27,8 @@ from tokenizers import Tokenizer
 
 from salesdeck.llm.batches import pieces
 
-KNOWN = 300_000  # words whose ids a task remembers
+KNOWN = 1_000_000  # words whose ids an encoder remembers: about 40 MB
+MARK = "\x01"
 FILES = {
     "parquet.writer.version": "v2",  # delta encoding where there is no dictionary
     "parquet.block.size": str(32 << 20),
@@ -38,53 +39,80 @@ FILES = {
 TOKENS = "doc_id bigint, part int, position bigint, n_tokens bigint, ids array<int>"
 
 
-@cache
-def _tokenizer(path: str) -> Tokenizer:
-    os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs a task on each core
-    return Tokenizer.from_file(path)
-
-
 class WordEncoder:
-    """Encodes texts by their distinct words, which a list remembers from batch to batch.
+    """Encodes texts by their distinct words and remembers the ids of up to ``KNOWN``.
 
     Right for tokenizers whose tokens never hold white space.
     """
 
     def __init__(self, path: str):
-        self.tokenizer, self.known = _tokenizer(path), {}
-
-    def _ids(self, words: list[str]) -> list[list[int]]:
-        if len(self.known) > KNOWN:
-            self.known = {}
-        new = [word for word in words if word not in self.known]
-        for word, found in zip(new, self.tokenizer.encode_batch_fast(new, add_special_tokens=False)):
-            self.known[word] = found.ids
-        return [self.known[word] for word in words]
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs a task on each core
+        self.tokenizer = Tokenizer.from_file(path)
+        self.mark = self.tokenizer.encode(MARK, add_special_tokens=False).ids
+        self._forget()
+
+    def _forget(self) -> None:
+        self.words, self.ids = pa.array([], pa.string()), pa.array([], pa.list_(pa.int32()))
+
+    def _encoded(self, words: list[str]) -> pa.ListArray:
+        """The ids of each word. Many words go to the tokenizer as one text, with a mark between them."""
+        step = 100 if len(self.mark) == 1 else 1
+        groups = [words[i:i + step] for i in range(0, len(words), step)]
+        texts = self.tokenizer.encode_batch_fast([f" {MARK} ".join(group) for group in groups], add_special_tokens=False)
+        sizes, values = [np.zeros(1, np.int64)], [np.empty(0, np.int32)]
+        for group, text in zip(groups, texts):
+            ids = np.array(text.ids, np.int32)
+            cuts = np.flatnonzero(ids == self.mark[0])
+            if len(cuts) == len(group) - 1:
+                sizes.append(np.diff(np.concatenate([[-1], cuts, [len(ids)]])) - 1)
+                values.append(np.delete(ids, cuts))
+            else:  # a word holds the mark itself
+                alone = [self.tokenizer.encode(word, add_special_tokens=False).ids for word in group]
+                sizes.append(np.array([len(ids) for ids in alone]))
+                values += [np.array(ids, np.int32) for ids in alone]
+        return pa.ListArray.from_arrays(pa.array(np.cumsum(np.concatenate(sizes)), pa.int32()), pa.array(np.concatenate(values)))
+
+    def _ids(self, words: pa.StringArray) -> pa.ListArray:
+        """The ids of distinct ``words``, new ones encoded."""
+        if len(self.words) > KNOWN:
+            self._forget()
+        at = pc.index_in(words, value_set=self.words)
+        new = words.filter(at.is_null())
+        places = at.fill_null(0).to_numpy().copy()
+        places[at.is_null().to_numpy(zero_copy_only=False)] = len(self.words) + np.arange(len(new))
+        self.words = pa.concat_arrays([self.words, new])
+        self.ids = pa.concat_arrays([self.ids, self._encoded(new.to_pylist())])
+        return self.ids.take(pa.array(places))
 
     def encode(self, texts: pa.Array, end_id: int) -> pa.ListArray:
         """The ids of each text and the end id after them."""
-        words = pc.split_pattern_regex(texts.fill_null(""), pattern=r"[\x09-\x0D\x20]+")
+        words = pc.ascii_split_whitespace(texts.fill_null(""))
         used = pc.list_flatten(words).dictionary_encode()
-        ids = self._ids(used.dictionary.to_pylist())
-        sizes = np.fromiter(map(len, ids), np.int64, len(ids))
-        table = pa.ListArray.from_arrays(pa.array(np.append(0, np.cumsum(sizes)), pa.int32()),
-                                         pa.array(np.fromiter((i for word in ids for i in word), np.int32, sizes.sum())))
-        values = table.take(used.indices).flatten().to_numpy()
+        ids = self._ids(used.dictionary)
+        values = ids.take(used.indices).flatten().to_numpy()
         # Words before each text, then tokens before each text.
         firsts = words.offsets.to_numpy() - words.offsets[0].as_py()
-        before = np.append(0, np.cumsum(sizes[used.indices.to_numpy()]))[firsts]
-        out = np.full(len(values) + len(texts), end_id, np.int32)
+        before = np.append(0, np.cumsum(pc.list_value_length(ids).to_numpy()[used.indices.to_numpy()], dtype=np.int64))[firsts]
+        out = np.empty(len(values) + len(texts), np.int32)
         ends = before[1:] + np.arange(len(texts))
-        out[np.delete(np.arange(len(out)), ends)] = values
+        inside = np.ones(len(out), bool)
+        inside[ends] = False
+        out[inside], out[ends] = values, end_id
         return pa.ListArray.from_arrays(pa.array(before + np.arange(len(before)), pa.int32()), pa.array(out))
 
 
+@cache
+def word_encoder(path: str) -> WordEncoder:
+    """One encoder for all tasks of a Python process, so that words are encoded once there."""
+    return WordEncoder(path)
+
+
 def write_tokens(docs: DataFrame, folder: str, tokenizer: str, end_id: int, doc_id: str = "doc_id",
                  text: str = "text") -> None:
     """Write the token ids of ``docs`` to ``folder``, which must not exist yet.
     ``tokenizer`` is a tokenizer file at the same path on every executor."""
     def encoded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, part, position = WordEncoder(tokenizer), TaskContext.get().partitionId(), 0
+        encoder, part, position = word_encoder(tokenizer), TaskContext.get().partitionId(), 0
         for batch in pieces(batches, 1):
             ids = encoder.encode(batch.column(1), end_id)
             sizes = np.diff(ids.offsets.to_numpy()).astype(np.int64)
