@@ -17,46 +17,63 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from salesdeck.llm.batches import pieces
 from salesdeck.llm.stored import stored
 
 BETWEEN_TERMS = r"[\x00-\x40\x5B-\x60\x7B-\x7F]+"  # terms are ASCII letters and anything beyond ASCII
-SHARD_TERMS = 20_000
+SHARD_TERMS = 5_000
+MERGE = 1_000_000  # counts that a task collects before it adds them up
 MATRIX = 2_000_000  # counts compared at once
 COUNTS = "lang string, source string, term string, n bigint, docs bigint"
 
 
-def _term_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _count_terms(batch: pa.RecordBatch) -> list[pa.Table]:
     """Occurrences and documents of each term by language and source. An empty
     term without occurrences stands for each source, as some have no term."""
+    lang, source = (batch.column(i).fill_null("").dictionary_encode() for i in (0, 1))
+    split = pc.split_pattern_regex(pc.ascii_lower(batch.column(2).fill_null("")), pattern=BETWEEN_TERMS)
+    term = pc.list_flatten(split).dictionary_encode()
+    by_text = pa.table({"row": pc.list_parent_indices(split), "term": term.indices}).group_by(
+        ["row", "term"], use_threads=False).aggregate([([], "count_all")])
+    counts = pa.table({"lang": lang.indices.take(by_text["row"]), "source": source.indices.take(by_text["row"]),
+                       "term": by_text["term"], "n": by_text["count_all"]}).group_by(
+        ["lang", "source", "term"], use_threads=False).aggregate([("n", "sum"), ([], "count_all")])
+    seen = pa.table({"lang": lang.indices, "source": source.indices}).group_by(
+        ["lang", "source"], use_threads=False).aggregate([])
+
+    def named(rows: pa.Table, terms: pa.Array, n: pa.Array, docs: pa.Array) -> pa.Table:
+        return pa.table([lang.dictionary.take(rows["lang"].combine_chunks()),
+                         source.dictionary.take(rows["source"].combine_chunks()), terms, n, docs],
+                        names=["lang", "source", "term", "n", "docs"])
+
+    found = named(counts, term.dictionary.take(counts["term"].combine_chunks()), counts["n_sum"], counts["count_all"])
+    none = pa.array(np.zeros(len(seen), np.int64))
+    return [found.filter(pc.not_equal(found["term"], "")), named(seen, pa.array([""] * len(seen), pa.string()), none, none)]
+
+
+def _term_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The counts of all batches, added up within the task as far as memory allows."""
+    kept, size = [], 0
     for batch in pieces(batches, 2):
-        lang, source, text = (column.fill_null("").dictionary_encode() if i < 2 else column.fill_null("")
-                              for i, column in enumerate(batch.columns))
-        split = pc.split_pattern_regex(pc.ascii_lower(text), pattern=BETWEEN_TERMS)
-        term = pc.list_flatten(split).dictionary_encode()
-        by_text = pa.table({"row": pc.list_parent_indices(split), "term": term.indices}).group_by(
-            ["row", "term"], use_threads=False).aggregate([([], "count_all")])
-        keys = {"lang": lang.indices.take(by_text["row"]), "source": source.indices.take(by_text["row"]),
-                "term": by_text["term"], "n": by_text["count_all"]}
-        counts = pa.table(keys).group_by(["lang", "source", "term"], use_threads=False).aggregate(
-            [("n", "sum"), ([], "count_all")])
-        words = term.dictionary.take(counts["term"].combine_chunks())
-        real = pc.not_equal(words, "")
-        zero = pa.scalar(0, pa.int64())
-        yield pa.RecordBatch.from_arrays(
-            [lang.dictionary.take(counts["lang"].combine_chunks()), source.dictionary.take(counts["source"].combine_chunks()),
-             words, pc.if_else(real, counts["n_sum"].combine_chunks(), zero),
-             pc.if_else(real, counts["count_all"].combine_chunks(), zero)],
-            names=["lang", "source", "term", "n", "docs"])
-        seen = pa.table({"lang": lang.indices, "source": source.indices}).group_by(
-            ["lang", "source"], use_threads=False).aggregate([])
-        none = pa.array(np.zeros(len(seen), np.int64))
-        yield pa.RecordBatch.from_arrays(
-            [lang.dictionary.take(seen["lang"].combine_chunks()), source.dictionary.take(seen["source"].combine_chunks()),
-             pa.array([""] * len(seen)), none, none], names=["lang", "source", "term", "n", "docs"])
+        kept += _count_terms(batch)
+        size += sum(map(len, kept[-2:]))
+        if size > MERGE:
+            merged = _merged(kept)
+            kept, size = [merged], len(merged)
+            if size > MERGE // 2:
+                yield from merged.to_batches(max_chunksize=100_000)
+                kept, size = [], 0
+    if kept:
+        yield from _merged(kept).to_batches(max_chunksize=100_000)
+
+
+def _merged(tables: list[pa.Table]) -> pa.Table:
+    sums = pa.concat_tables(tables).group_by(["lang", "source", "term"], use_threads=False).aggregate(
+        [("n", "sum"), ("docs", "sum")])
+    return sums.rename_columns(["lang", "source", "term", "n", "docs"])
 
 
 def shares(counts: np.ndarray, totals: np.ndarray) -> np.ndarray:
@@ -122,15 +139,19 @@ def source_divergence(docs: DataFrame, min_docs: int = 3, top: int = 200) -> Dat
     ``term`` has the ``top`` terms that the source uses more than its language does.
     """
     counted = docs.select("lang", "source", "text").mapInArrow(_term_counts, COUNTS)
-    counts = stored(counted.groupBy("lang", "source", "term").agg(F.sum("n").alias("n"), F.sum("docs").alias("docs")))
-    kept = counts.where("term != ''").groupBy("lang", "term").agg(
-        F.sum("n").alias("total"), F.sum("docs").alias("docs")).where(F.col("docs") >= min_docs).drop("docs")
-    cells = stored(counts.drop("docs").join(kept, ["lang", "term"]).select("lang", "source", "term", "n", "total"))
-
-    langs = kept.groupBy("lang").agg(F.count("*").alias("v"), F.sum("total").alias("total"))
+    # Dealt by term once: the counts of its sources and of its language meet in one task.
+    counts = counted.repartition("lang", "term").groupBy("lang", "source", "term").agg(
+        F.sum("n").alias("n"), F.sum("docs").alias("docs"))
+    in_lang = Window.partitionBy("lang", "term")
+    cells = stored(counts.withColumn("total", F.sum("n").over(in_lang)).withColumn("docs", F.sum("docs").over(in_lang))
+                   .where((F.col("docs") >= min_docs) | (F.col("term") == "")).drop("docs"))
+    markers, cells = cells.where("term = ''"), cells.where("term != ''")
+
+    langs = cells.groupBy("lang", "term").agg(F.first("total").alias("total")).groupBy("lang").agg(
+        F.count("*").alias("v"), F.sum("total").alias("total"))
     sizes = cells.groupBy("lang", "source").agg(F.sum("n").alias("n"))
     zero = F.lit(0).cast("bigint")
-    sources = (counts.where("term = ''").select("lang", "source").join(langs, "lang", "left")
+    sources = (markers.select("lang", "source").join(langs, "lang", "left")
                .join(sizes, ["lang", "source"], "left")
                .select("lang", "source", *[F.coalesce(c, zero).alias(c) for c in ("n", "total", "v")]))
     # Each source goes to all shards of its language, each term to one of them.
