@@ -3,8 +3,11 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from salesdeck.sources.csv_records import csv_records
+
 # Spark's Avro support ships as a built-in module addressed by its class name.
 AVRO_FORMAT = "org.apache.spark.sql.avro.AvroFileFormat"
 
@@ -20,6 +23,8 @@ _CSV_TEXT_OPTIONS = {
     "escape": "\"",
 }
 
+# What the parser calls an empty field without quotes: a code point that no text uses.
+UNQUOTED_EMPTY = "\ufdd0"
 
 _STANDARD_CHARSETS = ("UTF-8", "UTF8", "US-ASCII", "ISO-8859-1", "UTF-16", "UTF-16BE",
                       "UTF-16LE", "UTF-32")
@@ -40,12 +45,18 @@ def write_csv(df: DataFrame, path: str, encoding: str = "UTF-8") -> None:
 
 
 def read_csv(spark: SparkSession, path: str, schema: StructType, encoding: str = "UTF-8") -> DataFrame:
-    """Read a headed CSV with a declared schema and a Java charset name."""
+    """Read a headed CSV with a declared schema and a Java charset name.
+
+    Several tasks share a large file, although its quoted fields may hold line
+    breaks; only files in UTF-16 or UTF-32 are read whole."""
     _allow_charset(spark, encoding)
-    opts = dict(_CSV_TEXT_OPTIONS)
-    opts["emptyValue"] = ""
-    return (spark.read.schema(schema).options(**opts).option("encoding", encoding)
-            .option("mode", "FAILFAST").option("multiLine", "true").csv(path))
+    opts = {**_CSV_TEXT_OPTIONS, "nullValue": UNQUOTED_EMPTY, "emptyValue": "", "encoding": encoding, "mode": "FAILFAST", "multiLine": "true"}
+    if encoding.upper().startswith(("UTF-16", "UTF-32")):
+        return spark.read.schema(schema).options(**opts).csv(path)
+    columns = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schema.fields)
+    rows = csv_records(spark, path, encoding).select(
+        F.explode_outer(F.array(F.from_csv("text", columns, {**opts, "header": "false"}))).alias("row"))
+    return rows.select("row.*")
 
 
 def write_avro(df: DataFrame, path: str) -> None:
