@@ -9,6 +9,7 @@ loses nor repeats messages.
 from __future__ import annotations
 
 import hashlib
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,6 +18,7 @@ from pyspark.sql.types import LongType, StructField, StructType
 from salesdeck.functions.calendar import with_calendar
 from salesdeck.operators.decode import explode_feed
 from salesdeck.session import checkpoint_dir
+from salesdeck.sources.versions import current_version, file_system, publish_version
 
 SERVING_KEY = ["order_id", "product", "category", "sub_category", "year", "quarter", "month", "day"]
 MEASURES = ["sales", "quantity", "profit"]
@@ -50,32 +52,77 @@ def latest_per_key(lines: DataFrame) -> DataFrame:
             .select(*SERVING_KEY, "w.*", "msg_offset"))
 
 
-def read_keyed_table(spark: SparkSession, path: str, lines_schema=None) -> DataFrame:
-    """The keyed serving table as readers see it: every micro-batch's rows
-    merged by key, the greatest offset (then measures) winning.
-
-    ``lines_schema`` (the schema of the streamed lines) lets a table that
-    no micro-batch has written yet read as empty.
-    """
+def _keyed_rows(spark: SparkSession, path: str, lines_schema: StructType | None = None,
+                through: int | None = None) -> DataFrame:
+    """The rows readers merge: those of the newest compaction and of the
+    micro-batches after it, up to ``through``."""
+    _, state = current_version(spark, f"{path}/_versions")
     reader = spark.read
     if lines_schema is not None:
         stored = StructType([f for f in lines_schema.fields if f.name in KEYED_COLUMNS]
                             + [StructField("batch_id", LongType())])
         reader = reader.schema(stored)
     rows = reader.parquet(path)
-    return latest_per_key(rows).select(*SERVING_KEY, "sales", "quantity", "profit")
+    if through is not None:
+        rows = rows.where(F.col("batch_id") <= through)
+    if not state:
+        return rows.select(*KEYED_COLUMNS)
+    later = rows.where(F.col("batch_id") > state["through"]).select(*KEYED_COLUMNS)
+    return spark.read.schema(later.schema).parquet(f"{path}/{state['folder']}").unionByName(later)
+
+
+def read_keyed_table(spark: SparkSession, path: str, lines_schema=None) -> DataFrame:
+    """The keyed serving table as readers see it: the compacted rows and those of
+    each later micro-batch merged by key, the greatest offset (then measures) winning.
+
+    ``lines_schema`` (the schema of the streamed lines) lets a table that
+    no micro-batch has written yet read as empty.
+    """
+    return latest_per_key(_keyed_rows(spark, path, lines_schema)).select(*SERVING_KEY, "sales", "quantity", "profit")
+
+
+def compact_keyed_table(spark: SparkSession, path: str, through: int) -> None:
+    """Merge all micro-batches up to ``through``, which must be complete, into one
+    folder that readers switch to at once. The old folders stay, for readers that
+    opened the table before."""
+    version, state = current_version(spark, f"{path}/_versions")
+    if through <= state.get("through", -1):
+        return
+    folder = f"_compacted/{uuid.uuid4().hex}"
+    latest_per_key(_keyed_rows(spark, path, through=through)).write.parquet(f"{path}/{folder}")
+    publish_version(spark, f"{path}/_versions", version + 1, {"folder": folder, "through": through})
 
 
-def start_keyed_upsert(lines: DataFrame, table_path: str, checkpoint: str, available_now: bool = True):
+def start_keyed_upsert(lines: DataFrame, table_path: str, checkpoint: str, available_now: bool = True,
+                       compact_every: int = 100):
     """Stream ``lines`` into the keyed table at ``table_path``.
 
     Each micro-batch is reduced per key and written to its own
     ``batch_id=<n>`` folder, replacing that folder if the batch is replayed
     after a failure, so the write is idempotent; offsets are committed to
-    ``checkpoint`` only after the batch is written.
+    ``checkpoint`` only after the batch is written. After ``compact_every``
+    micro-batches their folders are merged into one. Of the merged folders, those
+    that this stream has written since it started go at the next compaction.
     """
+    spark = lines.sparkSession
+    written: list[int] = []
+    merged: list[int] = []
+
+    def compact(through: int) -> None:
+        compact_keyed_table(spark, table_path, through)
+        for batch_id in merged:
+            fs, old = file_system(spark, f"{table_path}/batch_id={batch_id}")
+            fs.delete(old, True)
+        merged[:] = written
+        written.clear()
+
     def upsert(batch: DataFrame, batch_id: int) -> None:
+        # The batches before this one are committed, so no replay changes them.
+        state = current_version(spark, f"{table_path}/_versions")[1]
+        if batch_id - state.get("through", -1) > compact_every:
+            compact(batch_id - 1)
         latest_per_key(batch).write.mode("overwrite").parquet(f"{table_path}/batch_id={batch_id}")
+        written.append(batch_id)
 
     writer = (lines.writeStream.foreachBatch(upsert)
               .option("checkpointLocation", checkpoint))
@@ -124,6 +171,17 @@ def period_totals(lines: DataFrame, grain: str = "day", delay: str = "30 days")
                  F.sum("profit").alias("profit")))
 
 
+def at_grains(daily: DataFrame) -> DataFrame:
+    """Daily totals once for each ``grain``, with the calendar parts below it null.
+
+    A group keeps its event time at every grain, so its sums are the same: one
+    stream of daily totals serves them all."""
+    rows = daily.withColumn("grain", F.explode(F.array(*[F.lit(g) for g in GRAIN_COLUMNS])))
+    return rows.withColumns({
+        part: F.when(F.col("grain").isin(*[g for g, parts in GRAIN_COLUMNS.items() if part in parts]), F.col(part))
+        for part in GRAIN_COLUMNS["day"]})
+
+
 def start_period_totals(totals: DataFrame, path: str, checkpoint: str, available_now: bool = True):
     """Append emitted period totals as Parquet at ``path``."""
     writer = (totals.writeStream.format("parquet").option("path", path)

@@ -49,34 +49,18 @@ def land_feed_stream(spark: SparkSession, root: str) -> DataFrame:
     return conform(landed, "msg_offset bigint, value string, ingest_date date")
 
 
-def stream_period_totals_at(spark: SparkSession, root: str, grain: str = "day",
-                            delay: str = "30 days") -> DataFrame:
-    """Watermarked streaming sums per order, product and the calendar parts
-    down to ``grain``; returns the totals so far, also of groups that later
-    data may still change."""
-    src = source_id(root)
-    path = serving_path(spark, f"stream_current_totals_{grain}", src)
+def stream_period_totals(spark: SparkSession, root: str, delay: str = "30 days") -> DataFrame:
+    """Watermarked streaming sums per order, product and day, month, quarter or
+    year: ``grain`` names the variant and calendar parts below it are null.
+    Returns the totals so far, also of groups that later data may still change."""
+    path = serving_path(spark, "stream_current_totals", source_id(root))
     lines = sf.order_lines_of(_feed_stream(spark, root), inputs.products(spark, root))
-    totals = sf.period_totals(lines, grain, delay)
-    query = sf.start_current_totals(totals, path,
-                                    sf.stream_checkpoint(spark, f"stream_current_totals_{grain}", path))
+    totals = sf.period_totals(lines, "day", delay)
+    query = sf.start_current_totals(totals, path, sf.stream_checkpoint(spark, "stream_current_totals", path))
     query.awaitTermination()
-    return sf.read_current_totals(spark, path, totals.schema)
-
-
-def stream_period_totals(spark: SparkSession, root: str, delay: str = "30 days") -> DataFrame:
-    """Daily, monthly, quarterly and yearly streaming period totals in one
-    table: ``grain`` names the variant and calendar parts below it are null."""
-    parts = []
-    for grain, cols in sf.GRAIN_COLUMNS.items():
-        emitted = stream_period_totals_at(spark, root, grain, delay)
-        missing = {c: F.lit(None).cast("int") for c in sf.GRAIN_COLUMNS["day"] if c not in cols}
-        parts.append(emitted.withColumns(missing).withColumn("grain", F.lit(grain)))
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out.select("grain", "order_id", "product", "category", "sub_category",
-                      *sf.GRAIN_COLUMNS["day"], "event_time", "sales", "quantity", "profit")
+    return sf.at_grains(sf.read_current_totals(spark, path, totals.schema)).select(
+        "grain", "order_id", "product", "category", "sub_category", *sf.GRAIN_COLUMNS["day"], "event_time",
+        "sales", "quantity", "profit")
 
 
 def merged_orders(batch: DataFrame, stream: DataFrame) -> DataFrame:

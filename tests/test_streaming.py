@@ -64,6 +64,47 @@ def test_keyed_upsert_survives_restart_and_replay(spark):
     assert replayed.exceptAll(expected).count() == 0 and replayed.count() == expected.count()
 
 
+def test_compaction_keeps_the_table(spark):
+    folder, out = tempfile.mkdtemp(prefix="feed-"), tempfile.mkdtemp(prefix="serving-")
+    table, ckpt, products = os.path.join(out, "table"), os.path.join(out, "ckpt"), _products(spark)
+
+    def run(offsets, compact_every):
+        for i in offsets:  # made-up orders, each sent three times with other sales
+            _append_file(spark, folder, [(i, "orders", "O", _message(f"O{i % 4}", "2023-01-10", sales=str(i)), TS)])
+        stream = read_feed_stream(spark, folder, options={"maxFilesPerTrigger": "1"})
+        sf.start_keyed_upsert(sf.order_lines_of(stream, products), table, ckpt, compact_every=compact_every).awaitTermination()
+        return sorted(map(tuple, sf.read_keyed_table(spark, table).collect()))
+
+    def expected():
+        return sorted(map(tuple, _batch_rule(spark, folder, products).collect()))
+
+    assert run(range(5), 100) == expected()
+    opened, before = sf.read_keyed_table(spark, table), expected()
+    sf.compact_keyed_table(spark, table, 4)
+    after = sf.read_keyed_table(spark, table)
+    assert sorted(map(tuple, opened.collect())) == sorted(map(tuple, after.collect())) == before
+    assert run(range(5, 12), 2) == expected()  # a restart that compacts several times
+    folders = [f for f in os.listdir(table) if f.startswith("batch_id=")]
+    assert {f"batch_id={i}" for i in range(5)} <= set(folders) and len(folders) < 12
+    # A batch that is replayed after it was merged changes nothing.
+    sf.latest_per_key(sf.order_lines_of(spark.read.schema(schemas.ORDER_FEED).parquet(folder), products).where(
+        "msg_offset = 0")).write.mode("overwrite").parquet(f"{table}/batch_id=0")
+    assert sorted(map(tuple, sf.read_keyed_table(spark, table).collect())) == expected()
+
+
+def test_one_stream_serves_all_grains(spark):
+    lines = sf.order_lines_of(spark.createDataFrame(
+        [(i, "orders", "O", _message("O1", day, sales="2"), TS) for i, day in enumerate(["2023-01-10", "2023-01-10", "2023-05-02"])],
+        schemas.ORDER_FEED), _products(spark))
+    found = sf.at_grains(sf.period_totals(lines, "day"))
+    for grain, parts in sf.GRAIN_COLUMNS.items():
+        columns = ["order_id", "product", *parts, "event_time", "sales", "quantity", "profit"]
+        ours, alone = found.where(F.col("grain") == grain), sf.period_totals(lines, grain)
+        assert sorted(map(tuple, ours.select(*columns).collect())) == sorted(map(tuple, alone.select(*columns).collect()))
+        below = [p for p in sf.GRAIN_COLUMNS["day"] if p not in parts]
+        assert all(row[p] is None for row in ours.collect() for p in below)
+
+
 def test_watermark_emits_and_drops(spark):
     folder, out = tempfile.mkdtemp(prefix="feed-"), tempfile.mkdtemp(prefix="totals-")
     for i, day in enumerate(["2023-01-10", "2023-01-20", "2023-01-21", "2020-01-01"]):
