@@ -3,9 +3,10 @@
 Lines are equal enough when the sets of their character shingles have a
 Jaccard similarity of ``SIMILARITY``. Each distinct line gets a MinHash
 signature, cut into bands that meet with a probability of over 99 % at that
-similarity. All lines of a band's bucket are compared on their exact shingle
-sets; a large bucket is cut into parts, and every two parts meet in a task of
-their own. Of all lines that similar pairs connect, the first one in the order
+similarity. All lines of a band's bucket are compared; a large bucket is cut into
+parts, and every two parts meet in a task of their own. There, lines whose sketches
+of ``SKETCH`` bytes agree in too few places are far apart, and exact shingle sets
+decide about the others. Of all lines that similar pairs connect, the first one in the order
 of document ids and line numbers stays.
 
 Defined results: lines without a word stay, as they only space the text; a null
@@ -30,15 +31,23 @@ SIMILARITY = 0.8
 SHINGLE = 8
 BANDS, ROWS = 8, 3
 CHUNK = 1_000_000  # characters hashed at once; a longer line is a chunk of its own
+SKETCH = 64  # MinHash values of one byte each
+AGREE = 40  # places where two sketches must agree; over 99.9 % of lines at ``SIMILARITY`` do
 PART = 250_000  # characters in a part of a bucket; two parts are compared at once
 
-_draw = np.random.default_rng(11)
-_FACTORS = _draw.integers(1, 2**31, BANDS * ROWS, np.uint32) * np.uint32(2) + np.uint32(1)
-_MASKS = _draw.integers(0, 2**32, BANDS * ROWS, np.uint32)
 
 
-def band_keys(lines: list[str]) -> np.ndarray:
-    """One 64-bit key for each line and band."""
+def _draws(seed: int, n: int) -> list[tuple[np.uint32, np.uint32]]:
+    draw = np.random.default_rng(seed)
+    factors = draw.integers(1, 2**31, n, np.uint32) * np.uint32(2) + np.uint32(1)
+    return list(zip(factors, draw.integers(0, 2**32, n, np.uint32)))
+
+
+_BAND_DRAWS, _SKETCH_DRAWS = _draws(11, BANDS * ROWS), _draws(12, SKETCH)
+
+
+def _least_hashes(lines: list[str], draws: list[tuple[np.uint32, np.uint32]]) -> Iterator[np.ndarray]:
+    """For each draw, the smallest hash among the shingles of each line."""
     sizes = np.array([max(len(line), SHINGLE) for line in lines])
     text = "".join(line.ljust(SHINGLE, "\0") for line in lines).encode("utf-32-le", "surrogatepass")
     code = np.frombuffer(text, np.uint32)
@@ -48,9 +57,21 @@ def band_keys(lines: list[str]) -> np.ndarray:
     starts = np.cumsum(sizes) - sizes
     cuts = np.stack([starts, starts + sizes - SHINGLE + 1], 1).ravel()
     code = np.append(code, np.uint32(0))
+    for factor, mask in draws:
+        yield np.minimum.reduceat((code ^ mask) * factor, cuts)[::2]
+
+
+def sketches(lines: list[str]) -> np.ndarray:
+    """``SKETCH`` bytes for each line; similar lines agree in most of them."""
+    parts = [np.stack([(least >> np.uint32(8)).astype(np.uint8) for least in _least_hashes(chunk, _SKETCH_DRAWS)], 1)
+             for chunk in _chunks(lines)]
+    return np.concatenate(parts)
+
+
+def band_keys(lines: list[str]) -> np.ndarray:
+    """One 64-bit key for each line and band."""
     keys = np.zeros((len(lines), BANDS), np.uint64)
-    for k, (factor, mask) in enumerate(zip(_FACTORS, _MASKS)):
-        least = np.minimum.reduceat((code ^ mask) * factor, cuts)[::2]
+    for k, least in enumerate(_least_hashes(lines, _BAND_DRAWS)):
         band = keys[:, k // ROWS]
         band += least
         band *= np.uint64(0x9E3779B97F4A7C15)
@@ -84,17 +105,27 @@ def similar(x: set[str], y: set[str]) -> bool:
 def spanning_links(lines: Iterable[tuple[int, str]]) -> list[tuple[int, int]]:
     """Links that connect whatever similar pairs connect, at most one for each
     line: a search that meets every line once."""
-    links, rest = [], [(line_id, shingles(line)) for line_id, line in lines]
+    ids, texts = zip(*lines)
+    sets: list[set[str] | None] = [None] * len(ids)
+    sketch = sketches(list(texts)) if len(ids) > 8 else None  # a few lines are compared as fast without
+
+    def shingled(i: int) -> set[str]:
+        if sets[i] is None:
+            sets[i] = shingles(texts[i])
+        return sets[i]
+
+    links, rest = [], np.arange(len(ids))
     while len(rest) > 1:
-        queue = [rest.pop()]
-        while queue and rest:
-            at, own = queue.pop()
-            near, far = [], []
-            for other in rest:
-                (near if similar(own, other[1]) else far).append(other)
-            links += [(at, line_id) for line_id, _ in near]
-            queue += near
-            rest = far
+        queue, rest = [int(rest[-1])], rest[:-1]
+        while queue and len(rest):
+            at = queue.pop()
+            maybe = np.arange(len(rest)) if sketch is None else np.flatnonzero(
+                np.count_nonzero(sketch[rest] == sketch[at], axis=1) >= AGREE)
+            near = [k for k in maybe.tolist() if similar(shingled(at), shingled(int(rest[k])))]
+            found = rest[near].tolist()
+            links += [(ids[at], ids[i]) for i in found]
+            queue += found
+            rest = np.delete(rest, near)
     return links
 
 
