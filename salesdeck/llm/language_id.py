@@ -22,12 +22,14 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import BooleanType, DoubleType, StringType, StructField, StructType
 
+from salesdeck.llm.columns import with_text_results
 from salesdeck.llm.sampling import distinct_texts, text_hash
 
 GRAM_BITS = 13
 GRAM_LENGTHS = (1, 2, 3)
-CHUNK = 1_000_000  # characters counted at once; longer texts add up their chunks
+CHUNK = 1_000_000  # n-grams counted at once
 UNKNOWN = "und"
 
 # ASCII digits, marks and spaces all read as one space.
@@ -37,14 +39,14 @@ LETTER_BYTES = np.array([b if b >= 128 or chr(b).isalpha() else 32 for b in rang
 def gram_counts(text: str) -> np.ndarray:
     """Hashed counts of the n-grams of the lower-cased UTF-8 bytes."""
     counts = np.zeros(2**GRAM_BITS)
-    for low in range(0, len(text), CHUNK):
-        piece = f" {text[low:low + CHUNK]} ".lower().encode("utf-8", "replace")
-        data = LETTER_BYTES[np.frombuffer(piece, np.uint8)]
+    whole = np.frombuffer(f" {text} ".lower().encode("utf-8", "replace"), np.uint8)
+    for low in range(0, len(whole), CHUNK):
+        data = LETTER_BYTES[whole[low:low + CHUNK + max(GRAM_LENGTHS) - 1]]
         code = np.zeros(len(data), np.uint32)
         for n in range(1, max(GRAM_LENGTHS) + 1):
             code = code[:len(data) - n + 1] * np.uint32(257) + data[n - 1:]
             if n in GRAM_LENGTHS:
-                slot = (code + np.uint32(n)) * np.uint32(2654435761) >> np.uint32(32 - GRAM_BITS)
+                slot = (code[:CHUNK] + np.uint32(n)) * np.uint32(2654435761) >> np.uint32(32 - GRAM_BITS)
                 counts += np.bincount(slot, minlength=2**GRAM_BITS)
     return counts
 
@@ -94,44 +96,47 @@ def fit_languages(labelled: DataFrame, text: str = "text", lang: str = "lang", p
              .where(F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}")))
     rows = distinct_texts(known.select("lang", text_hash().alias("hash")), known, "lang", per_language)
 
-    def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def used(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """The number of texts and how many of them use each n-gram."""
+        texts, total = np.zeros(2**GRAM_BITS), 0
         for batch in batches:
-            counts = [gram_counts(t).astype(np.float32).tobytes() for t in batch.column(1).to_pylist()]
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(counts, pa.binary())], names=["lang", "counts"])
-
-    sample = rows.select("lang", "text").mapInArrow(counted, "lang string, counts binary").toArrow()
-    names = np.array(sample["lang"].to_pylist(), object)
-    counts = np.array([np.frombuffer(c, np.float32) for c in sample["counts"].to_pylist()]).reshape(-1, 2**GRAM_BITS)
-    idf = np.log((1 + len(counts)) / (1 + (counts > 0).sum(0))) + 1
-    vectors = _scaled(np.log1p(counts) * idf)
-    found, owners, reach = [], [], []
-    for name in sorted(set(names)):
-        own = vectors[names == name]
-        own = own[np.lexsort(own[:, :8].T)]  # the order in which Spark returned them must not matter
+            for text in batch.column(0):
+                texts += gram_counts(text.as_py()) > 0
+                total += 1
+        yield pa.RecordBatch.from_arrays([pa.array([total]), pa.array([texts.tobytes()], pa.binary())], names=["n", "texts"])
+
+    parts = rows.select("text").coalesce(8).mapInArrow(used, "n bigint, texts binary").collect()
+    total = sum(part["n"] for part in parts)
+    if not total:
+        return LanguageModel(np.zeros(2**GRAM_BITS), np.zeros((0, 2**GRAM_BITS)), [], np.zeros(0))
+    idf = np.log((1 + total) / (1 + sum(np.frombuffer(part["texts"]) for part in parts))) + 1
+
+    def clustered(known: pa.Table) -> pa.Table:
+        """Centroids of one language, and the smallest cosine that each of them accepts."""
+        own = _scaled(np.log1p(np.array([gram_counts(t) for t in sorted(known["text"].to_pylist())])) * idf)
         centres = _clusters(own, centroids)
         cosines = own @ centres.T
         nearest = np.argmax(cosines, axis=1)
-        for c, centre in enumerate(centres):
-            mine = cosines[nearest == c, c]
-            found.append(centre)
-            owners.append(name)
-            reach.append(np.quantile(mine, rejected) if len(mine) else 1.0)
-    return LanguageModel(idf, np.array(found), owners, np.array(reach))
+        reach = [np.quantile(cosines[nearest == c, c], rejected) if (nearest == c).any() else 1.0 for c in range(len(centres))]
+        return pa.table({"lang": [known["lang"][0].as_py()] * len(centres), "reach": pa.array(reach, pa.float64()),
+                         "centre": pa.array([c.tobytes() for c in centres], pa.binary())})
+
+    # The driver gets the centroids alone, a few for each language.
+    found = rows.select("lang", "text").groupBy("lang").applyInArrow(clustered, "lang string, reach double, centre binary")
+    ordered = sorted(found.collect(), key=lambda r: (r["lang"], r["centre"]))
+    return LanguageModel(idf, np.array([np.frombuffer(r["centre"]) for r in ordered]), [r["lang"] for r in ordered],
+                         np.array([r["reach"] for r in ordered]))
 
 
 def identify_language(docs: DataFrame, model: LanguageModel, text: str = "text", keep: list[str] | None = None) -> DataFrame:
     """``keep`` (all other columns, if not given) with ``lang_pred``, ``score``
     and ``recognised``; columns already called so are replaced."""
-    added = ("lang_pred", "score", "recognised")
-    keep = [c for c in docs.columns if c != text and c not in added] if keep is None else keep
-    rows = docs.select(*[F.col(f"`{c}`") for c in keep], F.col(f"`{text}`").alias("lang_pred"))
+    added = StructType([StructField("lang_pred", StringType()), StructField("score", DoubleType()),
+                        StructField("recognised", BooleanType())])
+    keep = [c for c in docs.columns if c != text and c not in added.names] if keep is None else keep
 
-    def predicted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            found = [model.predict(t.as_py()) for t in batch.column(len(keep))]
-            columns = [pa.array([f[i] for f in found], kind)
-                       for i, kind in enumerate((pa.string(), pa.float64(), pa.bool_()))]
-            yield pa.RecordBatch.from_arrays([*batch.columns[:-1], *columns], names=[*keep, *added])
+    def predicted(texts: pa.Array) -> list[pa.Array]:
+        found = [model.predict(t.as_py()) for t in texts]
+        return [pa.array([f[i] for f in found], kind) for i, kind in enumerate((pa.string(), pa.float64(), pa.bool_()))]
 
-    schema = rows.withColumn("score", F.lit(0.0)).withColumn("recognised", F.lit(True)).schema
-    return rows.mapInArrow(predicted, schema)
+    return with_text_results(docs, text, keep, added, predicted)

@@ -19,6 +19,7 @@ text or label are not learned from; with texts of one label only, all score 0.
 
 from __future__ import annotations
 
+import pickle
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -26,7 +27,9 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import DoubleType, StructField, StructType
 
+from salesdeck.llm.columns import with_text_results
 from salesdeck.llm.sampling import distinct_texts, text_hash
 from salesdeck.llm.wordhash import Words, slices
 
@@ -266,9 +269,17 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame | None = None, doc_id: str =
     else:
         marks = labels.select(F.col(f"`{doc_id}`").alias("id"), F.col(f"`{toxic}`").cast("int").alias("toxic"))
         known = texts.select(F.col(f"`{doc_id}`").alias("id"), text_hash(text).alias("hash")).join(marks, "id")
-    sample = sorted(distinct_texts(known.where(F.col("toxic").isin(0, 1)), texts.select(F.col(f"`{text}`").alias("text")),
-                                   "toxic", per_class).collect())
-    return train([r["text"] for r in sample], np.array([r["toxic"] for r in sample], np.int64))
+    sample = distinct_texts(known.where(F.col("toxic").isin(0, 1)), texts.select(F.col(f"`{text}`").alias("text")),
+                            "toxic", per_class)
+
+    def trained(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rows = sorted(row for batch in batches for row in zip(*(c.to_pylist() for c in batch.columns)))
+        model = train([text for text, _ in rows], np.array([toxic for _, toxic in rows], np.int64))
+        yield pa.RecordBatch.from_arrays([pa.array([pickle.dumps(model)], pa.binary())], names=["model"])
+
+    # One task trains, as the sample is bounded; only the model comes to the driver.
+    made = sample.select("text", "toxic").repartition(1).mapInArrow(trained, "model binary").first()
+    return pickle.loads(made["model"]) if made else ToxicityModel()
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel, text: str = "text", keep: list[str] | None = None,
@@ -276,12 +287,5 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel, text: str = "text", ke
     """``keep`` (all columns, if not given) with ``out_col``, which replaces a
     column of that name."""
     keep = [c for c in docs.columns if c != out_col] if keep is None else keep
-    rows = docs.select(*[F.col(f"`{c}`") for c in keep], F.col(f"`{text}`").alias(out_col))
-
-    def scored(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            scores = model.scores(batch.column(len(keep)).to_pylist())
-            yield pa.RecordBatch.from_arrays([*batch.columns[:-1], pa.array(scores, pa.float64())],
-                                             names=[*keep, out_col])
-
-    return rows.mapInArrow(scored, rows.drop(out_col).withColumn(out_col, F.lit(0.0)).schema)
+    return with_text_results(docs, text, keep, StructType([StructField(out_col, DoubleType())]),
+                             lambda texts: [pa.array(model.scores(texts.to_pylist()), pa.float64())])
