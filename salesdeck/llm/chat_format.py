@@ -48,12 +48,22 @@ def part_visitors(tokens: Mapping[str, int] = TOKENS_PER_UNIT) -> dict[str, Call
 
 def _visited(part: Column, visitors: Mapping[str, Callable[[Column], Column]]) -> Column:
     none = F.lit(None).cast("struct<kind:string,ref:string,tokens:int>")
-    seen = F.struct(escape(F.coalesce(part["text"], F.lit(""))).alias("text"), none.alias("attachment"))
+    seen = F.struct(F.coalesce(part["text"], F.lit("")).alias("text"), none.alias("attachment"))
     for kind, visit in visitors.items():
         seen = F.when(part["kind"] == kind, visit(part)).otherwise(seen)
     return seen
 
 
+def _content(seen: Column) -> Column:
+    """The parts as one text. Neighbouring texts are escaped together, as a control
+    string may begin in one and end in the next."""
+    start = F.struct(F.lit("").alias("done"), F.lit("").alias("open"))
+    return F.aggregate(seen, start, lambda at, part: F.when(
+        part["attachment"].isNull(), F.struct(at["done"].alias("done"), F.concat(at["open"], part["text"]).alias("open"))
+    ).otherwise(F.struct(F.concat(at["done"], escape(at["open"]), part["text"]).alias("done"), F.lit("").alias("open"))),
+        lambda at: F.concat(at["done"], escape(at["open"])))
+
+
 def format_chats(turns: DataFrame, tokens: Mapping[str, int] = TOKENS_PER_UNIT, learn: str = "assistant") -> DataFrame:
     """One row for each ``conv_id`` of ``turns`` (``conv_id``, ``turn``, ``role``
     and ``parts``, a list of ``PART``):
@@ -67,7 +77,7 @@ def format_chats(turns: DataFrame, tokens: Mapping[str, int] = TOKENS_PER_UNIT,
     seen = F.transform(F.coalesce("parts", F.array().cast(f"array<{PART}>")),
                        lambda p: _visited(p, part_visitors(tokens)))
     rows = (turns.select("conv_id", "turn", F.coalesce("role", F.lit("")).alias("role"), seen.alias("seen"))
-            .withColumn("content", F.array_join("seen.text", ""))
+            .withColumn("content", _content(F.col("seen")))
             .withColumn("head", F.concat(F.lit("<s>"), escape(F.col("role")), F.lit("[INST]")))
             .withColumn("line", F.concat("head", "content", F.lit("</s>"))))
     so_far = Window.partitionBy("conv_id").orderBy("turn", "role", "content").rowsBetween(Window.unboundedPreceding, 0)

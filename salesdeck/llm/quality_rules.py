@@ -17,6 +17,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from salesdeck.llm.columns import unused
 from salesdeck.llm.words import WORD, word_list
 
 # Frequent function words of English, German, French and Spanish.
@@ -112,13 +113,15 @@ def measures(text: Column) -> Column:
 def with_quality(docs: DataFrame, text: str = "text", base: Sequence[Rule] = BASE_RULES,
                  rules: Sequence[Rule] = RULES) -> DataFrame:
     """Add every measure, ``base_failed`` and ``kept`` to each document."""
+    found = unused(docs, "measures")
+
     def judged(m: Column) -> Column:
         base_ok, ok = F.lit(True), F.lit(True)
         for rule in base:
             base_ok = base_ok & rule.holds(m)
         for rule in rules:
             ok = ok & rule.holds(m)
-        return F.struct(m.alias("m"), (~base_ok).alias("base_failed"), (base_ok & ok).alias("kept"))
+        return F.struct(m.alias(found), (~base_ok).alias("base_failed"), (base_ok & ok).alias("kept"))
 
     verdict = F.transform(F.array(measures(F.col(text))), judged)
     names = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "n_stop_words", "n_lines")
@@ -126,5 +129,5 @@ def with_quality(docs: DataFrame, text: str = "text", base: Sequence[Rule] = BAS
     # inline() keeps the verdict as one evaluated row instead of copying its
     # expression into every column.
     return (docs.select(*[F.col(f"`{c}`") for c in plain], F.inline(verdict))
-            .select(*[F.col(f"`{c}`") for c in plain if c != "m"], *[F.col("m")[n].alias(n) for n in names],
+            .select(*[F.col(f"`{c}`") for c in plain], *[F.col(found)[n].alias(n) for n in names],
                     "base_failed", "kept"))

@@ -14,6 +14,7 @@ import json
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from salesdeck.llm.columns import unused
 from salesdeck.llm.stored import stored
 
 SLOTS = 65_537
@@ -45,8 +46,10 @@ def with_shard(df: DataFrame, keys: list[str], shards: int, slots: int = SLOTS,
     ``out_col`` is replaced.
     """
     table = F.from_json(F.lit(json.dumps(lookup_table(shards, slots))), "array<int>")
+    place = unused(df, "slot")
     # Stored, so that plans name the table instead of spelling out its slots.
-    placed = stored(df.sparkSession.range(1, numPartitions=1).select(F.posexplode(table).alias("_slot", out_col)))
+    placed = stored(df.sparkSession.range(1, numPartitions=1).select(F.posexplode(table).alias(place, "_shard")))
     slot = F.pmod(F.xxhash64(*[F.col(f"`{k}`") for k in keys]), F.lit(slots)).cast("int")
-    rows = df.drop(out_col).withColumn("_slot", slot)
-    return rows.join(F.broadcast(placed), "_slot").drop("_slot")
+    kept = [F.col(f"`{c}`") for c in df.columns if c != out_col]
+    rows = df.select(*kept, slot.alias(place)).join(F.broadcast(placed.withColumnRenamed("_shard", out_col)), place)
+    return rows.drop(place)

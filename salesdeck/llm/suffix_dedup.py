@@ -42,12 +42,12 @@ GRAM = 16
 BUCKET_BYTES = 8_000_000  # of text for each bucket
 
 RUN = {"hash": "u4", "text": "u8", "doc": "i8", "key": "i8", "start": "i4", "count": "i4"}
-FOUND = {"key": "i8", "start": "i4", "count": "i4", "open": "i4"}  # open: 1 + the shard of an open run, else 0
+FOUND = {"key": "i8", "start": "i4", "count": "i4", "open": "i8"}  # open: 1 + the shard of an open run, else 0
 OPEN = {"doc": "i8", "key": "i8", "start": "i4", "count": "i4"}
 FIRST = {"string": "u8", "doc": "i8", "key": "i8", "start": "i4"}
 BY_BYTE = ("text", "doc", "start", "count", "open")  # stored as all first bytes, then all second ones, and so on
-BLOCK = pa.schema([("bucket", pa.int32()), ("data", pa.binary())])
-BLOCK_DDL = "bucket int, data binary"
+BLOCK = pa.schema([("bucket", pa.int64()), ("data", pa.binary())])
+BLOCK_DDL = "bucket bigint, data binary"
 Columns = dict[str, np.ndarray]
 
 
@@ -84,7 +84,7 @@ def _dealt(bucket: np.ndarray, columns: Columns, kinds: dict[str, str]) -> pa.Ta
     order = np.argsort(bucket, kind="stable")
     numbers, cuts = np.unique(bucket[order], return_index=True)
     blocks = [_packed({k: v[own] for k, v in columns.items()}, kinds) for own in np.split(order, cuts[1:])]
-    return pa.table([pa.array(numbers, pa.int32()), pa.array(blocks, pa.binary())], schema=BLOCK)
+    return pa.table([pa.array(numbers, pa.int64()), pa.array(blocks, pa.binary())], schema=BLOCK)
 
 
 def _joined(a: np.ndarray, b: np.ndarray) -> np.ndarray:
@@ -273,7 +273,7 @@ def repeated_passages(docs: DataFrame, doc_id: str = "doc_id", text: str = "text
             pieces = [data[r][s:s + c + LENGTH - 1] for r, s, c in zip(
                 row[part].tolist(), records["start"].tolist(), records["count"].tolist())]
             made.append(_packed(records, OPEN, b"".join(pieces)))
-        return pa.table([pa.array(numbers - 1, pa.int32()), pa.array(made, pa.binary())], schema=BLOCK)
+        return pa.table([pa.array(numbers - 1, pa.int64()), pa.array(made, pa.binary())], schema=BLOCK)
 
     def settle(block: pa.Table) -> pa.Table:
         runs, data = _unpacked((b.as_py() for b in block["data"]), OPEN)
@@ -311,7 +311,7 @@ def repeated_passages(docs: DataFrame, doc_id: str = "doc_id", text: str = "text
 
     runs = keyed.mapInArrow(run_blocks, BLOCK_DDL)
     found = stored(runs.groupBy("bucket").applyInArrow(compare, BLOCK_DDL))
-    homes = keyed.withColumn("bucket", F.pmod("key", F.lit(buckets)).cast("int")).groupBy("bucket")
+    homes = keyed.withColumn("bucket", F.pmod("key", F.lit(buckets))).groupBy("bucket")
     open_runs = homes.cogroup(found.groupBy("bucket")).applyInArrow(open_texts, BLOCK_DDL)
     settled = open_runs.groupBy("bucket").applyInArrow(settle, BLOCK_DDL).groupBy("bucket").applyInArrow(merge, BLOCK_DDL)
     result = homes.cogroup(found.union(settled).groupBy("bucket")).applyInArrow(
