@@ -58,7 +58,8 @@ class WordEncoder:
         """The ids of each word. Many words go to the tokenizer as one text, with a mark between them."""
         step = 100 if len(self.mark) == 1 else 1
         groups = [words[i:i + step] for i in range(0, len(words), step)]
-        texts = self.tokenizer.encode_batch_fast([f" {MARK} ".join(group) for group in groups], add_special_tokens=False)
+        # One by one, as the tokenizer's results take far more memory than the ids.
+        texts = (self.tokenizer.encode_batch_fast([f" {MARK} ".join(group)], add_special_tokens=False)[0] for group in groups)
         sizes, values = [np.zeros(1, np.int64)], [np.empty(0, np.int32)]
         for group, text in zip(groups, texts):
             ids = np.array(text.ids, np.int32)
