@@ -9,7 +9,6 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from salesdeck import schemas
-from salesdeck.functions.calendar import epoch_days
 from salesdeck.functions.columns import conform
 from salesdeck.functions.json import with_json
 from salesdeck.operators.decode import unwrap_json_string
@@ -64,13 +63,6 @@ def review_version_history(spark: SparkSession, root: str) -> DataFrame:
         "r.event_no", F.timestamp_micros("r.micros").cast("timestamp_ntz").alias("ingest_ts"), "r.line")), REVIEW_VERSIONS)
 
 
-def _orders(spark: SparkSession, root: str, *columns: str) -> DataFrame:
-    """One row for each order: its header with the smallest row id, as first landed."""
-    headers = inputs.table(spark, root, "order_headers").withColumn("order_date", epoch_days("order_date"))
-    first = F.min_by(F.struct(*columns), F.struct("row_id", "ingest_ts")).alias("first")
-    return headers.groupBy("order_id").agg(first).select("order_id", "first.*")
-
-
 def _month(day: str) -> Column:
     return F.trunc(day, "month")
 
@@ -85,7 +77,7 @@ def sales_revisions(spark: SparkSession, root: str) -> DataFrame:
     a line counts once it and its order have both landed."""
     lines = once_per_row(inputs.table(spark, root, "order_lines").select("row_id", "order_id", "sales", "ingest_ts"),
                          keep_order_col=True)
-    orders = _orders(spark, root, "order_date", "ingest_ts").withColumnRenamed("ingest_ts", "order_ts")
+    orders = inputs.orders_by_id(spark, root, "order_date", "ingest_ts").withColumnRenamed("ingest_ts", "order_ts")
     landed = lines.join(orders, "order_id").select(
         _month("order_date").alias("order_month"), F.trunc(F.greatest("ingest_ts", "order_ts"), "month").alias("known"), "sales")
     late = (landed.groupBy("order_month", "known").agg(F.count("*").alias("lines"), F.sum("sales").alias("sales"))
@@ -100,7 +92,7 @@ def customer_retention(spark: SparkSession, root: str) -> DataFrame:
     """Customers by the month of their first order: how many order again in each
     later month, and for how much."""
     lines = once_per_row(inputs.table(spark, root, "order_lines").select("row_id", "order_id", "sales", "ingest_ts"))
-    orders = _orders(spark, root, "customer", "order_date").where("customer IS NOT NULL")
+    orders = inputs.orders_by_id(spark, root, "customer", "order_date").where("customer IS NOT NULL")
     sold = orders.join(lines.groupBy("order_id").agg(F.sum("sales").alias("sales")), "order_id", "left")
     # A customer has at most one row for each month from here on.
     active = sold.groupBy("customer", _month("order_date").alias("month")).agg(

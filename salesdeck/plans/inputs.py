@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from salesdeck.functions.calendar import epoch_days
 from salesdeck.operators.orders import complete_rows, decode_orders, once_per_row
 from salesdeck.session import ensure_utc
 from salesdeck.sources.feed import read_feed
@@ -33,6 +35,13 @@ def orders(spark: SparkSession, root: str, complete: bool = False) -> DataFrame:
     return decode_orders(_landed(spark, root, "order_headers", complete))
 
 
+def orders_by_id(spark: SparkSession, root: str, *columns: str) -> DataFrame:
+    """One row for each order: its header with the smallest row id, as first landed."""
+    headers = table(spark, root, "order_headers").withColumn("order_date", epoch_days("order_date"))
+    first = F.min_by(F.struct(*columns), F.struct("row_id", "ingest_ts")).alias("first")
+    return headers.groupBy("order_id").agg(first).select("order_id", "first.*")
+
+
 def sold_lines(spark: SparkSession, root: str, *order_cols: str, complete: bool = False) -> DataFrame:
     """Order lines joined to their headers on order_id.
 
