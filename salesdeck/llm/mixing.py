@@ -30,6 +30,8 @@ from salesdeck.llm.words import word_count
 # Documents of one source and length are numbered in so many parts, so that no
 # group of copies is sorted in one task.
 PARTS = 64
+# Lengths of one source that are rounded before they join the others.
+STRETCH = 500
 TOLERANCE = 1e-9
 MAX_STEPS = 40
 
@@ -97,18 +99,25 @@ def _rates(classes: Column, documents: Column, ratio: Column) -> Column:
 
 def _whole_copies(classes: Column, most: int) -> Column:
     """Copies of all documents of each length, longest first. What rounding
-    leaves over, in words, passes on to the next length."""
-    start = F.struct(F.lit(0.0).alias("due"), F.array().cast("array<struct<size:bigint,copies:bigint>>").alias("done"))
+    leaves over, in words, passes on to the next length.
+
+    The list grows by stretches, since Spark copies what ``aggregate`` has so far
+    with each step.
+    """
+    whole = "array<struct<size:bigint,copies:bigint>>"
+    start = F.struct(F.lit(0.0).alias("due"), F.array().cast(whole).alias("done"))
 
     def add(acc: Column, c: Column) -> Column:
         due = acc["due"] + c["size"] * c["n"] * c["rate"]
         copies = F.greatest(F.lit(0), F.least(F.round(due / c["size"]), c["n"] * most)).cast("bigint")
-        return F.transform(F.array(F.struct(due.alias("due"), copies.alias("copies"))), lambda v: F.struct(
-            (v["due"] - v["copies"] * c["size"]).alias("due"),
-            F.concat(acc["done"], F.array(F.struct(c["size"].alias("size"), v["copies"].alias("copies")))).alias(
-                "done")))[0]
+        return F.struct((due - copies * c["size"]).alias("due"), F.concat(
+            acc["done"], F.array(F.struct(c["size"].alias("size"), copies.alias("copies")))).alias("done"))
+
+    def add_stretch(acc: Column, first: Column) -> Column:
+        stretch = F.aggregate(F.slice(classes, first, STRETCH), start.withField("due", acc["due"]), add)
+        return _with(stretch, lambda s: F.struct(s["due"].alias("due"), F.concat(acc["done"], s["done"]).alias("done")))
 
-    return F.aggregate(classes, start, add, lambda acc: acc["done"])
+    return F.aggregate(F.sequence(F.lit(1), F.size(classes), F.lit(STRETCH)), start, add_stretch, lambda acc: acc["done"])
 
 
 def mix_sources(docs: DataFrame, weights: Sequence[int] = (1, 2, 3), most: int = 3, source: str = "source",

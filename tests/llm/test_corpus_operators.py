@@ -96,6 +96,17 @@ def test_mix_meets_targets(spark, docs, rows):
     assert mix_sources(docs.limit(0)).count() == 0
 
 
+def test_each_source_of_many_lengths_meets_its_target(spark):
+    lengths = spark.range(4_000).select(
+        F.col("id").alias("doc_id"), F.concat(F.lit("s"), F.col("id") % 3).alias("source"),
+        F.repeat(F.lit("a "), (F.col("id") + 1).cast("int") % 2_003).alias("text"))
+    found = mix_sources(lengths, keep=["doc_id", "source"]).groupBy("source").agg(
+        F.sum("size").alias("words"), F.sum(F.col("size") * F.col("copies")).alias("taken"), F.first("target").alias("target")).collect()
+    share = {"s0": 1 / 6, "s1": 2 / 6, "s2": 3 / 6}
+    total = sum(r.words for r in found)
+    assert all(abs(r.target - share[r.source] * total) < 1 and abs(r.taken - r.target) < 10 for r in found)
+
+
 def test_masks_cover_the_radius():
     draw, masks = random.Random(1), covering_masks(4)
     for _ in range(2000):
