@@ -16,6 +16,12 @@ reach, so three steps leave little to sort:
    ``BUCKET_BYTES`` is dealt over several shards, and the strings of each, with
    their smallest documents, are then merged by 64-bit hash.
 
+A passage that many documents hold would fill one hash with their runs. Hence a
+hash that more than ``COMMON`` runs of one batch share is settled there as in step
+3, and only the batch's distinct strings leave it, to be merged with those of other
+batches and shards. Of one hash, a task never gets more than ``COMMON`` runs for
+each batch of documents.
+
 Records travel in binary blocks, one for each bucket and batch, and buckets grow
 in number with the corpus, not in size.
 
@@ -40,6 +46,7 @@ from salesdeck.llm.wordhash import slices, span_hashes
 LENGTH = 50
 GRAM = 16
 BUCKET_BYTES = 8_000_000  # of text for each bucket
+COMMON = 32
 
 RUN = {"hash": "u4", "text": "u8", "doc": "i8", "key": "i8", "start": "i4", "count": "i4"}
 FOUND = {"key": "i8", "start": "i4", "count": "i4", "open": "i8"}  # open: 1 + the shard of an open run, else 0
@@ -122,6 +129,15 @@ def text_runs(texts: list[bytes]) -> Columns:
             "text": span_hashes(data, at[first], at[first] + count + LENGTH - 1) >> np.uint64(16)}
 
 
+def common_hashes(hashes: np.ndarray, most: int) -> np.ndarray:
+    """The places of hashes that occur more than ``most`` times, equal ones together."""
+    low = (hashes & np.uint64(0xFFFFF)).astype(np.int64)
+    maybe = np.flatnonzero(np.bincount(low)[low] > most)  # few are left to sort
+    _, own, n = np.unique(hashes[maybe], return_inverse=True, return_counts=True)
+    by_hash = np.argsort(own, kind="stable")
+    return maybe[by_hash[n[own[by_hash]] > most]]
+
+
 def repeats_and_open(run: Columns) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """The order in which runs were compared, and which of them, in this order,
     repeat a smaller document whole or stay open."""
@@ -192,11 +208,19 @@ def repeated_starts(runs: Columns, data: np.ndarray, split: bool = False) -> tup
             "count": np.diff(np.r_[first, len(run)]), "open": np.zeros(len(first), np.int32)}, first_starts
 
 
-def shards(bucket: int, buckets: int, sizes: np.ndarray) -> np.ndarray:
+def shards(bucket: int, buckets: int, sizes: np.ndarray, common: np.ndarray | bool = False,
+           bucket_bytes: int = BUCKET_BYTES) -> np.ndarray:
     """The shard of each open run of a bucket, by their bytes: the bucket itself,
-    or numbers from ``buckets`` on if its text is too much for one."""
-    part = np.cumsum(sizes) // BUCKET_BYTES
-    return bucket + buckets * (part + 1 if len(part) and part[-1] else part)
+    or numbers from ``buckets`` on if its text is too much for one or the run's
+    hash is ``common``, so that other tasks have strings to merge with."""
+    part = np.cumsum(sizes) // bucket_bytes
+    return bucket + buckets * (part + 1) * ((part[-1:] > 0) | common)
+
+
+def _pieces(data: dict[int, bytes], row: np.ndarray, runs: Columns) -> bytes:
+    """The text of runs, each from its row of ``data``, one after the other."""
+    return b"".join(data[r][s:s + c + LENGTH - 1] for r, s, c in zip(
+        row.tolist(), runs["start"].tolist(), runs["count"].tolist()))
 
 
 def repeated_firsts(starts: Columns) -> Columns:
@@ -213,15 +237,32 @@ def _bytes(text: str | None) -> bytes:
     return (text or "").encode("utf-8", "replace")
 
 
-def repeated_passages(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
+def repeated_passages(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
+                      bucket_bytes: int = BUCKET_BYTES, common_runs: int = COMMON) -> DataFrame:
     """``doc_id``, ``n_bytes``, ``n_removed``, ``n_spans`` (removed stretches) and
     ``kept``, the bytes that remain, for every document."""
     rows = docs.select(F.col(f"`{doc_id}`").cast("bigint").alias("doc_id"), F.col(f"`{text}`").alias("text"))
     total = rows.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    buckets = total // BUCKET_BYTES + 1
+    buckets = total // bucket_bytes + 1
     key: Column = F.xxhash64("doc_id", "text")  # rows of one id and text lose the same bytes
     keyed = rows.withColumn("key", key)
 
+    def to_merge(firsts: Columns) -> pa.Table:
+        return _dealt(-1 - (firsts["string"] % np.uint64(buckets)).astype(np.int64), firsts, FIRST)  # below 0, apart
+
+    def settle_common(run: Columns, row: np.ndarray, texts: pa.Array) -> Iterator[pa.Table]:
+        """What the batch tells about runs of common hashes, and a mark for each hash."""
+        data = {r: _bytes(texts[r].as_py()) for r in np.unique(row).tolist()}
+        size = np.cumsum(run["count"] + LENGTH - 1)
+        for own in np.split(np.arange(len(row)), np.flatnonzero(np.diff(size // bucket_bytes)) + 1):
+            part = {k: run[k][own] for k in OPEN}
+            found, firsts = repeated_starts(part, np.frombuffer(_pieces(data, row[own], part), np.uint8), True)
+            yield _dealt(buckets + found["key"] % buckets, found, FOUND)
+            yield to_merge(firsts)
+        hashes = np.unique(run["hash"])
+        yield _dealt((hashes >> np.uint64(32)) % np.uint64(buckets), {
+            k: hashes if k == "hash" else np.zeros(len(hashes), np.int64) for k in RUN}, RUN)
+
     def run_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             doc = batch.column(0).fill_null(2**63 - 1).to_numpy()
@@ -231,20 +272,38 @@ def repeated_passages(docs: DataFrame, doc_id: str = "doc_id", text: str = "text
                 run = text_runs(part)
                 own = run.pop("text_no") + done
                 done += len(part)
-                parts.append(run | {"doc": doc[own], "key": keys[own]})
+                parts.append(run | {"doc": doc[own], "key": keys[own], "row": own})
             if parts:
                 run = {k: np.concatenate([p[k] for p in parts]) for k in parts[0]}
+                row = run.pop("row")
+                common = common_hashes(run["hash"], common_runs)
+                if len(common):
+                    for table in settle_common({k: v[common] for k, v in run.items()}, row[common], batch.column(1)):
+                        yield from table.to_batches()
+                    run = {k: np.delete(v, common) for k, v in run.items()}
                 yield from _dealt((run["hash"] >> np.uint64(32)) % np.uint64(buckets), run, RUN).to_batches()
 
     def compare(block: pa.Table) -> pa.Table:
+        bucket = block["bucket"][0].as_py()
+        if bucket < 0:  # strings to merge
+            return block
+        if bucket >= buckets:  # found within a batch
+            return pa.table([pa.array([bucket - buckets] * len(block), pa.int64()), block["data"]], schema=BLOCK)
         run, _ = _unpacked((b.as_py() for b in block["data"]), RUN)
+        mark = run["count"] == 0
+        common = np.unique(run["hash"][mark])
+        run = {k: v[~mark] for k, v in run.items()}
+        if not len(run["hash"]):
+            return BLOCK.empty_table()
         order, whole, unclear = repeats_and_open(run)
-        bucket = block["bucket"][0].as_py()
+        is_common = np.isin(run["hash"][order], common)
+        unclear |= is_common & ~whole
         told = whole | unclear
         found = {k: run[k][order[told]] for k in ("key", "start", "count")}
         is_open = np.zeros(len(found["key"]), np.int64)
         left = np.flatnonzero(unclear[told])
-        is_open[left] = 1 + shards(bucket, buckets, found["count"][left].astype(np.int64) + LENGTH - 1)
+        is_open[left] = 1 + shards(bucket, buckets, found["count"][left].astype(np.int64) + LENGTH - 1,
+                                   is_common[told][left], bucket_bytes)
         return _dealt(found["key"] % buckets, found | {"open": is_open}, FOUND)
 
     def by_key(table: pa.Table) -> tuple[np.ndarray, np.ndarray]:
@@ -270,16 +329,13 @@ def repeated_passages(docs: DataFrame, doc_id: str = "doc_id", text: str = "text
         for part in np.split(by_bucket, cuts[1:]):
             at = own[part]
             records = {"doc": doc[part], **{k: found[k][at] for k in ("key", "start", "count")}}
-            pieces = [data[r][s:s + c + LENGTH - 1] for r, s, c in zip(
-                row[part].tolist(), records["start"].tolist(), records["count"].tolist())]
-            made.append(_packed(records, OPEN, b"".join(pieces)))
+            made.append(_packed(records, OPEN, _pieces(data, row[part], records)))
         return pa.table([pa.array(numbers - 1, pa.int64()), pa.array(made, pa.binary())], schema=BLOCK)
 
     def settle(block: pa.Table) -> pa.Table:
         runs, data = _unpacked((b.as_py() for b in block["data"]), OPEN)
         found, firsts = repeated_starts(runs, np.frombuffer(data, np.uint8), block["bucket"][0].as_py() >= buckets)
-        to_merge = -1 - (firsts["string"] % np.uint64(buckets)).astype(np.int64)  # below 0, apart from the others
-        return pa.concat_tables([_dealt(found["key"] % buckets, found, FOUND), _dealt(to_merge, firsts, FIRST)])
+        return pa.concat_tables([_dealt(found["key"] % buckets, found, FOUND), to_merge(firsts)])
 
     def merge(block: pa.Table) -> pa.Table:
         if block["bucket"][0].as_py() >= 0:
@@ -310,10 +366,12 @@ def repeated_passages(docs: DataFrame, doc_id: str = "doc_id", text: str = "text
                          "kept": pa.array(kept, pa.binary())})
 
     runs = keyed.mapInArrow(run_blocks, BLOCK_DDL)
-    found = stored(runs.groupBy("bucket").applyInArrow(compare, BLOCK_DDL))
+    compared = stored(runs.groupBy("bucket").applyInArrow(compare, BLOCK_DDL))
+    found, strings = compared.where("bucket >= 0"), compared.where("bucket < 0")
     homes = keyed.withColumn("bucket", F.pmod("key", F.lit(buckets))).groupBy("bucket")
     open_runs = homes.cogroup(found.groupBy("bucket")).applyInArrow(open_texts, BLOCK_DDL)
-    settled = open_runs.groupBy("bucket").applyInArrow(settle, BLOCK_DDL).groupBy("bucket").applyInArrow(merge, BLOCK_DDL)
+    settled = open_runs.groupBy("bucket").applyInArrow(settle, BLOCK_DDL).union(strings).groupBy("bucket").applyInArrow(
+        merge, BLOCK_DDL)
     result = homes.cogroup(found.union(settled).groupBy("bucket")).applyInArrow(
         cut, "doc_id bigint, n_bytes bigint, n_removed bigint, n_spans bigint, kept binary")
     return result.withColumnRenamed("doc_id", doc_id)

@@ -156,8 +156,8 @@ def test_benchmark_windows_by_brute_force(spark, docs, rows):
     assert sorted(str((r.doc_id, r.n_words, r.n_hit, sorted(r["items"]), r.bad)) for r in result) == sorted(expected)
 
 
-def test_passages_by_brute_force(monkeypatch, docs, rows):
-    monkeypatch.setattr(suffix_dedup, "BUCKET_BYTES", 4000)  # several buckets for a small table
+@pytest.mark.parametrize("common_runs", [1, 3, 32])
+def test_passages_by_brute_force(docs, rows, common_runs):
     order = lambda i: 2**63 if i is None else i
     texts, first = [(i, (t or "").encode()) for i, t, *_ in rows], {}
     for i, text in texts:
@@ -170,16 +170,18 @@ def test_passages_by_brute_force(monkeypatch, docs, rows):
             gone[s:s + 50] |= first[text[s:s + 50]] < order(i)
         spans = int(np.sum(np.diff(np.r_[0, gone.astype(int)]) == 1))
         expected.append(str((i, int(gone.sum()), spans, bytes(np.frombuffer(text, np.uint8)[~gone]))))
-    found = suffix_dedup.repeated_passages(docs).collect()
+    # Several buckets for a small table, over more than one task.
+    found = suffix_dedup.repeated_passages(docs.repartition(3), bucket_bytes=4000, common_runs=common_runs).collect()
     assert sorted(str((r.doc_id, r.n_removed, r.n_spans, bytes(r.kept))) for r in found) == sorted(expected)
 
 
-def test_open_text_of_a_common_passage_is_split(monkeypatch, spark):
-    monkeypatch.setattr(suffix_dedup, "BUCKET_BYTES", 4000)
+@pytest.mark.parametrize("common_runs", [20, 1000])
+def test_open_text_of_a_common_passage_is_split(spark, common_runs):
     sizes = np.full(1000, 70)
-    own = suffix_dedup.shards(3, 10, sizes)
+    own = suffix_dedup.shards(3, 10, sizes, bucket_bytes=4000)
     assert np.bincount(own, sizes).max() <= 4000 + 70 and set(own % 10) == {3} and own.min() >= 10
     assert set(suffix_dedup.shards(3, 10, sizes[:50])) == {3}
+    assert suffix_dedup.shards(3, 10, sizes[:2], np.array([False, True])).tolist() == [3, 13]
     draw = random.Random(6)
     letters = lambda n: "".join(draw.choices("abcdefghijklmnopqrstuvwxyz", k=n))
     passage, ends = letters(60), [letters(20) for _ in range(150)]
@@ -192,10 +194,20 @@ def test_open_text_of_a_common_passage_is_split(monkeypatch, spark):
             if first.setdefault(text[s:s + 50], i) < i:
                 gone |= set(range(s, s + 50))
         expected[i] = "".join(c for at, c in enumerate(text) if at not in gone)
-    found = suffix_dedup.repeated_passages(spark.createDataFrame(rows, "doc_id bigint, text string")).collect()
+    df = spark.createDataFrame(rows, "doc_id bigint, text string").repartition(5)
+    found = suffix_dedup.repeated_passages(df, bucket_bytes=4000, common_runs=common_runs).collect()
     assert {r.doc_id: bytes(r.kept).decode() for r in found} == expected
 
 
+def test_runs_of_one_hash_stay_few_for_each_batch():
+    draw = np.random.default_rng(3)
+    hashes = np.r_[np.full(40, 7), draw.integers(8, 2**62, 5000), np.full(33, 5), np.full(32, 6)].astype(np.uint64)
+    draw.shuffle(hashes)
+    common = suffix_dedup.common_hashes(hashes, 32)
+    assert hashes[common].tolist() == [5] * 33 + [7] * 40
+    assert not len(suffix_dedup.common_hashes(hashes[:0], 32))
+
+
 def test_lines_keep_one_of_each_group(spark):
     line = " ".join(f"word{i}" for i in range(60))
     rows = [(1, f"{line}\n\nshort"), (2, f"{line} end\nshort"), (3, line.replace("word30", "other")), (4, None),
