@@ -41,7 +41,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from salesdeck.llm.stored import stored
-from salesdeck.llm.wordhash import slices, span_hashes
+from salesdeck.llm.wordhash import SLICE, slices, span_hashes
 
 LENGTH = 50
 GRAM = 16
@@ -254,7 +254,7 @@ def repeated_passages(docs: DataFrame, doc_id: str = "doc_id", text: str = "text
         """What the batch tells about runs of common hashes, and a mark for each hash."""
         data = {r: _bytes(texts[r].as_py()) for r in np.unique(row).tolist()}
         size = np.cumsum(run["count"] + LENGTH - 1)
-        for own in np.split(np.arange(len(row)), np.flatnonzero(np.diff(size // bucket_bytes)) + 1):
+        for own in np.split(np.arange(len(row)), np.flatnonzero(np.diff(size // min(bucket_bytes, SLICE))) + 1):
             part = {k: run[k][own] for k in OPEN}
             found, firsts = repeated_starts(part, np.frombuffer(_pieces(data, row[own], part), np.uint8), True)
             yield _dealt(buckets + found["key"] % buckets, found, FOUND)
@@ -275,6 +275,7 @@ def repeated_passages(docs: DataFrame, doc_id: str = "doc_id", text: str = "text
                 parts.append(run | {"doc": doc[own], "key": keys[own], "row": own})
             if parts:
                 run = {k: np.concatenate([p[k] for p in parts]) for k in parts[0]}
+                parts.clear()
                 row = run.pop("row")
                 common = common_hashes(run["hash"], common_runs)
                 if len(common):
