@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -106,14 +108,15 @@ def _day(text: Column) -> Column:
     return F.when(text.rlike(r"^\s*\d{4}-\d{2}-\d{2}"), text.try_cast("date"))
 
 
-def explode_feed(feed: DataFrame, value_col: str = "value") -> DataFrame:
-    """One typed row per order line of each feed message.
+def explode_feed(feed: DataFrame, value_col: str = "value", keep: Sequence[str] = ("msg_offset",)) -> DataFrame:
+    """One typed row per order line of each feed message, after the message's
+    own columns in ``keep``.
 
     Values that are not a JSON object, or carry no lines, give no rows. Money
     parses to decimal(18,4) rounded half up, quantity to int, discount to
     double; unparseable text is null.
     """
-    keep = [c for c in ("msg_offset",) if c in feed.columns]
+    keep = [c for c in keep if c in feed.columns]
     fields = ["order_id", "order_date", "ship_date", "ship_mode", "customer_id"]
     lines = with_json(feed, value_col, schemas.ORDER_MESSAGE, "m").select(
         *keep, *[F.col(f"m.{f}").alias(f) for f in fields], F.explode("m.order_details").alias("d"))

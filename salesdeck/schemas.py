@@ -39,6 +39,9 @@ ORDER_FEED = _struct(
     ("msg_offset", LongType()), ("topic", StringType()), ("msg_key", StringType()),
     ("value", StringType()), ("broker_ts", TimestampNTZType()))
 
+FEED_FILES = _struct(
+    ("msg_offset", LongType()), ("file_no", LongType()), ("broker_ts", TimestampNTZType()), ("value", StringType()))
+
 DOC_LOG = _struct(("topic", StringType()), ("ingest_ts", TimestampNTZType()), ("line", StringType()))
 
 DOC_CHANGES = _struct(
@@ -74,6 +77,7 @@ WEB_PAGES = _struct(
 TABLES = {
     "products": PRODUCTS, "locations": LOCATIONS, "customers": CUSTOMERS,
     "order_headers": ORDER_HEADERS, "order_lines": ORDER_LINES, "order_feed": ORDER_FEED,
+    "feed_files": FEED_FILES,
     "doc_log": DOC_LOG, "doc_changes": DOC_CHANGES, "lexicon_lines": LEXICON_LINES, "sales_extract": SALES_EXTRACT,
     "scraped_reviews": SCRAPED_REVIEWS, "post_cards": POST_CARDS, "web_pages": WEB_PAGES,
 }

@@ -10,8 +10,9 @@ from __future__ import annotations
 
 import hashlib
 import uuid
+from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
@@ -26,20 +27,21 @@ MEASURES = ["sales", "quantity", "profit"]
 KEYED_COLUMNS = [*SERVING_KEY, *MEASURES, "msg_offset"]
 
 
-def order_lines_of(messages: DataFrame, products: DataFrame) -> DataFrame:
+def order_lines_of(messages: DataFrame, products: DataFrame, keep: Sequence[str] = ("msg_offset",)) -> DataFrame:
     """Serving rows of feed messages: one per line whose product id is an
-    integer product row id, with product name, category and calendar.
+    integer product row id, with product name, category, calendar and the
+    message's columns in ``keep``.
 
     Shared by the stream and by the batch replay, so both give the same rows.
     """
-    lines = explode_feed(messages)
+    lines = explode_feed(messages, keep=keep)
     prods = products.select(F.col("row_id").alias("_pid"), F.col("product_name").alias("product"),
                             "category", "sub_category")
     joined = lines.join(prods, F.col("product_id").try_cast("bigint") == F.col("_pid"), "inner")
-    return with_calendar(joined).select("msg_offset", "order_date", *SERVING_KEY, *MEASURES)
+    return with_calendar(joined).select(*keep, "order_date", *SERVING_KEY, *MEASURES)
 
 
-def _winner() -> F.Column:
+def _winner() -> Column:
     """Per key: the line of the greatest offset, then greatest sales, profit, quantity."""
     return F.max_by(F.struct(*MEASURES),
                     F.struct("msg_offset", "sales", "profit", "quantity")).alias("w")
@@ -210,6 +212,32 @@ def read_current_totals(spark: SparkSession, path: str, schema: StructType) -> D
     return rows.groupBy(*group).agg(F.max_by(F.struct(*MEASURES), "batch_id").alias("latest")).select(*group, "latest.*")
 
 
+def total_drift(streamed: DataFrame, messages: DataFrame, products: DataFrame) -> DataFrame:
+    """For each order day, why ``streamed`` period totals differ from the orders sent.
+
+    ``sales`` and ``quantity`` count each message once. Of both, ``repeated_`` is what
+    further deliveries of a message add, ``late_`` what the watermark dropped, and
+    ``streamed_`` what the totals hold: once + repeated - late. Equal values are
+    deliveries of one message. Lines without a day share one row; missing amounts are 0.
+    """
+    measures = ["sales", "quantity"]
+    once = messages.groupBy("value").agg(F.count("*").alias("times"))
+    sent = order_lines_of(once, products, keep=["times"]).groupBy("order_date").agg(
+        *[F.coalesce(F.sum(m), F.lit(0)).alias(m) for m in measures],
+        *[F.coalesce(F.sum(F.col(m) * (F.col("times") - 1)), F.lit(0)).alias(f"repeated_{m}") for m in measures])
+    held = streamed.groupBy(F.to_date("event_time").alias("day")).agg(*[F.sum(m).alias(f"held_{m}") for m in measures])
+    rows = sent.join(held, F.col("order_date").eqNullSafe(F.col("day")), "left")
+
+    def amounts(m: str) -> list[Column]:
+        kind = "decimal(38,4)" if m == "sales" else "bigint"
+        streamed_m = F.coalesce(F.col(f"held_{m}"), F.lit(0))
+        late = F.col(m) + F.col(f"repeated_{m}") - streamed_m
+        return [c.cast(kind).alias(name) for c, name in (
+            (F.col(m), m), (F.col(f"repeated_{m}"), f"repeated_{m}"), (late, f"late_{m}"), (streamed_m, f"streamed_{m}"))]
+
+    return rows.select("order_date", *amounts("sales"), *amounts("quantity"))
+
+
 def stream_checkpoint(spark: SparkSession, job: str, sink: str) -> str:
     """Checkpoint folder of one streaming job writing to ``sink``.
 

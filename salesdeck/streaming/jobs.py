@@ -13,8 +13,8 @@ from pyspark.sql import functions as F
 from salesdeck.functions.json import ANY_LENGTH
 from salesdeck.functions.columns import conform
 from salesdeck.plans import inputs
-from salesdeck.session import output_dir
-from salesdeck.sources.feed import read_feed_stream, source_id, table_files
+from salesdeck.session import ensure_utc, output_dir
+from salesdeck.sources.feed import read_feed, read_feed_stream, source_id, table_files
 from salesdeck.sources.sinks import serving_path
 from salesdeck.streaming import feed as sf
 
@@ -63,6 +63,19 @@ def stream_period_totals(spark: SparkSession, root: str, delay: str = "30 days")
         "sales", "quantity", "profit")
 
 
+def feed_total_drift(spark: SparkSession, files: str, products: DataFrame, delay: str = "30 days") -> DataFrame:
+    """Stream the feed files in the folder ``files`` into period totals, one file at a
+    time in order of arrival, and explain for each order day how the totals differ
+    from the orders sent: by late lines that the watermark dropped and by messages
+    delivered again. Shows whether ``delay`` is long enough."""
+    ensure_utc(spark)
+    path = serving_path(spark, "feed_total_drift", source_id(files))
+    messages = read_feed_stream(spark, files, options={"maxFilesPerTrigger": "1"})
+    totals = sf.period_totals(sf.order_lines_of(messages, products), "day", delay)
+    sf.start_current_totals(totals, path, sf.stream_checkpoint(spark, "feed_total_drift", path)).awaitTermination()
+    return sf.total_drift(sf.read_current_totals(spark, path, totals.schema), read_feed(spark, files), products)
+
+
 def merged_orders(batch: DataFrame, stream: DataFrame) -> DataFrame:
     """The reconciled order table as readers see it: the batch table plus the
     stream's rows whose key the batch table lacks (batch wins)."""

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from salesdeck import schemas
 from salesdeck.sources.feed import read_feed_stream
 from salesdeck.streaming import feed as sf
+from salesdeck.streaming.jobs import feed_total_drift
 from tests.tables import TS, money
 
 
@@ -151,3 +152,21 @@ def test_merge_prefers_batch_rows(spark):
          ("O2", "Lamp", "Furniture", "Lamps", 2023, 1, 1, 11, money(2), 2, money(20))], cols)
     merged = sorted((r.order_id, r.sales) for r in merged_orders(batch, stream).collect())
     assert merged == [("O1", money(10)), ("O2", money(20))]
+
+
+def test_drift_of_totals_is_explained(spark):
+    folder, products = tempfile.mkdtemp(prefix="feed-"), _products(spark)
+    # Made-up messages: one is delivered twice, one comes after the watermark, one has no date, one does not parse.
+    sent = [("O0", "2023-01-10", "10"), ("O1", "2023-03-20", "5"), ("O1", "2023-03-20", "5"), ("O2", "2023-03-21", "2"),
+            ("O3", "2023-01-10", "1.5"), ("O4", None, "4"), ("O5", "2023-03-01", "7")]
+    for i, (order, day, sales) in enumerate(sent):
+        _append_file(spark, folder, [(i, "orders", order, _message(order, day, sales=sales), TS)])
+    _append_file(spark, folder, [(9, "orders", "O9", "{cut", TS)])
+    drift = feed_total_drift(spark, folder, products, "30 days")
+    found = {str(r.order_date): [str(r[c].normalize()) if r[c] else "0" for c in
+                                 ("sales", "repeated_sales", "late_sales", "streamed_sales")] for r in drift.collect()}
+    assert found.pop("None")[:2] == ["4", "0"]
+    assert found == {"2023-01-10": ["11.5", "0", "1.5", "1E+1"], "2023-03-20": ["5", "5", "0", "1E+1"],
+                     "2023-03-21": ["2", "0", "0", "2"], "2023-03-01": ["7", "0", "0", "7"]}
+    again = feed_total_drift(spark, folder, products, "30 days")  # resumes, with nothing new to read
+    assert sorted(map(str, again.collect())) == sorted(map(str, drift.collect()))
