@@ -46,7 +46,7 @@ from salesdeck.llm.wordhash import SLICE, slices, span_hashes
 LENGTH = 50
 GRAM = 16
 BUCKET_BYTES = 8_000_000  # of text for each bucket
-COMMON = 32
+COMMON = 128
 
 RUN = {"hash": "u4", "text": "u8", "doc": "i8", "key": "i8", "start": "i4", "count": "i4"}
 FOUND = {"key": "i8", "start": "i4", "count": "i4", "open": "i8"}  # open: 1 + the shard of an open run, else 0
