@@ -9,7 +9,10 @@ reach, so three steps leave little to sort:
    wherever they stand, and neighbouring starts mostly share one: they form a
    run, which is one record;
 2. under one hash, runs of equal text repeat the smallest document that has
-   them. Only hashes with different runs from several documents stay open;
+   them. Different runs can share a string only if they agree on the ``SIDE`` bytes
+   before the smallest piece or on those after it, as a string of ``LENGTH`` bytes
+   has that many on one side at least. Only runs that agree with another document
+   in this way stay open;
 3. the text of open runs goes to shards by hash. Each shard sorts its suffixes by
    Larsson-Sadakane refinement down to ``LENGTH`` bytes, which tells the equal
    strings and the smallest document of each. A bucket with more open text than
@@ -23,7 +26,9 @@ batches and shards. Of one hash, a task never gets more than ``COMMON`` runs for
 each batch of documents.
 
 Records travel in binary blocks, one for each bucket and batch, and buckets grow
-in number with the corpus, not in size.
+in number with the corpus, not in size. With many buckets hardly two runs of a
+document share a block, so a record names its row by the document's id, which it
+needs anyway. Only rows whose id may repeat have a hash of id and text for a key.
 
 Defined results: a null text is empty; texts of less than ``LENGTH`` bytes stay
 whole; documents of one id are not compared with each other, and a null id
@@ -47,19 +52,27 @@ LENGTH = 50
 GRAM = 16
 BUCKET_BYTES = 8_000_000  # of text for each bucket
 COMMON = 128
+SIDE = (LENGTH - GRAM) // 2
+NO_SIDE, ANY_SIDE = 0, 255  # too few bytes there; the smallest piece occurs more than once
+HASH_BITS = np.uint64(0xFFFFFF)  # kept of a hash, beside its bucket
+ID_SLOTS = 1 << 12
+PRIME, SPREAD = 2**31 - 1, 1_103_515_245
 
-RUN = {"hash": "u4", "text": "u8", "doc": "i8", "key": "i8", "start": "i4", "count": "i4"}
+RUN = {"hash": "u4", "text": "u8", "left": "u1", "right": "u1", "doc": "i8", "key": "i8", "start": "i4", "count": "i4"}
 FOUND = {"key": "i8", "start": "i4", "count": "i4", "open": "i8"}  # open: 1 + the shard of an open run, else 0
 OPEN = {"doc": "i8", "key": "i8", "start": "i4", "count": "i4"}
 FIRST = {"string": "u8", "doc": "i8", "key": "i8", "start": "i4"}
-BY_BYTE = ("text", "doc", "start", "count", "open")  # stored as all first bytes, then all second ones, and so on
+BY_BYTE = ("hash", "text", "doc", "key", "start", "count", "open")  # stored as all first bytes, then all second ones, and so on
 BLOCK = pa.schema([("bucket", pa.int64()), ("data", pa.binary())])
 BLOCK_DDL = "bucket bigint, data binary"
 Columns = dict[str, np.ndarray]
 
 
 def _packed(columns: Columns, kinds: dict[str, str], body: bytes = b"") -> bytes:
-    """The columns and ``body``, compressed: most of their bytes are zeros or repeats."""
+    """The columns and ``body``, compressed: most of their bytes are zeros or repeats.
+    Beside a document's id, a key is stored as its difference from it, mostly 0."""
+    if "doc" in kinds:
+        columns = columns | {"key": columns["key"] ^ columns["doc"]}
     parts = [columns[name].astype(kind) for name, kind in kinds.items()]
     planes = [part.view(np.uint8).reshape(len(part), -1).T.tobytes() if name in BY_BYTE else part.tobytes()
               for name, part in zip(kinds, parts)]
@@ -81,7 +94,10 @@ def _unpacked(blocks: Iterable[bytes], kinds: dict[str, str]) -> tuple[Columns,
                 column = np.ascontiguousarray(column.reshape(-1, n).T) if n else column
             parts[name].append(column.reshape(-1).view(kind))
         bodies.append(block[at:])
-    return {name: np.concatenate(part) for name, part in parts.items()}, b"".join(bodies)
+    columns = {name: np.concatenate(part) for name, part in parts.items()}
+    if "doc" in kinds:
+        columns["key"] ^= columns["doc"]
+    return columns, b"".join(bodies)
 
 
 def _dealt(bucket: np.ndarray, columns: Columns, kinds: dict[str, str]) -> pa.Table:
@@ -99,34 +115,58 @@ def _joined(a: np.ndarray, b: np.ndarray) -> np.ndarray:
     return code ^ (code >> np.uint64(31))
 
 
-def _least_hashes(data: np.ndarray) -> np.ndarray:
-    """For each start of a string of ``LENGTH`` bytes, its smallest piece hash."""
+def _piece_hashes(data: np.ndarray) -> np.ndarray:
+    """The hash of the ``GRAM`` bytes from each start on."""
     code = data.astype(np.uint64) + np.uint64(1)
-    for step in (1, 2, 4, 8):  # hashes of GRAM bytes
+    for step in (1, 2, 4, 8):
         code = _joined(code[:-step], code[step:])
+    return code
+
+
+def _least_hashes(code: np.ndarray) -> np.ndarray:
+    """For each start of a string of ``LENGTH`` bytes, its smallest piece hash."""
     for step in (1, 2, 4, 8, 16):
         code = np.minimum(code[:-step], code[step:])
     rest = LENGTH - GRAM + 1 - 32  # of the pieces in LENGTH bytes
     return np.minimum(code[:-rest], code[rest:])
 
 
+def _matches(pieces: np.ndarray, begin: np.ndarray, least: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Where the string from ``begin`` has a piece of hash ``least``, and how often."""
+    at, times = begin.copy(), np.zeros(len(begin), np.int64)
+    for step in range(LENGTH - GRAM + 1):
+        same = pieces[begin + step] == least
+        at[same] = begin[same] + step
+        times += same
+    return at, times
+
+
 def text_runs(texts: list[bytes]) -> Columns:
-    """``text_no``, ``start``, ``count``, ``hash`` and ``text`` of every run."""
+    """``text_no``, ``start``, ``count``, ``hash``, ``text``, ``left`` and ``right`` of every run."""
     sizes = np.array([len(t) for t in texts])
     offsets, valid = np.cumsum(sizes) - sizes, np.maximum(0, sizes - LENGTH + 1)
     if not valid.any():
         return {k: np.empty(0, np.int64) for k in ("text_no", "start", "count")} | {
-            k: np.empty(0, np.uint64) for k in ("hash", "text")}
+            k: np.empty(0, np.uint64) for k in ("hash", "text", "left", "right")}
     data = np.frombuffer(b"".join(texts), np.uint8)
     text_no = np.repeat(np.arange(len(texts)), valid)
     start = np.arange(len(text_no)) - np.repeat(np.cumsum(valid) - valid, valid)
     at = offsets[text_no] + start
-    least = _least_hashes(data)[at]
+    pieces = _piece_hashes(data)
+    least = _least_hashes(pieces)[at]
     first = np.flatnonzero(np.r_[True, (least[1:] != least[:-1]) | (text_no[1:] != text_no[:-1])])
     count = np.diff(np.r_[first, len(least)])
+    begin, end = at[first], at[first] + count + LENGTH - 1
+    (piece, times), (last_piece, last_times) = (_matches(pieces, b, least[first]) for b in (begin, end - LENGTH))
+    alone = (times == 1) & (last_times == 1) & (piece == last_piece)
+    before, after = np.maximum(piece - SIDE, begin), np.minimum(piece + GRAM + SIDE, end)
+    text, left, right = np.split(span_hashes(
+        data, np.r_[begin, before, piece + GRAM], np.r_[end, piece, np.maximum(after, piece + GRAM)]), 3)
+    sides = {name: np.where(alone, np.where(size == SIDE, code % np.uint64(ANY_SIDE - 1) + np.uint64(1), NO_SIDE), ANY_SIDE)
+             for name, size, code in (("left", piece - before, left), ("right", after - piece - GRAM, right))}
     return {"text_no": text_no[first], "start": start[first], "count": count, "hash": least[first],
-            # 48 bits are plenty beside 32 of the other hash and shrink the records.
-            "text": span_hashes(data, at[first], at[first] + count + LENGTH - 1) >> np.uint64(16)}
+            # 48 bits are plenty beside the other hash and shrink the records.
+            "text": text >> np.uint64(16)} | sides
 
 
 def common_hashes(hashes: np.ndarray, most: int) -> np.ndarray:
@@ -149,7 +189,27 @@ def repeats_and_open(run: Columns) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     group = np.flatnonzero(new_hash[new_text])
     mixed = np.minimum.reduceat(least, group) != np.maximum.reduceat(least, group)
     whole = doc > least[np.cumsum(new_text) - 1]
-    return order, whole, ~whole & mixed[np.cumsum(new_hash) - 1]
+    group = np.cumsum(new_hash) - 1
+    unclear = np.flatnonzero(~whole & mixed[group])
+    group, doc = group[unclear], doc[unclear]
+    left, right = (run[k][order[unclear]] for k in ("left", "right"))
+    is_open = np.zeros(len(order), bool)
+    is_open[unclear] = (np.isin(group, group[left == ANY_SIDE]) | _agree(group, left, doc) | _agree(group, right, doc))
+    return order, whole, is_open
+
+
+def _agree(group: np.ndarray, side: np.ndarray, doc: np.ndarray) -> np.ndarray:
+    """Which runs have the same bytes at this side as another document's run of their group."""
+    if not len(group):
+        return np.zeros(0, bool)
+    code = group * 256 + side
+    order = np.lexsort((doc, code))
+    new = np.r_[True, code[order][1:] != code[order][:-1]]
+    first = np.flatnonzero(new)
+    several = doc[order][first] != doc[order][np.r_[first[1:], len(order)] - 1]
+    found = np.empty(len(order), bool)
+    found[order] = several[np.cumsum(new) - 1]
+    return found & (side != NO_SIDE)
 
 
 def string_classes(data: np.ndarray) -> np.ndarray:
@@ -237,6 +297,14 @@ def _bytes(text: str | None) -> bytes:
     return (text or "").encode("utf-8", "replace")
 
 
+def _squeezed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The rows with compressed texts, which take less room on their way to other tasks."""
+    pack = zstandard.ZstdCompressor(level=1)
+    for batch in batches:
+        texts = pa.array([pack.compress(_bytes(t.as_py())) for t in batch.column(1)], pa.binary())
+        yield pa.record_batch([batch.column(0), texts, batch.column(2)], names=["doc_id", "text", "key"])
+
+
 def repeated_passages(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
                       bucket_bytes: int = BUCKET_BYTES, common_runs: int = COMMON) -> DataFrame:
     """``doc_id``, ``n_bytes``, ``n_removed``, ``n_spans`` (removed stretches) and
@@ -244,9 +312,21 @@ def repeated_passages(docs: DataFrame, doc_id: str = "doc_id", text: str = "text
     rows = docs.select(F.col(f"`{doc_id}`").cast("bigint").alias("doc_id"), F.col(f"`{text}`").alias("text"))
     total = rows.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     buckets = total // bucket_bytes + 1
-    key: Column = F.xxhash64("doc_id", "text")  # rows of one id and text lose the same bytes
+    slot = F.pmod("doc_id", F.lit(ID_SLOTS))
+    repeated = rows.groupBy("doc_id").count().where("count > 1").select(slot.alias("slot")).distinct().collect()
+    may_repeat = F.col("doc_id").isNull() | slot.isin([r.slot for r in repeated if r.slot is not None])
+    # Rows of one id and text lose the same bytes.
+    key: Column = F.when(may_repeat, F.xxhash64("doc_id", "text")).otherwise(F.col("doc_id"))
     keyed = rows.withColumn("key", key)
 
+    def home(keys: np.ndarray) -> np.ndarray:
+        """The bucket of rows, as in ``homes``; evenly spaced ids spread as well."""
+        return keys % PRIME * SPREAD % PRIME % buckets
+
+    def filed(run: Columns) -> pa.Table:
+        bucket = (run["hash"] >> np.uint64(32)) % np.uint64(buckets)
+        return _dealt(bucket, run | {"hash": run["hash"] & HASH_BITS}, RUN)
+
     def to_merge(firsts: Columns) -> pa.Table:
         return _dealt(-1 - (firsts["string"] % np.uint64(buckets)).astype(np.int64), firsts, FIRST)  # below 0, apart
 
@@ -257,11 +337,10 @@ def repeated_passages(docs: DataFrame, doc_id: str = "doc_id", text: str = "text
         for own in np.split(np.arange(len(row)), np.flatnonzero(np.diff(size // min(bucket_bytes, SLICE))) + 1):
             part = {k: run[k][own] for k in OPEN}
             found, firsts = repeated_starts(part, np.frombuffer(_pieces(data, row[own], part), np.uint8), True)
-            yield _dealt(buckets + found["key"] % buckets, found, FOUND)
+            yield _dealt(buckets + home(found["key"]), found, FOUND)
             yield to_merge(firsts)
         hashes = np.unique(run["hash"])
-        yield _dealt((hashes >> np.uint64(32)) % np.uint64(buckets), {
-            k: hashes if k == "hash" else np.zeros(len(hashes), np.int64) for k in RUN}, RUN)
+        yield filed({k: hashes if k == "hash" else np.zeros(len(hashes), np.int64) for k in RUN})
 
     def run_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -282,7 +361,7 @@ def repeated_passages(docs: DataFrame, doc_id: str = "doc_id", text: str = "text
                     for table in settle_common({k: v[common] for k, v in run.items()}, row[common], batch.column(1)):
                         yield from table.to_batches()
                     run = {k: np.delete(v, common) for k, v in run.items()}
-                yield from _dealt((run["hash"] >> np.uint64(32)) % np.uint64(buckets), run, RUN).to_batches()
+                yield from filed(run).to_batches()
 
     def compare(block: pa.Table) -> pa.Table:
         bucket = block["bucket"][0].as_py()
@@ -305,7 +384,7 @@ def repeated_passages(docs: DataFrame, doc_id: str = "doc_id", text: str = "text
         left = np.flatnonzero(unclear[told])
         is_open[left] = 1 + shards(bucket, buckets, found["count"][left].astype(np.int64) + LENGTH - 1,
                                    is_common[told][left], bucket_bytes)
-        return _dealt(found["key"] % buckets, found | {"open": is_open}, FOUND)
+        return _dealt(home(found["key"]), found | {"open": is_open}, FOUND)
 
     def by_key(table: pa.Table) -> tuple[np.ndarray, np.ndarray]:
         keys = table["key"].to_numpy()
@@ -322,7 +401,7 @@ def repeated_passages(docs: DataFrame, doc_id: str = "doc_id", text: str = "text
         row = order[np.searchsorted(keys, found["key"][own])]
         wanted, data = np.unique(row), {}
         for r in wanted.tolist():
-            data[r] = _bytes(texts["text"][r].as_py())
+            data[r] = zstandard.decompress(texts["text"][r].as_py())
         doc = texts["doc_id"].fill_null(2**63 - 1).to_numpy()[row]
         made = []
         by_bucket = np.argsort(found["open"][own], kind="stable")
@@ -336,13 +415,13 @@ def repeated_passages(docs: DataFrame, doc_id: str = "doc_id", text: str = "text
     def settle(block: pa.Table) -> pa.Table:
         runs, data = _unpacked((b.as_py() for b in block["data"]), OPEN)
         found, firsts = repeated_starts(runs, np.frombuffer(data, np.uint8), block["bucket"][0].as_py() >= buckets)
-        return pa.concat_tables([_dealt(found["key"] % buckets, found, FOUND), to_merge(firsts)])
+        return pa.concat_tables([_dealt(home(found["key"]), found, FOUND), to_merge(firsts)])
 
     def merge(block: pa.Table) -> pa.Table:
         if block["bucket"][0].as_py() >= 0:
             return block
         found = repeated_firsts(_unpacked((b.as_py() for b in block["data"]), FIRST)[0])
-        return _dealt(found["key"] % buckets, found, FOUND)
+        return _dealt(home(found["key"]), found, FOUND)
 
     def cut(texts: pa.Table, block: pa.Table) -> pa.Table:
         found, _ = _unpacked((b.as_py() for b in block["data"]), FOUND)
@@ -353,7 +432,7 @@ def repeated_passages(docs: DataFrame, doc_id: str = "doc_id", text: str = "text
         row_keys = texts["key"].to_numpy()
         low, high = np.searchsorted(keys, row_keys), np.searchsorted(keys, row_keys, "right")
         for r, (a, b) in enumerate(zip(low.tolist(), high.tolist())):
-            data = _bytes(texts["text"][r].as_py())
+            data = zstandard.decompress(texts["text"][r].as_py())
             starts = found["start"][own[a:b]]
             ends = np.maximum.accumulate(starts + found["count"][own[a:b]] + LENGTH - 1)
             apart = np.flatnonzero(starts[1:] > ends[:-1]) + 1  # spans that touch are one
@@ -369,7 +448,9 @@ def repeated_passages(docs: DataFrame, doc_id: str = "doc_id", text: str = "text
     runs = keyed.mapInArrow(run_blocks, BLOCK_DDL)
     compared = stored(runs.groupBy("bucket").applyInArrow(compare, BLOCK_DDL))
     found, strings = compared.where("bucket >= 0"), compared.where("bucket < 0")
-    homes = keyed.withColumn("bucket", F.pmod("key", F.lit(buckets))).groupBy("bucket")
+    spread = F.pmod(F.pmod("key", F.lit(PRIME)) * SPREAD, F.lit(PRIME))
+    squeezed = keyed.mapInArrow(_squeezed, "doc_id bigint, text binary, key bigint")
+    homes = squeezed.withColumn("bucket", F.pmod(spread, F.lit(buckets))).groupBy("bucket")
     open_runs = homes.cogroup(found.groupBy("bucket")).applyInArrow(open_texts, BLOCK_DDL)
     settled = open_runs.groupBy("bucket").applyInArrow(settle, BLOCK_DDL).union(strings).groupBy("bucket").applyInArrow(
         merge, BLOCK_DDL)

@@ -208,6 +208,33 @@ def test_runs_of_one_hash_stay_few_for_each_batch():
     assert not len(suffix_dedup.common_hashes(hashes[:0], 32))
 
 
+def test_runs_of_many_documents_take_few_bytes():
+    # One run of each document, as in a bucket of a large corpus.
+    draw = np.random.default_rng(4)
+    texts = [bytes(draw.integers(97, 123, 300, np.uint8)) for _ in range(2000)]
+    run = suffix_dedup.text_runs(texts)
+    own = np.unique(run.pop("text_no"), return_index=True)[1]
+    ids = np.sort(draw.integers(0, 10**7, len(own)))
+    run = {k: v[own] for k, v in run.items()} | {"doc": ids, "key": ids}
+    packed = suffix_dedup._packed(run, suffix_dedup.RUN)
+    assert len(packed) < 17 * len(own)
+    assert (suffix_dedup._unpacked([packed], suffix_dedup.RUN)[0]["key"] == ids).all()
+
+
+def test_runs_that_share_no_string_are_settled_at_once():
+    draw = np.random.default_rng(5)
+    letters = lambda n: bytes(draw.integers(97, 123, n, np.uint8))
+    piece, passage = letters(30), letters(50)
+    apart = [letters(60) + piece + letters(60) for _ in range(4)]
+    alike = [letters(60) + passage + letters(60) for _ in range(4)]
+
+    def n_open(texts):
+        run = suffix_dedup.text_runs(texts)
+        return suffix_dedup.repeats_and_open(run | {"doc": run["text_no"]})[2].sum()
+
+    assert n_open(apart) == 0 and n_open(alike) >= 4
+
+
 def test_lines_keep_one_of_each_group(spark):
     line = " ".join(f"word{i}" for i in range(60))
     rows = [(1, f"{line}\n\nshort"), (2, f"{line} end\nshort"), (3, line.replace("word30", "other")), (4, None),
